@@ -1,0 +1,21 @@
+"""Join helpers: broadcast only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_at_most(df: DataFrame, bound: int) -> bool:
+    """True when ``df`` has at most ``bound`` rows; reads at most ``bound + 1`` rows."""
+    return df.limit(bound + 1).count() <= bound
+
+
+def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    Dimension tables are small by nature, but their size is checked rather
+    than assumed: past the bound the planner falls back to a shuffle join
+    (and AQE may still pick a broadcast from runtime statistics).
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
