@@ -17,14 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.config import FLAG_COLUMNS, IngestRules
+from uptake.config import FLAG_COLUMNS, AnomalyRules, IngestRules, ReportRules
 from uptake.functions.labels import clean_reason, split_product
-from uptake.operators import cleaning
+from uptake.functions.text import ellipsis
+from uptake.operators import anomalies, churn, cleaning, dismissals, kpis, markets, reach, responses, routing, usecases
 from uptake.operators.suggestion_types import attach_types, dedup_type_map, filter_actionable
 from uptake import session
 from uptake.plans import facts as fact_plan
-from uptake.plans import ingest
-from uptake.sources import extracts
+from uptake.plans import audit, ingest, reporting
+from uptake.sources import extracts, sinks
 from uptake.sources.lake import read_lake, scan_lake
 from uptake.sources.tables import read_ordered, read_table, table_path
 
@@ -36,6 +37,8 @@ OWNERS = "market_owners"
 RESPONSES = "model_responses"
 
 RULES = IngestRules()
+REPORT = ReportRules()
+ANOMALY = AnomalyRules()
 
 
 # ---------------------------------------------------------------- inputs
@@ -163,3 +166,378 @@ def ingest_delimited_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     out = session.work_dir(spark, "ingest_delimited_extract")
     written, _ = ingest.ingest_delimited(read_table(spark, data_dir, LINES), type_map(spark, data_dir), out)
     return written
+
+
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit counts of an ingest over every extract day."""
+    work = session.work_dir(spark, "ingest_audit")
+    return audit.ingest_audit(versions(spark, data_dir), type_map(spark, data_dir), RULES, f"{work}/typed")
+
+
+def version_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract day: versions arrived, exact repeats, new suggestions, later versions."""
+    return churn.version_churn(read_table(spark, data_dir, VERSIONS))
+
+
+def market_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean facts into one folder per market; returns the markets written."""
+    work = session.work_dir(spark, "market_partitioned_write")
+    staged = session.stage(facts(spark, data_dir), f"{work}/facts")
+    return sinks.write_by_market(staged, f"{work}/by_market")
+
+
+# ---------------------------------------------------------------- KPIs
+
+
+def _kpis(spark: SparkSession, data_dir: str) -> reporting.KpiTables:
+    return reporting.KpiTables(facts(spark, data_dir), REPORT)
+
+
+def kpi_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen KPIs over all clean facts, one row."""
+    return kpis.kpi_overall(facts(spark, data_dir))
+
+
+def kpi_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen KPIs per market."""
+    return kpis.kpi_by(facts(spark, data_dir), ["country"])
+
+
+def kpi_by_medicine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen KPIs per medicine."""
+    return kpis.kpi_by(facts(spark, data_dir), ["medicine"])
+
+
+def kpi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen KPIs per posting month."""
+    return kpis.kpi_by(fact_plan.with_month(facts(spark, data_dir)), ["month"])
+
+
+def kpi_by_market_medicine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen KPIs per market and medicine."""
+    return kpis.kpi_by(facts(spark, data_dir), ["country", "medicine"])
+
+
+def kpi_by_market_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen KPIs per market and posting month."""
+    return kpis.kpi_by(fact_plan.with_month(facts(spark, data_dir)), ["country", "month"])
+
+
+def _folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.with_cut_keys(facts(spark, data_dir), REPORT.usecases.usecase_family)
+
+
+def kpi_by_medicine_usecase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen KPIs per medicine and folded use case."""
+    return kpis.kpi_by(_folded(spark, data_dir), ["medicine", "sugg_name"])
+
+
+def kpi_by_usecase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen KPIs per folded use case."""
+    return kpis.kpi_by(_folded(spark, data_dir), ["sugg_name"])
+
+
+def kpi_by_market_usecase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen KPIs per market and folded use case."""
+    return kpis.kpi_by(_folded(spark, data_dir), ["country", "sugg_name"])
+
+
+def kpi_by_market_medicine_usecase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen KPIs per market, medicine and folded use case."""
+    return kpis.kpi_by(_folded(spark, data_dir), ["country", "medicine", "sugg_name"])
+
+
+def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eight KPI cuts in one table, tagged by cut."""
+    return kpis.kpi_cube(_folded(spark, data_dir))
+
+
+def kpi_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven KPI result tables of one run, stacked as (table, JSON row)."""
+    work = session.work_dir(spark, "kpi_suite")
+    staged = session.stage(facts(spark, data_dir), f"{work}/facts")
+    return reporting.suite_long(reporting.suite(staged, REPORT))
+
+
+def adoption_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, adhered, accepted, executed with shares and drop-offs."""
+    return kpis.funnel(facts(spark, data_dir))
+
+
+def funnel_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adoption funnel inside every market."""
+    return kpis.funnel(facts(spark, data_dir), ["country"])
+
+
+# ---------------------------------------------------------------- dismissals
+
+
+def dismissal_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten dismissal reasons with share and running share."""
+    return dismissals.pareto(facts(spark, data_dir), REPORT.top_reasons)
+
+
+def dismissal_share_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each dismissal reason within each market."""
+    return dismissals.share_within(facts(spark, data_dir), "country")
+
+
+def dismissal_share_by_medicine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each dismissal reason within each medicine."""
+    return dismissals.share_within(facts(spark, data_dir), "medicine")
+
+
+def top_dismissal_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report labels of the top five reasons; the top two numbered."""
+    rows = dismissals.pareto(facts(spark, data_dir), REPORT.top_reasons)
+    return dismissals.top_labels(rows, REPORT.reason_labels, REPORT.reason_label_width,
+                                 REPORT.numbered_reasons, REPORT.numbered_width).select(
+        "rank", "reason", "count", "pct", "label", "numbered")
+
+
+def top_reasons_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five reasons inside every market."""
+    rows = dismissals.pareto(facts(spark, data_dir), REPORT.reason_labels, ["country"])
+    return rows.withColumn("label", ellipsis("reason", REPORT.reason_label_width))
+
+
+# ---------------------------------------------------------------- anomalies
+
+
+def monthly_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest month of four rates scored against all earlier months."""
+    t = _kpis(spark, data_dir)
+    out = anomalies.zscore(t.by_month, ANOMALY.monthly_metrics, "month", None, (), ANOMALY)
+    return out.select(*anomalies.ANOMALY_COLUMNS)
+
+
+def market_month_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's latest month of three rates scored against its earlier months."""
+    t = _kpis(spark, data_dir)
+    out = anomalies.zscore(t.by_country_month, ANOMALY.market_month_metrics, "month", "country", (), ANOMALY)
+    return out.select(*anomalies.ANOMALY_COLUMNS)
+
+
+def market_threshold_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets past the adherence, no-action or dismissal thresholds."""
+    out = anomalies.thresholds(kpis.kpi_by(facts(spark, data_dir), ["country"]), "country", ANOMALY.market_thresholds)
+    return out.select(*anomalies.ANOMALY_COLUMNS)
+
+
+def medicine_threshold_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medicines past the adherence or no-action thresholds."""
+    out = anomalies.thresholds(kpis.kpi_by(facts(spark, data_dir), ["medicine"]), "medicine", ANOMALY.medicine_thresholds)
+    return out.select(*anomalies.ANOMALY_COLUMNS)
+
+
+def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All twelve default anomaly rules in one ordered list."""
+    return reporting.anomaly_report(_kpis(spark, data_dir), ANOMALY)
+
+
+def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twelve anomalies for the report."""
+    report = reporting.anomaly_report(_kpis(spark, data_dir), ANOMALY)
+    return anomalies.top(report, REPORT.top_anomalies, REPORT.anomaly_text_width)
+
+
+def market_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default anomaly rules inside every market's own facts."""
+    return reporting.market_anomaly_report(_kpis(spark, data_dir), ANOMALY)
+
+
+# ---------------------------------------------------------------- use-case report tables
+
+
+def usecase_ranking_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medicines and their use cases by volume, in report pages."""
+    pages = usecases.ranking_pages(_kpis(spark, data_dir).by_medicine_usecase, REPORT.usecases)
+    return pages.select("medicine", "sugg_name", "brand_rank", "uc_rank", "page", "total_suggestions")
+
+
+def usecase_callouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every threshold breach as a report call-out, six per medicine page."""
+    return reporting.callouts(_kpis(spark, data_dir), REPORT)
+
+
+def flagged_usecases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use cases flagged by their first failing test."""
+    return usecases.flagged(_kpis(spark, data_dir).by_medicine_usecase, REPORT.usecases)
+
+
+def strong_usecases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strong use cases, tiered good or very good."""
+    return usecases.strong(_kpis(spark, data_dir).by_medicine_usecase, REPORT.usecases)
+
+
+def market_flagged_usecases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged use cases inside every market, tagging low volume."""
+    return usecases.flagged(_kpis(spark, data_dir).by_country_medicine_usecase, REPORT.usecases, ["country"])
+
+
+def market_strong_usecases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strong use cases inside every market."""
+    return usecases.strong(_kpis(spark, data_dir).by_country_medicine_usecase, REPORT.usecases, ["country"])
+
+
+def rate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colour bands of each medicine-usecase's rates."""
+    return usecases.rate_bands(_kpis(spark, data_dir).by_medicine_usecase, REPORT.bands)
+
+
+def medicine_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medicines by volume with adherence and its split."""
+    return reporting.medicine_ranking(kpis.kpi_by(facts(spark, data_dir), ["medicine"]))
+
+
+def usecase_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medicine x top-ten use case acceptance matrix."""
+    return usecases.heatmap(_kpis(spark, data_dir).by_medicine_usecase, REPORT.heatmap_columns)
+
+
+def usecase_heatmap_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The acceptance matrix inside every market."""
+    return usecases.heatmap_by(_kpis(spark, data_dir).by_country_medicine_usecase, REPORT.heatmap_columns, ["country"])
+
+
+# ---------------------------------------------------------------- reach and coverage
+
+
+def customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggestions, distinct customers and reps per customer type."""
+    return reach.customer_reach(facts(spark, data_dir), (), REPORT.customer_suffix)
+
+
+def reach_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer reach per market and customer type."""
+    return reach.customer_reach(facts(spark, data_dir), ["country"], REPORT.customer_suffix)
+
+
+def reach_by_market_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers and reps per market and customer type."""
+    return reach.customer_reach_approx(facts(spark, data_dir), ["country"], REPORT.customer_suffix)
+
+
+def salesforce_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten sales force, customer type and medicine groups."""
+    return reach.salesforce_coverage(facts(spark, data_dir), REPORT.coverage_rows, REPORT.salesforce_prefix, (),
+                                     REPORT.customer_suffix)
+
+
+def salesforce_coverage_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten coverage rows inside every market."""
+    return reach.salesforce_coverage(facts(spark, data_dir), REPORT.coverage_rows, REPORT.salesforce_prefix,
+                                     ["country"], REPORT.customer_suffix)
+
+
+# ---------------------------------------------------------------- markets
+
+
+def market_label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display label of every market seen in the facts."""
+    return markets.labels(facts(spark, data_dir), read_table(spark, data_dir, MARKET_NAMES))
+
+
+def market_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market: label, headline rates as text, bands."""
+    f = facts(spark, data_dir)
+    labels = markets.labels(f, read_table(spark, data_dir, MARKET_NAMES))
+    return markets.scorecard(kpis.kpi_by(f, ["country"]), labels, REPORT.bands)
+
+
+def market_scope(spark: SparkSession, data_dir: str, code: str = "ALL") -> DataFrame:
+    """Clean facts of one market code, or all for ALL; fails when empty."""
+    return markets.scope(facts(spark, data_dir), code).select("guid", "country", "medicine")
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of a run."""
+    return markets.run_summary(facts(spark, data_dir))
+
+
+def market_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-market totals, rates, use-case count, flagged and strong lists."""
+    return reporting.market_context(_kpis(spark, data_dir), REPORT)
+
+
+def _period(f: DataFrame) -> DataFrame:
+    """Per market: the posting period label, ``Jan 2025 - Dec 2025``."""
+    return f.where(F.col("country").isNotNull()).groupBy("country").agg(
+        F.concat(F.date_format(F.min("sugg_posted_date"), "MMM yyyy"), F.lit(" - "),
+                 F.date_format(F.max("sugg_posted_date"), "MMM yyyy")).alias("period")
+    )
+
+
+def market_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One plain-text brief per market, the input to a summary model."""
+    f = facts(spark, data_dir)
+    ctx = reporting.market_context(reporting.KpiTables(f, REPORT), REPORT)
+    labels = markets.labels(f, read_table(spark, data_dir, MARKET_NAMES))
+    withp = ctx.join(_period(f), "country", "left")
+    out = responses.briefs(withp, F.col("period"), REPORT.usecases.min_volume)
+    return out.join(labels.select("country", "label"), "country", "left").select("country", "label", "brief")
+
+
+def market_summary_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's brief with its model summary, screened and cleaned."""
+    briefs = market_briefs(spark, data_dir)
+    raw = read_table(spark, data_dir, RESPONSES)
+    screened = responses.screen(raw).where(F.col("key").startswith("summary|")).select(
+        F.substring("key", 9, 1 << 30).alias("country"), "status")
+    cleaned = responses.summaries(raw).withColumnRenamed("market", "country")
+    out = briefs.join(screened, "country", "left").join(cleaned, "country", "left")
+    status = F.coalesce(F.col("status"), F.lit("missing"))
+    return out.select("country", "label", "brief", status.alias("status"),
+                      F.when(status == "ok", F.col("text")).alias("summary"))
+
+
+# ---------------------------------------------------------------- model responses
+
+
+def response_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model response classified ok or error, with stripped text when ok."""
+    return responses.screen(read_table(spark, data_dir, RESPONSES))
+
+
+def callout_reason_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reason arrays of call-out responses with a status."""
+    return responses.extract_reasons(read_table(spark, data_dir, RESPONSES))
+
+
+def response_text_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary responses with markup and escapes removed."""
+    return responses.summaries(read_table(spark, data_dir, RESPONSES))
+
+
+def callout_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON document of call-outs per medicine report page."""
+    return responses.callout_payloads(reporting.callouts(_kpis(spark, data_dir), REPORT))
+
+
+def callout_reasons_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call-outs with the model's reason at their position."""
+    extracted = responses.extract_reasons(read_table(spark, data_dir, RESPONSES))
+    return responses.attach_reasons(reporting.callouts(_kpis(spark, data_dir), REPORT), extracted)
+
+
+# ---------------------------------------------------------------- routing
+
+
+def owner_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The owner table normalised and checked row by row."""
+    return routing.audit_owners(read_table(spark, data_dir, OWNERS))
+
+
+def unrouted_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets with facts that cannot be routed to one resolved owner."""
+    return routing.unrouted(facts(spark, data_dir), routing.audit_owners(read_table(spark, data_dir, OWNERS)))
+
+
+def routed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, the summary message for its owner or why it cannot be sent."""
+    f = facts(spark, data_dir)
+    ctx = reporting.market_context(reporting.KpiTables(f, REPORT), REPORT)
+    labels = markets.labels(f, read_table(spark, data_dir, MARKET_NAMES))
+    raw = read_table(spark, data_dir, RESPONSES)
+    audited = routing.audit_owners(read_table(spark, data_dir, OWNERS))
+    return routing.routed_summaries(ctx, labels, audited, responses.screen(raw), responses.summaries(raw))
