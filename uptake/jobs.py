@@ -24,7 +24,8 @@ from uptake.operators import anomalies, churn, cleaning, dismissals, kpis, marke
 from uptake.operators.suggestion_types import attach_types, dedup_type_map, filter_actionable
 from uptake import session
 from uptake.plans import facts as fact_plan
-from uptake.plans import audit, ingest, reporting
+from uptake.plans import audit, incremental, ingest, reporting
+from uptake.plans.store import SnapshotStore
 from uptake.sources import extracts, sinks
 from uptake.sources.lake import read_lake, scan_lake
 from uptake.sources.tables import read_ordered, read_table, table_path
@@ -541,3 +542,58 @@ def routed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, RESPONSES)
     audited = routing.audit_owners(read_table(spark, data_dir, OWNERS))
     return routing.routed_summaries(ctx, labels, audited, responses.screen(raw), responses.summaries(raw))
+
+
+# ---------------------------------------------------------------- incremental upkeep
+
+
+def clean_facts_incremental_merge(spark: SparkSession, data_dir: str, days_per_batch: int = 120) -> DataFrame:
+    """Merge extract days into a fact store batch by batch; returns the final stored facts.
+
+    Each call to ``incremental.merge_pending`` is one run: it resumes after
+    the last committed day. The loop below runs one batch per run until the
+    lake is fully merged, as a scheduler would.
+    """
+    store = SnapshotStore(spark, session.work_dir(spark, "incremental_facts"))
+    lake, tmap = versions(spark, data_dir), type_map(spark, data_dir)
+    while incremental.pending_days(lake, store.last().days if store.last() else ()):
+        incremental.merge_pending(store, lake, tmap, days_per_batch, max_batches=1, rules=RULES)
+    out = store.table("facts")
+    return out.select(*[c for c in fact_plan.FACT_COLUMNS if c in out.columns], "generated_date")
+
+
+# ---------------------------------------------------------------- whole runs
+
+
+def kpi_result_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the KPI suite and the anomaly list as CSV folders; returns what was written."""
+    work = session.work_dir(spark, "kpi_result_export")
+    staged = session.stage(facts(spark, data_dir), f"{work}/facts")
+    tables = {f"kpi_{name}": df for name, df in reporting.suite(staged, REPORT).items()}
+    tables["anomalies"] = reporting.anomaly_report(reporting.KpiTables(staged, REPORT), ANOMALY)
+    return sinks.export_results(spark, tables, f"{work}/results")
+
+
+def market_report_run(spark: SparkSession, data_dir: str, code: str = "ALL") -> DataFrame:
+    """Whole reporting run for one market code or ALL.
+
+    Ingests the lake (writing the fact table), scopes it, then writes the KPI
+    suite, the anomaly report, the ranked report tables, the per-market
+    context and the routed summaries as Parquet under one run folder.
+    Returns one row per table written: ``table``, ``rows``, ``path``.
+    """
+    work = session.work_dir(spark, "market_report_run")
+    written = ingest.ingest_lake(versions(spark, data_dir), type_map(spark, data_dir), f"{work}/ingest", rules=RULES)
+    scoped = session.stage(markets.scope(written, code), f"{work}/scoped")
+    t = reporting.KpiTables(scoped, REPORT)
+    names = read_table(spark, data_dir, MARKET_NAMES)
+    raw = read_table(spark, data_dir, RESPONSES)
+    ctx = reporting.market_context(t, REPORT)
+    tables = {f"kpi_{name}": df for name, df in reporting.suite(scoped, REPORT).items()}
+    tables.update(reporting.report_tables(scoped, names, REPORT))
+    tables["market_context"] = ctx
+    tables["routed_summaries"] = routing.routed_summaries(
+        ctx, markets.labels(scoped, names), routing.audit_owners(read_table(spark, data_dir, OWNERS)),
+        responses.screen(raw), responses.summaries(raw),
+    )
+    return sinks.write_results(spark, tables, f"{work}/report")

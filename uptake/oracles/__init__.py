@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, for tests."""
+
+
+def reference_sql() -> dict[str, str]:
+    return {}

@@ -65,3 +65,18 @@ def export_results(spark: SparkSession, results: Mapping[str, DataFrame], root:
             df.write.mode("overwrite").option("header", True).csv(os.path.join(root, name))
         rows.append((name, n, n > 0))
     return spark.createDataFrame(rows, EXPORT_SCHEMA)
+
+
+def write_results(spark: SparkSession, results: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Write every result as Parquet under ``root/<name>``; returns ``table``, ``rows``, ``path``.
+
+    Row counts are read back from the written files, so each result's plan
+    runs once.
+    """
+    rows = []
+    for name, df in results.items():
+        path = os.path.join(root, name)
+        df.write.mode("overwrite").parquet(path)
+        rows.append((name, spark.read.parquet(path).count(), path))
+    schema = "table string, rows bigint, path string"
+    return spark.createDataFrame(rows, schema)
