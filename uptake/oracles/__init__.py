@@ -1,5 +1,13 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, for tests."""
+"""Reference SQL (DuckDB dialect) stating what many jobs return, for tests.
+
+Each constant in ``uptake.oracles.sql`` is a complete query over the input
+tables registered as views under their names. They restate the cleaning and
+KPI rules independently of the Spark code, so a test can run both and compare.
+"""
+
+from uptake.oracles.sql import REFERENCE_SQL
 
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    """Job name -> DuckDB SQL returning the same rows."""
+    return dict(REFERENCE_SQL)

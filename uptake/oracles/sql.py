@@ -1,0 +1,365 @@
+"""DuckDB reference SQL for the cleaning, KPI, dismissal, reach and report jobs.
+
+The shared pieces (whitespace set, date parsing, flag coercion, reason
+cleaning, the clean-fact chain and the fourteen measures) are SQL fragments
+composed into one complete query per job.
+"""
+
+from __future__ import annotations
+
+# Python's str.isspace() characters as DuckDB chr() code points.
+_WS_POINTS = (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)
+WHITESPACE_SQL = " || ".join(f"chr({p})" for p in _WS_POINTS)
+
+# Unicode whitespace as an RE2 class (Python's \s): ASCII controls, separators, NEL, Z categories.
+WS_RE = r"[\t-\r\x{1c}-\x{1f}\x{85}\pZ]"
+
+DATE_COLUMNS = ("sugg_posted_date", "sugg_expiry_date", "dismissal_date", "response_date", "sugg_completion_date")
+
+
+def strip(x: str) -> str:
+    return f"trim({x}, ws.c)"
+
+
+def parse_ts(x: str) -> str:
+    t = strip(x)
+    return f"""(CASE
+      WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}( \\d{{2}}:\\d{{2}}:\\d{{2}})?')
+        THEN try_strptime({t}, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d'])
+      WHEN regexp_full_match({t}, '\\d{{2}}/\\d{{2}}/\\d{{4}}( \\d{{2}}:\\d{{2}}:\\d{{2}})?')
+        THEN try_strptime({t}, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y'])
+      WHEN regexp_full_match({t}, '\\d{{2}}\\.\\d{{2}}\\.\\d{{4}}( \\d{{2}}:\\d{{2}}:\\d{{2}})?')
+        THEN try_strptime({t}, ['%d.%m.%Y %H:%M:%S', '%d.%m.%Y'])
+      WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(Z|[+-]\\d{{2}}:?\\d{{2}})')
+        THEN try_strptime(substr({t}, 1, 19), '%Y-%m-%dT%H:%M:%S')
+    END)"""
+
+
+def coerce(x: str) -> str:
+    t = strip(x)
+    return f"""coalesce(CASE WHEN regexp_full_match({t}, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?')
+      THEN TRY_CAST(trunc(TRY_CAST({t} AS DOUBLE)) AS INTEGER) END, 0)"""
+
+
+def clean_reason(x: str) -> str:
+    lead = f"regexp_replace({x}, '^[0-9]+\\.{WS_RE}*', '')"
+    return f"nullif(regexp_replace({strip(lead)}, '\\.+$', ''), '')"
+
+
+def null_token_key(x: str) -> str:
+    return f"(CASE WHEN {strip(x)} IN ('', 'nan', 'None') THEN NULL ELSE {strip(x)} END)"
+
+
+WS_CTE = f"ws AS (SELECT {WHITESPACE_SQL} AS c)"
+
+# Versions with row order, parsed dates and recency.
+PARSED_CTE = f"""{WS_CTE},
+v AS (SELECT s.*, row_number() OVER () AS rn FROM suggestion_versions s),
+parsed AS (
+  SELECT v.*, {", ".join(f"{parse_ts(c)} AS p_{c}" for c in DATE_COLUMNS)}
+  FROM v, ws
+),
+dated AS (SELECT parsed.*, greatest({", ".join(f"p_{c}" for c in DATE_COLUMNS)}) AS recency FROM parsed),
+latest AS (
+  SELECT * FROM dated
+  QUALIFY row_number() OVER (PARTITION BY guid ORDER BY recency DESC NULLS LAST, generated_date DESC, rn DESC) = 1
+),
+tm AS (SELECT m.*, row_number() OVER () AS rn FROM suggestion_type_map m),
+tmap AS (
+  SELECT k AS metric_sk, suggestion_type FROM (
+    SELECT {null_token_key("metric_sk")} AS k, suggestion_type, rn FROM tm, ws
+  ) WHERE k IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY k ORDER BY rn) = 1
+),
+typed AS (
+  SELECT latest.*, {strip("latest.metric_group_sk")} AS metric_group_sk_stripped, tmap.metric_sk, tmap.suggestion_type
+  FROM latest CROSS JOIN ws LEFT JOIN tmap ON {null_token_key("latest.metric_group_sk")} = tmap.metric_sk
+)"""
+
+FACTS_CTE = f"""{PARSED_CTE},
+kept AS (SELECT * FROM typed WHERE suggestion_type IN ('Schedule a Call', 'Send a VAE')),
+flagged AS (
+  SELECT kept.*,
+    split_part(prod_name, '_', 1) AS country,
+    CASE WHEN strpos(prod_name, '_') > 0 THEN substr(prod_name, strpos(prod_name, '_') + 1) END AS medicine,
+    {coerce("actioned_vod__c")} AS act, {coerce("dismissed_vod__c")} AS dis, {coerce("marked_as_complete_vod__c")} AS comp,
+    {clean_reason("survey_dismissal_answer_1")} AS dismissal_reason_clean
+  FROM kept, ws
+),
+facts AS (
+  SELECT guid, country, medicine, sugg_name, suggestion_type, p_sugg_posted_date AS sugg_posted_date,
+    hcp_id, rep_id, salesforce_sk, dismissal_reason_clean,
+    CAST((act = 1 OR comp = 1) AS INTEGER) AS is_accepted,
+    CAST(dis = 1 AS INTEGER) AS is_dismissed,
+    CAST((act = 1 OR comp = 1 OR dis = 1) AS INTEGER) AS is_adhered,
+    CAST(act = 1 AS INTEGER) AS is_executed,
+    1 - CAST((act = 1 OR comp = 1 OR dis = 1) AS INTEGER) AS is_ignored,
+    generated_date,
+    strftime(p_sugg_posted_date, '%Y-%m') AS month,
+    CASE WHEN starts_with(sugg_name, 'CEI') THEN 'CEI' ELSE sugg_name END AS usecase
+  FROM flagged
+)"""
+
+MEASURES = """CAST(count(*) AS BIGINT) AS total_suggestions,
+  sum(is_adhered) / nullif(count(*), 0) AS adherence_rate,
+  sum(is_accepted) / nullif(sum(is_accepted) + sum(is_dismissed), 0) AS acceptance_rate,
+  sum(is_accepted) / nullif(count(*), 0) AS acceptance_rate_total,
+  sum(is_executed) / nullif(sum(is_accepted), 0) AS execution_rate,
+  sum(is_dismissed) / nullif(count(*), 0) AS dismissal_rate_total,
+  sum(is_dismissed) / nullif(sum(is_accepted) + sum(is_dismissed), 0) AS dismissal_rate,
+  sum(is_ignored) / nullif(count(*), 0) AS no_action_rate,
+  CAST(coalesce(sum(is_ignored), 0) AS BIGINT) AS ignored_cnt,
+  CAST(coalesce(sum(is_accepted), 0) AS BIGINT) AS accept_count,
+  CAST(coalesce(sum(is_dismissed), 0) AS BIGINT) AS dismiss_count,
+  CAST(coalesce(sum(is_executed), 0) AS BIGINT) AS exec_count,
+  sum(is_accepted) / nullif(sum(is_adhered), 0) AS adherence_due_to_acceptance,
+  sum(is_dismissed) / nullif(sum(is_adhered), 0) AS adherence_due_to_dismissal"""
+
+
+def kpi_by(*keys: str) -> str:
+    cols = ", ".join(keys)
+    where = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return f"""WITH {FACTS_CTE},
+f AS (SELECT * EXCLUDE (sugg_name), usecase AS sugg_name FROM facts)
+SELECT {cols}, {MEASURES} FROM f WHERE {where} GROUP BY {cols}"""
+
+
+STRIP_TEXT_COLUMNS = f"""WITH {WS_CTE}
+SELECT guid, generated_date, {strip("record_type_name_vod__c")} AS record_type_name_vod__c,
+  {strip("suggestion_external_id_vod__c")} AS suggestion_external_id_vod__c
+FROM suggestion_versions, ws"""
+
+PARSE_SUGGESTION_DATES = f"""WITH {WS_CTE}
+SELECT guid, generated_date, {", ".join(f"{parse_ts(c)} AS {c}" for c in DATE_COLUMNS)}
+FROM suggestion_versions, ws"""
+
+COERCE_RAW_FLAGS = f"""WITH {WS_CTE}
+SELECT guid, generated_date, {coerce("adopted_vod__c")} AS adopted, {coerce("actioned_vod__c")} AS actioned,
+  {coerce("dismissed_vod__c")} AS dismissed, {coerce("marked_as_complete_vod__c")} AS completed
+FROM suggestion_versions, ws"""
+
+SPLIT_PRODUCT_NAME = """SELECT prod_name, split_part(prod_name, '_', 1) AS country,
+  CASE WHEN strpos(prod_name, '_') > 0 THEN substr(prod_name, strpos(prod_name, '_') + 1) END AS medicine
+FROM (SELECT DISTINCT prod_name FROM suggestion_versions)"""
+
+CLEAN_DISMISSAL_REASONS = f"""WITH {WS_CTE}
+SELECT raw, {clean_reason("raw")} AS reason_clean
+FROM (SELECT DISTINCT survey_dismissal_answer_1 AS raw FROM suggestion_versions), ws"""
+
+TYPE_MAP_DEDUP = f"""WITH {PARSED_CTE}
+SELECT metric_sk, suggestion_type FROM tmap"""
+
+LATEST_SUGGESTION_VERSION = f"""WITH {PARSED_CTE}
+SELECT guid, generated_date, recency, actioned_vod__c, dismissed_vod__c, marked_as_complete_vod__c, metric_group_sk
+FROM latest"""
+
+SUGGESTION_TYPE_JOIN = f"""WITH {PARSED_CTE}
+SELECT guid, metric_group_sk_stripped AS metric_group_sk, metric_sk, suggestion_type FROM typed"""
+
+ACTIONABLE_FILTER = f"""WITH {PARSED_CTE}
+SELECT guid, suggestion_type FROM typed WHERE suggestion_type IN ('Schedule a Call', 'Send a VAE')"""
+
+DERIVE_FUNNEL_FLAGS = f"""WITH {FACTS_CTE}
+SELECT guid, is_accepted, is_dismissed, is_adhered, is_executed, is_ignored FROM facts"""
+
+INGEST_CLEAN_FACTS = f"""WITH {FACTS_CTE}
+SELECT guid, country, medicine, sugg_name, suggestion_type, sugg_posted_date, hcp_id, rep_id, salesforce_sk,
+  dismissal_reason_clean, is_accepted, is_dismissed, is_adhered, is_executed, is_ignored, generated_date
+FROM facts"""
+
+LAKE_RANGE_SCAN = """SELECT guid, sugg_posted_date, actioned_vod__c, dismissed_vod__c, prod_name, generated_date
+FROM suggestion_versions WHERE generated_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'"""
+
+KPI_OVERALL = f"""WITH {FACTS_CTE}
+SELECT {MEASURES} FROM facts"""
+
+ADOPTION_FUNNEL = f"""WITH {FACTS_CTE},
+c AS (SELECT count(*) AS n, coalesce(sum(is_adhered), 0) AS h, coalesce(sum(is_accepted), 0) AS a,
+  coalesce(sum(is_executed), 0) AS e FROM facts),
+s AS (
+  SELECT 1 AS stage_order, 'Total Suggestions' AS stage, n AS cnt, n AS prev, n AS first FROM c
+  UNION ALL SELECT 2, 'Adhered', h, n, n FROM c
+  UNION ALL SELECT 3, 'Accepted', a, h, n FROM c
+  UNION ALL SELECT 4, 'Executed', e, a, n FROM c
+)
+SELECT stage_order, stage, CAST(cnt AS BIGINT) AS count,
+  CASE WHEN stage_order = 1 THEN 1.0 ELSE coalesce(cnt / nullif(first, 0), 0.0) END AS pct_of_total,
+  CASE WHEN stage_order = 1 THEN 0.0 ELSE coalesce((prev - cnt) / nullif(prev, 0), 0.0) END AS drop_off_pct
+FROM s"""
+
+FUNNEL_BY_MARKET = f"""WITH {FACTS_CTE},
+c AS (SELECT country, count(*) AS n, sum(is_adhered) AS h, sum(is_accepted) AS a, sum(is_executed) AS e
+  FROM facts WHERE country IS NOT NULL GROUP BY country),
+s AS (
+  SELECT country, 1 AS stage_order, 'Total Suggestions' AS stage, n AS cnt, n AS prev, n AS first FROM c
+  UNION ALL SELECT country, 2, 'Adhered', h, n, n FROM c
+  UNION ALL SELECT country, 3, 'Accepted', a, h, n FROM c
+  UNION ALL SELECT country, 4, 'Executed', e, a, n FROM c
+)
+SELECT country, stage_order, stage, CAST(cnt AS BIGINT) AS count,
+  CASE WHEN stage_order = 1 THEN 1.0 ELSE coalesce(cnt / nullif(first, 0), 0.0) END AS pct_of_total,
+  CASE WHEN stage_order = 1 THEN 0.0 ELSE coalesce((prev - cnt) / nullif(prev, 0), 0.0) END AS drop_off_pct
+FROM s"""
+
+DISMISSAL_PARETO = f"""WITH {FACTS_CTE},
+r AS (SELECT dismissal_reason_clean AS reason, count(*) AS cnt FROM facts
+  WHERE is_dismissed = 1 AND dismissal_reason_clean IS NOT NULL GROUP BY 1),
+p AS (SELECT reason, cnt, cnt / sum(cnt) OVER () AS pct,
+  row_number() OVER (ORDER BY cnt DESC, reason ASC) AS rank FROM r)
+SELECT CAST(rank AS INTEGER) AS rank, reason, CAST(cnt AS BIGINT) AS count, pct,
+  sum(pct) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_pct
+FROM p QUALIFY rank <= 10"""
+
+
+def share_by(key: str) -> str:
+    return f"""WITH {FACTS_CTE},
+r AS (SELECT {key}, dismissal_reason_clean AS reason_clean, count(*) AS cnt FROM facts
+  WHERE is_dismissed = 1 AND dismissal_reason_clean IS NOT NULL AND {key} IS NOT NULL GROUP BY 1, 2)
+SELECT {key}, reason_clean, CAST(cnt AS BIGINT) AS count, cnt / sum(cnt) OVER (PARTITION BY {key}) AS pct FROM r"""
+
+
+def _reach(scope: tuple[str, ...]) -> str:
+    keys = ", ".join([*scope, "customer_type"])
+    where = " AND ".join(f"{k} IS NOT NULL" for k in scope) or "TRUE"
+    return f"""WITH {FACTS_CTE},
+t AS (SELECT *, CASE WHEN ends_with(hcp_id, 'HCO') THEN 'HCO' ELSE 'HCP' END AS customer_type FROM facts WHERE {where}),
+g AS (SELECT {keys}, count(*) AS suggestions, count(DISTINCT hcp_id) AS customers, count(DISTINCT rep_id) AS reps
+  FROM t GROUP BY {keys})
+SELECT {keys}, CAST(suggestions AS BIGINT) AS suggestions, CAST(customers AS BIGINT) AS customers, CAST(reps AS BIGINT) AS reps,
+  CAST(CASE WHEN customers > 0 THEN suggestions // customers ELSE 0 END AS BIGINT) AS per_customer,
+  CAST(CASE WHEN reps > 0 THEN suggestions // reps ELSE 0 END AS BIGINT) AS per_rep
+FROM g"""
+
+
+SALESFORCE_COVERAGE = f"""WITH {FACTS_CTE},
+t AS (SELECT *, CASE WHEN ends_with(hcp_id, 'HCO') THEN 'HCO' ELSE 'HCP' END AS customer_type FROM facts
+  WHERE salesforce_sk IS NOT NULL AND medicine IS NOT NULL),
+g AS (SELECT salesforce_sk, customer_type, medicine, count(*) AS suggestions, count(DISTINCT rep_id) AS reps,
+  count(DISTINCT hcp_id) AS customers FROM t GROUP BY 1, 2, 3)
+SELECT CAST(row_number() OVER (ORDER BY suggestions DESC, salesforce_sk, customer_type, medicine) AS INTEGER) AS rank,
+  salesforce_sk, replace(salesforce_sk, 'NBX_CMRCL_', '') AS salesforce_short, customer_type, medicine,
+  CAST(suggestions AS BIGINT) AS suggestions, CAST(reps AS BIGINT) AS reps, CAST(customers AS BIGINT) AS customers,
+  CAST(CASE WHEN customers > 0 THEN suggestions // customers ELSE 0 END AS BIGINT) AS per_customer,
+  CAST(CASE WHEN reps > 0 THEN suggestions // reps ELSE 0 END AS BIGINT) AS per_rep
+FROM g QUALIFY rank <= 10"""
+
+RUN_SUMMARY = f"""WITH {FACTS_CTE}
+SELECT CAST(count(*) AS BIGINT) AS rows,
+  list_sort(list_distinct(list(country) FILTER (WHERE country IS NOT NULL))) AS markets,
+  list_sort(list_distinct(list(medicine) FILTER (WHERE medicine IS NOT NULL))) AS medicines,
+  CAST(coalesce(sum(is_accepted), 0) AS BIGINT) AS accepted,
+  CAST(coalesce(sum(is_dismissed), 0) AS BIGINT) AS dismissed,
+  CAST(coalesce(sum(is_ignored), 0) AS BIGINT) AS ignored,
+  sum(is_accepted) / nullif(count(*), 0) AS accepted_share,
+  sum(is_dismissed) / nullif(count(*), 0) AS dismissed_share,
+  sum(is_ignored) / nullif(count(*), 0) AS ignored_share
+FROM facts"""
+
+MARKET_LABEL_LOOKUP = f"""WITH {FACTS_CTE},
+m AS (SELECT DISTINCT country FROM facts WHERE country IS NOT NULL)
+SELECT m.country, coalesce(n.name, m.country) AS name, coalesce(n.name, m.country) || ' (' || m.country || ')' AS label
+FROM m LEFT JOIN market_names n ON n.code = m.country"""
+
+MEDICINE_RANKING = f"""WITH k AS ({kpi_by("medicine")})
+SELECT CAST(row_number() OVER (ORDER BY total_suggestions DESC, medicine) AS INTEGER) AS rank, medicine, total_suggestions,
+  adherence_rate, acceptance_rate, dismissal_rate, accept_count, dismiss_count, accept_count + dismiss_count AS adhered
+FROM k"""
+
+USECASE_RANKING_PAGES = f"""WITH k AS ({kpi_by("medicine", "sugg_name")}),
+b AS (SELECT *, sum(total_suggestions) OVER (PARTITION BY medicine) AS bt FROM k),
+r AS (SELECT *, CAST(dense_rank() OVER (ORDER BY bt DESC, medicine) AS INTEGER) AS brand_rank,
+  CAST(row_number() OVER (PARTITION BY medicine ORDER BY total_suggestions DESC, sugg_name) AS INTEGER) AS uc_rank FROM b)
+SELECT medicine, sugg_name, brand_rank, uc_rank, CAST((uc_rank - 1) // 8 + 1 AS INTEGER) AS page, total_suggestions FROM r"""
+
+FLAGGED_USECASES = f"""WITH k AS ({kpi_by("medicine", "sugg_name")})
+SELECT medicine AS brand, sugg_name AS usecase,
+  CASE WHEN acceptance_rate_total < 0.5 THEN 'low acceptance' WHEN dismissal_rate_total > 0.2 THEN 'dismissal'
+       WHEN no_action_rate > 0.2 THEN 'no action' END AS metric,
+  CASE WHEN acceptance_rate_total < 0.5 THEN acceptance_rate_total WHEN dismissal_rate_total > 0.2 THEN dismissal_rate_total
+       WHEN no_action_rate > 0.2 THEN no_action_rate END AS value,
+  total_suggestions AS suggestions
+FROM k WHERE acceptance_rate_total < 0.5 OR dismissal_rate_total > 0.2 OR no_action_rate > 0.2"""
+
+STRONG_USECASES = f"""WITH k AS ({kpi_by("medicine", "sugg_name")})
+SELECT CAST(row_number() OVER (ORDER BY acceptance_rate_total DESC, medicine, sugg_name) AS INTEGER) AS position,
+  medicine AS brand, sugg_name AS usecase, acceptance_rate_total AS acceptance, total_suggestions AS suggestions,
+  CASE WHEN acceptance_rate_total >= 0.8 THEN 'very good' ELSE 'good' END AS tier
+FROM k WHERE total_suggestions >= 50 AND acceptance_rate_total >= 0.7 AND dismissal_rate_total <= 0.2 AND no_action_rate <= 0.2"""
+
+
+def _band(x: str, bounds: tuple[float, ...]) -> str:
+    return "CASE WHEN {x} IS NULL THEN NULL ELSE {s} END".format(
+        x=x, s=" + ".join(f"CAST({x} >= {b} AS INTEGER)" for b in bounds)
+    )
+
+
+RATE_BANDS = f"""WITH k AS ({kpi_by("medicine", "sugg_name")})
+SELECT medicine, sugg_name,
+  {_band("acceptance_rate_total", (0.31, 0.51, 0.71))} AS heat_band,
+  {_band("acceptance_rate_total", (0.40, 0.60, 0.80))} AS acc_band,
+  {_band("dismissal_rate_total", (0.10, 0.20, 0.35))} AS dis_band,
+  {_band("no_action_rate", (0.30, 0.50))} AS noa_band,
+  dismissal_rate_total <= 0.01 AS dis_zero, no_action_rate <= 0.01 AS noa_zero
+FROM k"""
+
+VERSION_CHURN = """WITH g AS (SELECT *, count(*) AS copies FROM suggestion_versions GROUP BY ALL),
+d AS (SELECT generated_date, sum(copies) AS rows, sum(copies - 1) AS repeats,
+  count(*) FILTER (WHERE guid IS NOT NULL) AS distinct_guid_rows FROM g GROUP BY generated_date),
+f AS (SELECT first_day AS generated_date, count(*) AS new_guids FROM
+  (SELECT guid, min(generated_date) AS first_day FROM suggestion_versions WHERE guid IS NOT NULL GROUP BY guid) GROUP BY 1)
+SELECT d.generated_date, CAST(rows AS BIGINT) AS rows, CAST(repeats AS BIGINT) AS repeats,
+  CAST(coalesce(new_guids, 0) AS BIGINT) AS new_guids,
+  CAST(distinct_guid_rows - coalesce(new_guids, 0) AS BIGINT) AS later_versions
+FROM d LEFT JOIN f USING (generated_date)"""
+
+EXTRACT_FILE_SELECT = """SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
+  CAST(row_number() OVER (ORDER BY file_name) AS INTEGER) AS file_order
+FROM extract_lines WHERE regexp_full_match(file_name, 'NBX_SUGGESTION_EXTRACT_.*\\.txt') GROUP BY file_name"""
+
+RESPONSE_SCREENING = f"""WITH {WS_CTE}
+SELECT key, CASE WHEN text IS NULL OR starts_with({strip("text")}, chr(9888)) THEN 'error' ELSE 'ok' END AS status,
+  CASE WHEN text IS NULL OR starts_with({strip("text")}, chr(9888)) THEN NULL ELSE {strip("text")} END AS clean
+FROM model_responses, ws"""
+
+REFERENCE_SQL = {
+    "strip_text_columns": STRIP_TEXT_COLUMNS,
+    "parse_suggestion_dates": PARSE_SUGGESTION_DATES,
+    "coerce_raw_flags": COERCE_RAW_FLAGS,
+    "split_product_name": SPLIT_PRODUCT_NAME,
+    "clean_dismissal_reasons": CLEAN_DISMISSAL_REASONS,
+    "type_map_dedup": TYPE_MAP_DEDUP,
+    "latest_suggestion_version": LATEST_SUGGESTION_VERSION,
+    "suggestion_type_join": SUGGESTION_TYPE_JOIN,
+    "actionable_filter": ACTIONABLE_FILTER,
+    "derive_funnel_flags": DERIVE_FUNNEL_FLAGS,
+    "ingest_clean_facts": INGEST_CLEAN_FACTS,
+    "lake_range_scan": LAKE_RANGE_SCAN,
+    "kpi_overall": KPI_OVERALL,
+    "kpi_by_market": kpi_by("country"),
+    "kpi_by_medicine": kpi_by("medicine"),
+    "kpi_by_month": kpi_by("month"),
+    "kpi_by_market_medicine": kpi_by("country", "medicine"),
+    "kpi_by_market_month": kpi_by("country", "month"),
+    "kpi_by_medicine_usecase": kpi_by("medicine", "sugg_name"),
+    "kpi_by_usecase": kpi_by("sugg_name"),
+    "kpi_by_market_usecase": kpi_by("country", "sugg_name"),
+    "kpi_by_market_medicine_usecase": kpi_by("country", "medicine", "sugg_name"),
+    "adoption_funnel": ADOPTION_FUNNEL,
+    "funnel_by_market": FUNNEL_BY_MARKET,
+    "dismissal_pareto": DISMISSAL_PARETO,
+    "dismissal_share_by_market": share_by("country"),
+    "dismissal_share_by_medicine": share_by("medicine"),
+    "customer_reach": _reach(()),
+    "reach_by_market": _reach(("country",)),
+    "salesforce_coverage": SALESFORCE_COVERAGE,
+    "run_summary": RUN_SUMMARY,
+    "market_label_lookup": MARKET_LABEL_LOOKUP,
+    "medicine_ranking": MEDICINE_RANKING,
+    "usecase_ranking_pages": USECASE_RANKING_PAGES,
+    "flagged_usecases": FLAGGED_USECASES,
+    "strong_usecases": STRONG_USECASES,
+    "rate_bands": RATE_BANDS,
+    "version_churn": VERSION_CHURN,
+    "extract_file_select": EXTRACT_FILE_SELECT,
+    "response_screening": RESPONSE_SCREENING,
+}
