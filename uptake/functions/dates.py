@@ -17,30 +17,48 @@ from uptake.functions.text import col_, strip_ws
 
 _TIME = r"(?: \d{2}:\d{2}:\d{2})?"
 
-# yyyy-MM-dd[ HH:mm:ss]
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}" + _TIME + "$"
-# MM/dd/yyyy[ HH:mm:ss], month first
-US_DATE = r"^\d{2}/\d{2}/\d{4}" + _TIME + "$"
-# dd.MM.yyyy[ HH:mm:ss], day first
-DOTTED_DATE = r"^\d{2}\.\d{2}\.\d{4}" + _TIME + "$"
-# yyyy-MM-ddTHH:mm:ss followed by Z or a +hh:mm / -hhmm offset
-ISO_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:Z|[+-]\d{2}:?\d{2})$"
-
-
-def to_iso_text(c: Column | str) -> Column:
-    """Rewrite an accepted layout to ``yyyy-MM-dd[ HH:mm:ss]``; null otherwise."""
-    s = strip_ws(col_(c))
-    return (
-        F.when(s.rlike(ISO_DATE), s)
-        .when(s.rlike(US_DATE), F.regexp_replace(s, r"^(\d{2})/(\d{2})/(\d{4})", "$3-$1-$2"))
-        .when(s.rlike(DOTTED_DATE), F.regexp_replace(s, r"^(\d{2})\.(\d{2})\.(\d{4})", "$3-$2-$1"))
-        .when(s.rlike(ISO_OFFSET), F.concat(F.substring(s, 1, 10), F.lit(" "), F.substring(s, 12, 8)))
+# Every accepted layout, after stripping:
+#   yyyy-MM-dd[ HH:mm:ss]            ISO date, optional time
+#   MM/dd/yyyy[ HH:mm:ss]            month first
+#   dd.MM.yyyy[ HH:mm:ss]            day first
+#   yyyy-MM-ddTHH:mm:ss(Z|+hh:mm)    ISO with an offset, wall clock kept
+ACCEPTED = (
+    r"^(?:\d{4}-\d{2}-\d{2}" + _TIME
+    + r"|\d{2}/\d{2}/\d{4}" + _TIME
+    + r"|\d{2}\.\d{2}\.\d{4}" + _TIME
+    + r"|\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:Z|[+-]\d{2}:?\d{2}))$"
+)
+
+
+def iso_text(s: Column) -> Column:
+    """Rewrite an already stripped accepted layout to ``yyyy-MM-dd[ HH:mm:ss]``; null otherwise.
+
+    One pattern check per value decides acceptance; the layouts are then told
+    apart by their separator characters and rearranged with substrings.
+    """
+    third = F.substring(s, 3, 1)
+    rest = F.substring(s, 11, 9)
+    iso = (
+        F.when(third == "/", F.concat(F.substring(s, 7, 4), F.lit("-"), F.substring(s, 1, 2), F.lit("-"), F.substring(s, 4, 2), rest))
+        .when(third == ".", F.concat(F.substring(s, 7, 4), F.lit("-"), F.substring(s, 4, 2), F.lit("-"), F.substring(s, 1, 2), rest))
+        .when(F.substring(s, 11, 1) == "T", F.concat(F.substring(s, 1, 10), F.lit(" "), F.substring(s, 12, 8)))
+        .otherwise(s)
     )
+    return F.when(s.rlike(ACCEPTED), iso)
+
+
+def parse_stripped(c: Column | str) -> Column:
+    """Already stripped date text -> ``timestamp_ntz`` (null for anything not accepted)."""
+    return iso_text(col_(c)).try_cast("timestamp_ntz")
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """Extract date text -> ``timestamp_ntz``; blanks, null tokens and junk give null."""
-    return to_iso_text(c).try_cast("timestamp_ntz")
+    """Extract date text -> ``timestamp_ntz``; blanks, null tokens and junk give null.
+
+    For whole tables prefer ``operators.cleaning.parse_dates``, which strips in
+    a projection of its own so the stripped text is computed once per value.
+    """
+    return parse_stripped(strip_ws(col_(c)))
 
 
 def latest_of(cols: list[Column]) -> Column:

@@ -11,14 +11,19 @@ from uptake.functions.text import col_, strip_ws
 NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
+def coerce_stripped(c: Column | str) -> Column:
+    """Stripped flag text read as a number and truncated toward zero; junk or null gives 0."""
+    s = col_(c)
+    as_double = F.when(s.rlike(NUMBER), s.try_cast("double"))
+    return F.coalesce(as_double.try_cast("int"), F.lit(0))
+
+
 def coerce_flag(c: Column | str) -> Column:
     """Flag text read as a number and truncated toward zero; junk or null gives 0.
 
     ``'1'`` and ``'1.0'`` give 1, ``'1.9'`` gives 1, ``'2'`` gives 2, ``'x'`` gives 0.
     """
-    s = strip_ws(col_(c))
-    as_double = F.when(s.rlike(NUMBER), s.try_cast("double"))
-    return F.coalesce(as_double.try_cast("int"), F.lit(0))
+    return coerce_stripped(strip_ws(col_(c)))
 
 
 def is_one(c: Column | str) -> Column:

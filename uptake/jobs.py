@@ -79,7 +79,7 @@ def parse_suggestion_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_suggestion_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw version per guid (latest of its dates, then later extract day, then later row)."""
     raw = versions(spark, data_dir)
-    dated = raw.withColumn("recency", cleaning.recency_of_texts(RULES.date_columns))
+    dated = cleaning.add_recency_from_texts(raw, RULES.date_columns)
     keep = fact_plan.latest_versions(dated, RULES.guid, "recency", fact_plan.LAKE_TIE_BREAK)
     lead = ["guid", "generated_date", "recency", "actioned_vod__c", "dismissed_vod__c",
             "marked_as_complete_vod__c", "metric_group_sk"]

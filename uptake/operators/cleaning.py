@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake.config import DATE_COLUMNS, FLAG_COLUMNS
-from uptake.functions.dates import latest_of, parse_timestamp
-from uptake.functions.flags import coerce_flag, funnel_flags
+from uptake.functions.dates import latest_of, parse_stripped
+from uptake.functions.flags import coerce_stripped, funnel_flags
 from uptake.functions.labels import clean_reason, split_product
 from uptake.functions.text import strip_ws
 
@@ -30,8 +30,13 @@ def strip_text_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def parse_dates(df: DataFrame, columns: Iterable[str] = DATE_COLUMNS) -> DataFrame:
-    """Replace date texts with ``timestamp_ntz`` values (null for blanks, tokens and junk)."""
-    return df.withColumns({c: parse_timestamp(c) for c in _present(df, columns)})
+    """Replace date texts with ``timestamp_ntz`` values (null for blanks, tokens and junk).
+
+    Stripping is its own projection, so each value is stripped once and the
+    parse reads the stripped text.
+    """
+    cols = _present(df, columns)
+    return df.withColumns({c: strip_ws(c) for c in cols}).withColumns({c: parse_stripped(c) for c in cols})
 
 
 def add_recency(df: DataFrame, columns: Iterable[str] = DATE_COLUMNS, name: str = "recency") -> DataFrame:
@@ -39,17 +44,20 @@ def add_recency(df: DataFrame, columns: Iterable[str] = DATE_COLUMNS, name: str
     return df.withColumn(name, latest_of([F.col(c) for c in _present(df, columns)]))
 
 
-def recency_of_texts(columns: Iterable[str] = DATE_COLUMNS) -> Column:
-    """Latest parsed value of raw date texts, leaving the texts themselves untouched."""
-    return latest_of([parse_timestamp(c) for c in columns])
+def add_recency_from_texts(df: DataFrame, columns: Iterable[str] = DATE_COLUMNS, name: str = "recency") -> DataFrame:
+    """Add the latest parsed value of raw date texts, leaving the texts themselves untouched."""
+    cols = _present(df, columns)
+    tmp = {c: f"_stripped_{c}" for c in cols}
+    staged = df.withColumns({t: strip_ws(c) for c, t in tmp.items()})
+    return staged.withColumn(name, latest_of([parse_stripped(t) for t in tmp.values()])).drop(*tmp.values())
 
 
 def coerce_flags(df: DataFrame, columns: Iterable[str] = FLAG_COLUMNS) -> DataFrame:
     """Replace raw flag texts with integers (junk and nulls become 0); missing flags are 0."""
-    present = set(df.columns)
-    return df.withColumns(
-        {c: coerce_flag(c) if c in present else F.lit(0) for c in columns}
-    )
+    cols = list(columns)
+    present = _present(df, cols)
+    stripped = df.withColumns({c: strip_ws(c) for c in present})
+    return stripped.withColumns({c: coerce_stripped(c) if c in present else F.lit(0) for c in cols})
 
 
 def split_product_name(df: DataFrame, column: str = "prod_name") -> DataFrame:

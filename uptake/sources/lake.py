@@ -45,7 +45,23 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
             .option("pathGlobFilter", "*.parquet")
             .parquet(f"{path.rstrip('/')}/{PARTITION}=*")
         )
-    return with_row_order(df)
+    return spread(with_row_order(df))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A lake of many files already scans in parallel and is returned as is. A
+    table held in one or two large row groups scans in one or two tasks, and
+    every row step before the first shuffle would run there; a round-robin
+    repartition to the default parallelism lets those steps use every core.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def in_range(df: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
