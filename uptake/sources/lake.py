@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,16 +36,21 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
 
     ``path`` ending in ``.parquet`` is read as one table; any other path is
     read as a partitioned folder, globbing only ``generated_date=*`` folders
-    and only ``*.parquet`` files inside them.
+    and only ``*.parquet`` files inside them, or, when it has no such
+    folders, as a flat folder of Parquet files.
     """
     if path.rstrip("/").endswith(".parquet"):
         df = spark.read.parquet(path)
     else:
-        df = (
-            spark.read.option("basePath", path)
-            .option("pathGlobFilter", "*.parquet")
-            .parquet(f"{path.rstrip('/')}/{PARTITION}=*")
-        )
+        try:
+            df = (
+                spark.read.option("basePath", path)
+                .option("pathGlobFilter", "*.parquet")
+                .parquet(f"{path.rstrip('/')}/{PARTITION}=*")
+            )
+        except AnalysisException:
+            # A flat folder of Parquet files carrying generated_date as a column.
+            df = spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
     return spread(with_row_order(df))
 
 
