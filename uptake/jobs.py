@@ -27,7 +27,7 @@ from uptake.plans import facts as fact_plan
 from uptake.plans import audit, incremental, ingest, reporting
 from uptake.plans.store import SnapshotStore
 from uptake.sources import extracts, sinks
-from uptake.sources.lake import read_lake, scan_lake
+from uptake.sources.lake import read_lake, scan_lake, spread
 from uptake.sources.tables import read_ordered, read_table, table_path
 
 VERSIONS = "suggestion_versions"
@@ -50,6 +50,11 @@ def versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, table_path(data_dir, VERSIONS))
 
 
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw delimited extract lines, spread over the cores when the table is one large split."""
+    return spread(read_table(spark, data_dir, LINES))
+
+
 def type_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw type map with its delivery order."""
     return read_ordered(spark, data_dir, TYPE_MAP)
@@ -149,23 +154,23 @@ def ingest_clean_facts(spark: SparkSession, data_dir: str, start: str | None = N
 
 def delimited_extract_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract lines parsed into string columns by each file's header."""
-    return extracts.parse_lines(read_table(spark, data_dir, LINES))
+    return extracts.parse_lines(lines(spark, data_dir))
 
 
 def extract_file_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract files a run would read, in name order, with line counts."""
-    return extracts.select_files(read_table(spark, data_dir, LINES))
+    return extracts.select_files(lines(spark, data_dir))
 
 
 def extract_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined extract lines whose field count differs from their header's."""
-    return extracts.bad_lines(read_table(spark, data_dir, LINES))
+    return extracts.bad_lines(lines(spark, data_dir))
 
 
 def ingest_delimited_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delimited extract files and write the fact table and quarantine list."""
     out = session.work_dir(spark, "ingest_delimited_extract")
-    written, _ = ingest.ingest_delimited(read_table(spark, data_dir, LINES), type_map(spark, data_dir), out)
+    written, _ = ingest.ingest_delimited(lines(spark, data_dir), type_map(spark, data_dir), out)
     return written
 
 
@@ -190,8 +195,8 @@ def market_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- KPIs
 
 
-def _kpis(spark: SparkSession, data_dir: str) -> reporting.KpiTables:
-    return reporting.KpiTables(facts(spark, data_dir), REPORT)
+def _kpis(spark: SparkSession, data_dir: str, materialize: bool = False) -> reporting.KpiTables:
+    return reporting.KpiTables(facts(spark, data_dir), REPORT, materialize)
 
 
 def kpi_overall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,18 +338,18 @@ def medicine_threshold_anomalies(spark: SparkSession, data_dir: str) -> DataFram
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twelve default anomaly rules in one ordered list."""
-    return reporting.anomaly_report(_kpis(spark, data_dir), ANOMALY)
+    return reporting.anomaly_report(_kpis(spark, data_dir, materialize=True), ANOMALY)
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twelve anomalies for the report."""
-    report = reporting.anomaly_report(_kpis(spark, data_dir), ANOMALY)
+    report = reporting.anomaly_report(_kpis(spark, data_dir, materialize=True), ANOMALY)
     return anomalies.top(report, REPORT.top_anomalies, REPORT.anomaly_text_width)
 
 
 def market_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default anomaly rules inside every market's own facts."""
-    return reporting.market_anomaly_report(_kpis(spark, data_dir), ANOMALY)
+    return reporting.market_anomaly_report(_kpis(spark, data_dir, materialize=True), ANOMALY)
 
 
 # ---------------------------------------------------------------- use-case report tables
@@ -458,7 +463,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-market totals, rates, use-case count, flagged and strong lists."""
-    return reporting.market_context(_kpis(spark, data_dir), REPORT)
+    return reporting.market_context(_kpis(spark, data_dir, materialize=True), REPORT)
 
 
 def _period(f: DataFrame) -> DataFrame:
@@ -472,7 +477,7 @@ def _period(f: DataFrame) -> DataFrame:
 def market_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One plain-text brief per market, the input to a summary model."""
     f = facts(spark, data_dir)
-    ctx = reporting.market_context(reporting.KpiTables(f, REPORT), REPORT)
+    ctx = reporting.market_context(reporting.KpiTables(f, REPORT, materialize=True), REPORT)
     labels = markets.labels(f, read_table(spark, data_dir, MARKET_NAMES))
     withp = ctx.join(_period(f), "country", "left")
     out = responses.briefs(withp, F.col("period"), REPORT.usecases.min_volume)
@@ -537,7 +542,7 @@ def unrouted_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 def routed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market, the summary message for its owner or why it cannot be sent."""
     f = facts(spark, data_dir)
-    ctx = reporting.market_context(reporting.KpiTables(f, REPORT), REPORT)
+    ctx = reporting.market_context(reporting.KpiTables(f, REPORT, materialize=True), REPORT)
     labels = markets.labels(f, read_table(spark, data_dir, MARKET_NAMES))
     raw = read_table(spark, data_dir, RESPONSES)
     audited = routing.audit_owners(read_table(spark, data_dir, OWNERS))
@@ -547,7 +552,7 @@ def routed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental upkeep
 
 
-def clean_facts_incremental_merge(spark: SparkSession, data_dir: str, days_per_batch: int = 120) -> DataFrame:
+def clean_facts_incremental_merge(spark: SparkSession, data_dir: str, days_per_batch: int = 240) -> DataFrame:
     """Merge extract days into a fact store batch by batch; returns the final stored facts.
 
     Each call to ``incremental.merge_pending`` is one run: it resumes after
@@ -570,7 +575,7 @@ def kpi_result_export(spark: SparkSession, data_dir: str) -> DataFrame:
     work = session.work_dir(spark, "kpi_result_export")
     staged = session.stage(facts(spark, data_dir), f"{work}/facts")
     tables = {f"kpi_{name}": df for name, df in reporting.suite(staged, REPORT).items()}
-    tables["anomalies"] = reporting.anomaly_report(reporting.KpiTables(staged, REPORT), ANOMALY)
+    tables["anomalies"] = reporting.anomaly_report(reporting.KpiTables(staged, REPORT, materialize=True), ANOMALY)
     return sinks.export_results(spark, tables, f"{work}/results")
 
 
@@ -585,7 +590,7 @@ def market_report_run(spark: SparkSession, data_dir: str, code: str = "ALL") ->
     work = session.work_dir(spark, "market_report_run")
     written = ingest.ingest_lake(versions(spark, data_dir), type_map(spark, data_dir), f"{work}/ingest", rules=RULES)
     scoped = session.stage(markets.scope(written, code), f"{work}/scoped")
-    t = reporting.KpiTables(scoped, REPORT)
+    t = reporting.KpiTables(scoped, REPORT, materialize=True)
     names = read_table(spark, data_dir, MARKET_NAMES)
     raw = read_table(spark, data_dir, RESPONSES)
     ctx = reporting.market_context(t, REPORT)

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptake import session
 from uptake.config import AnomalyRules, ReportRules
 from uptake.operators import anomalies, dismissals, kpis, markets, reach, usecases
 
@@ -31,6 +32,7 @@ class KpiTables:
 
     facts: DataFrame
     rules: ReportRules = ReportRules()
+    materialize: bool = False
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -38,7 +40,18 @@ class KpiTables:
 
     @cached_property
     def counters(self) -> DataFrame:
-        return kpis.counters(self.keyed, FINEST)
+        """Counters at the finest grain; checkpointed once when ``materialize`` is set.
+
+        The finest grain (market x medicine x month x use case) is bounded by
+        the business dimensions, not by the facts, so a job that derives many
+        cuts computes the facts plan once and rolls every cut up from this
+        small checkpointed table in the shared checkpoint folder.
+        """
+        counts = kpis.counters(self.keyed, FINEST)
+        if self.materialize:
+            session.shared_root(counts.sparkSession)
+            counts = counts.checkpoint(eager=True)
+        return counts
 
     def cut(self, keys: Sequence[str]) -> DataFrame:
         """The fourteen KPIs per non-null ``keys``, rolled up from the shared counters."""
@@ -92,7 +105,7 @@ class KpiTables:
 
 def suite(facts: DataFrame, rules: ReportRules = ReportRules()) -> dict[str, DataFrame]:
     """The eleven KPI result tables of one run, by name."""
-    t = KpiTables(facts, rules)
+    t = KpiTables(facts, rules, materialize=True)
     return {
         "overall": t.overall,
         "by_country": t.by_country,
@@ -149,7 +162,7 @@ def callouts(t: KpiTables, rules: ReportRules = ReportRules()) -> DataFrame:
 
 def report_tables(facts: DataFrame, names: DataFrame, rules: ReportRules = ReportRules()) -> dict[str, DataFrame]:
     """The ranked, report-ready tables of one run, by name."""
-    t = KpiTables(facts, rules)
+    t = KpiTables(facts, rules, materialize=True)
     kmu = t.by_medicine_usecase
     pareto = dismissals.pareto(facts, rules.top_reasons)
     labels = markets.labels(facts, names)
