@@ -193,3 +193,17 @@ def test_dedup_plan_limits_rows_before_the_shuffle_and_runs_no_python(spark, sf0
     partial = text.find("WindowGroupLimit")
     assert partial != -1 and "Partial" in text
     assert "BroadcastExchange" in text or "BroadcastHashJoin" in text
+
+
+def test_read_extract_files_from_text(spark, tmp_root):
+    folder = os.path.join(tmp_root, "extracts")
+    os.makedirs(folder)
+    for name, content in FILES.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write("\n".join(content).encode("latin-1") + b"\n")
+    read = extracts.read_extract_files(spark, folder)
+    assert {r["file_name"] for r in read.select("file_name").distinct().collect()} == {
+        "NBX_SUGGESTION_EXTRACT_202501_000.txt", "NBX_SUGGESTION_EXTRACT_202502_000.txt"}
+    parsed = {r["guid"]: r for r in extracts.parse_lines(read).collect()}
+    assert set(parsed) == {"g1", "g2", "g4", "g5"}
+    assert parsed["g1"]["rep_name"] == "Zéfer" and parsed["g1"]["survey_dismissal_answer_1"] == "a | b"
