@@ -175,3 +175,15 @@ def test_text_cleaning(spark):
     raw = ["**bold text**", "**across\nlines** tail", "Rep\\_and\\_digital\\_1", "\\[note\\]", None, "  a**b  "]
     got = apply(spark, raw, responses.clean_text)
     assert got == ["bold text", "across\nlines tail", "Rep_and_digital_1", "[note]", None, "a**b"]
+
+
+def test_report_number_text_matches_python_formatting(spark):
+    values = sorted({a / b for b in range(1, 120) for a in range(0, b + 1)}) + [0.0125, 0.01875, 2.675, 1234.5, -0.05]
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    rows = df.select(
+        "v", text.percent("v", 1).alias("p"), text.fixed("v", 0).alias("f0"),
+        text.py_round("v", 4).alias("r4"), text.signed("v", 1).alias("s"),
+    ).collect()
+    for r in rows:
+        v = r["v"]
+        assert (r["p"], r["f0"], r["r4"], r["s"]) == (f"{v:.1%}", f"{v:.0f}", round(v, 4), f"{v:+.1f}"), v

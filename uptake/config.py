@@ -145,6 +145,7 @@ class BandRules:
 @dataclass(frozen=True)
 class ReportRules:
     top_reasons: int = 10
+    suite_top_reasons: int = 15
     reason_labels: int = 5
     reason_label_width: int = 50
     numbered_reasons: int = 2

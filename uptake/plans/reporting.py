@@ -115,7 +115,7 @@ def suite(facts: DataFrame, rules: ReportRules = ReportRules()) -> dict[str, Dat
         "by_country_month": t.by_country_month,
         "by_brand_usecase": t.by_medicine_usecase,
         "by_usecase": t.by_usecase,
-        "dismissal_reasons": dismissals.pareto(facts, rules.top_reasons),
+        "dismissal_reasons": dismissals.pareto(facts, rules.suite_top_reasons),
         "dismissal_by_country": dismissals.share_within(facts, "country"),
         "funnel": kpis.funnel(facts),
     }
