@@ -30,20 +30,29 @@ def pareto(
 
     Shares are taken over all reasons of the scope before the top-``top_n`` cut.
     Columns: scope keys, ``rank``, ``reason``, ``count``, ``pct``, ``cumulative_pct``.
+
+    Without a scope the total is a scalar subquery and the rank filter becomes
+    a partial top-``top_n`` in every task, so however many distinct reasons
+    there are, only ``top_n`` rows per task meet in the final ranking.
     """
     rows = drop_null_keys(dismissed_with_reason(facts, reason), scope)
     counts = rows.groupBy(*scope, F.col(reason).alias("reason")).agg(F.count(F.lit(1)).alias("count"))
-    whole = Window.partitionBy(*scope) if scope else Window.partitionBy()
     order = [F.col("count").desc(), F.col("reason").asc()]
-    ordered = Window.partitionBy(*scope).orderBy(*order) if scope else Window.orderBy(*order)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = (
-        counts.withColumn("pct", F.col("count") / F.sum("count").over(whole))
-        .withColumn("rank", F.row_number().over(ordered).cast("int"))
-        .withColumn("cumulative_pct", F.sum("pct").over(running))
-    )
+    if scope:
+        total = F.sum("count").over(Window.partitionBy(*scope))
+        counts = counts.withColumn("_total", total)
+        ordered = Window.partitionBy(*scope).orderBy(*order)
+    else:
+        counts = counts.withColumn("_total", counts.agg(F.sum("count")).scalar())
+        ordered = Window.orderBy(*order)
+    out = counts.withColumn("rank", F.row_number().over(ordered))
     if top_n is not None:
         out = out.where(F.col("rank") <= top_n)
+    out = out.withColumn("rank", F.col("rank").cast("int"))
+    running = (Window.partitionBy(*scope) if scope else Window.partitionBy()).orderBy("rank").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    out = out.withColumn("pct", F.col("count") / F.col("_total")).withColumn("cumulative_pct", F.sum("pct").over(running))
     return out.select(*scope, "rank", "reason", F.col("count").cast("long").alias("count"), "pct", "cumulative_pct")
 
 

@@ -72,7 +72,8 @@ def salesforce_coverage(
     )
     order = [F.col("suggestions").desc(), F.col("salesforce_sk"), F.col("customer_type"), F.col("medicine")]
     w = Window.partitionBy(*scope).orderBy(*order) if scope else Window.orderBy(*order)
-    ranked = grouped.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    ranked = grouped.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
     return ranked.select(
         *scope,
         "rank",

@@ -61,12 +61,12 @@ def callouts(pages: DataFrame, rules: UsecaseRules = UsecaseRules()) -> DataFram
     exploded = pages.select("*", F.explode(items).alias("_c")).where(F.col("_c").isNotNull())
     seq = F.row_number().over(Window.partitionBy("medicine", "page").orderBy("uc_rank", "_c._test"))
     return (
-        exploded.withColumn("seq", seq.cast("int"))
+        exploded.withColumn("seq", seq)
         .where(F.col("seq") <= rules.callouts_per_page)
         .select(
             "medicine",
             "page",
-            "seq",
+            F.col("seq").cast("int").alias("seq"),
             F.col("sugg_name").alias("use_case"),
             F.col("_c.metric").alias("metric"),
             py_round("acceptance_rate_total", 3).alias("acceptance_rate"),
@@ -140,9 +140,8 @@ def top_usecases(kmu: DataFrame, n: int = 10, scope: Sequence[str] = ()) -> Data
     """The ``n`` use cases with most summed suggestions (ties by name), with ``column_order``."""
     sums = kmu.groupBy(*scope, "sugg_name").agg(F.sum("total_suggestions").alias("_volume"))
     order = _window(scope, F.col("_volume").desc(), F.col("sugg_name").asc())
-    return sums.withColumn("column_order", F.row_number().over(order).cast("int")).where(
-        F.col("column_order") <= n
-    ).select(*scope, "sugg_name", "column_order")
+    top = sums.withColumn("column_order", F.row_number().over(order)).where(F.col("column_order") <= n)
+    return top.select(*scope, "sugg_name", F.col("column_order").cast("int").alias("column_order"))
 
 
 def heatmap(kmu: DataFrame, n: int = 10) -> DataFrame:
