@@ -363,3 +363,214 @@ REFERENCE_SQL = {
     "extract_file_select": EXTRACT_FILE_SELECT,
     "response_screening": RESPONSE_SCREENING,
 }
+
+
+# ---------------------------------------------------------------- anomaly rules and report tables
+
+KPI_BASE = f"""WITH {FACTS_CTE},
+f AS (SELECT * EXCLUDE (sugg_name), usecase AS sugg_name FROM facts)"""
+
+
+def kpi_cte(name: str, *keys: str) -> str:
+    cols = ", ".join(keys)
+    where = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return f"{name} AS (SELECT {cols}, {MEASURES} FROM f WHERE {where} GROUP BY {cols})"
+
+
+def pct1(x: str) -> str:
+    return f"printf('%.1f', ({x}) * 100) || '%'"
+
+
+def round4(x: str) -> str:
+    return f"CAST(printf('%.4f', {x}) AS DOUBLE)"
+
+
+def _zscore(source: str, metrics: tuple[str, ...], group: str | None, rule: int) -> str:
+    keys = [group] if group else []
+    part = ", ".join([*keys, "metric"])
+    long = " UNION ALL ".join(
+        f"SELECT {', '.join(keys + ['month'])}, {i} AS metric_order, '{m}' AS metric, {m} AS value FROM {source}"
+        for i, m in enumerate(metrics)
+    )
+    dim = group if group else "'overall'"
+    return f"""(WITH long AS ({long}),
+s AS (SELECT *, count(*) OVER (PARTITION BY {part}) AS n,
+    avg(value) OVER (PARTITION BY {part} ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mean,
+    stddev_samp(value) OVER (PARTITION BY {part} ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS sd,
+    row_number() OVER (PARTITION BY {part} ORDER BY month DESC) AS rk FROM long),
+z AS (SELECT *, (value - mean) / sd AS z,
+    CASE WHEN mean = 0 THEN 0.0 ELSE (value - mean) / mean * 100 END AS change
+  FROM s WHERE rk = 1 AND n >= 3 AND value IS NOT NULL AND sd IS NOT NULL AND sd >= 1e-12)
+SELECT CASE WHEN abs(z) >= 2.0 THEN 'critical' ELSE 'warning' END AS severity, metric, {dim} AS dimension,
+  {round4("value")} AS current_value, {round4("mean")} AS reference_value,
+  CASE WHEN z > 0 THEN 'spike' ELSE 'drop' END AS direction,
+  metric || ' for ' || {dim} || ' in ' || month || ': ' || {pct1("value")} || ' ('
+    || CASE WHEN z > 0 THEN 'spike' ELSE 'drop' END || ' of ' || printf('%.0f', abs(change))
+    || '% vs historical avg ' || {pct1("mean")} || '). Z-score: ' || printf('%+.1f', z) AS explanation,
+  {rule} AS rule, metric_order
+FROM z WHERE abs(z) >= 1.5)"""
+
+
+def _threshold(source: str, group: str, rules: tuple[tuple[str, float, str, str], ...], rule: int) -> str:
+    parts = []
+    for i, (metric, bound, kind, severity) in enumerate(rules):
+        op, direction, words = ("<", "drop", "is below the minimum") if kind == "min" else (">", "spike", "exceeds the maximum")
+        parts.append(
+            f"""SELECT '{severity}' AS severity, '{metric}' AS metric, {group} AS dimension, {round4(metric)} AS current_value,
+  {bound} AS reference_value, '{direction}' AS direction,
+  '{metric} for ' || {group} || ': ' || {pct1(metric)} || ' {words} threshold of ' || {pct1(str(bound))} AS explanation,
+  {rule} AS rule, {i} AS metric_order
+FROM {source} WHERE {metric} {op} {bound}"""
+        )
+    return "(" + " UNION ALL ".join(parts) + ")"
+
+
+MARKET_RULES = (("adherence_rate", 0.5, "min", "warning"), ("no_action_rate", 0.35, "max", "warning"),
+                ("dismissal_rate_total", 0.4, "max", "critical"))
+MEDICINE_RULES = (("adherence_rate", 0.5, "min", "warning"), ("no_action_rate", 0.35, "max", "warning"))
+MONTHLY = ("adherence_rate", "acceptance_rate_total", "dismissal_rate_total", "no_action_rate")
+MARKET_MONTHLY = ("adherence_rate", "acceptance_rate_total", "no_action_rate")
+ANOMALY_COLS = "severity, metric, dimension, current_value, reference_value, direction, explanation"
+
+ANOMALY_CTES = f"""{KPI_BASE},
+{kpi_cte("km", "month")}, {kpi_cte("kcm", "country", "month")}, {kpi_cte("kc", "country")}, {kpi_cte("kmed", "medicine")},
+parts AS (
+  {_zscore("km", MONTHLY, None, 1)} UNION ALL {_zscore("kcm", MARKET_MONTHLY, "country", 2)}
+  UNION ALL {_threshold("kc", "country", MARKET_RULES, 3)} UNION ALL {_threshold("kmed", "medicine", MEDICINE_RULES, 4)}
+),
+report AS (
+  SELECT CAST(row_number() OVER (ORDER BY CASE WHEN severity = 'critical' THEN 0 ELSE 1 END, metric, dimension, rule,
+    metric_order) AS INTEGER) AS position, {ANOMALY_COLS} FROM parts
+)"""
+
+MONTHLY_ZSCORE_ANOMALIES = f"""{KPI_BASE}, {kpi_cte("km", "month")}
+SELECT {ANOMALY_COLS} FROM {_zscore("km", MONTHLY, None, 1)}"""
+
+MARKET_MONTH_ZSCORE_ANOMALIES = f"""{KPI_BASE}, {kpi_cte("kcm", "country", "month")}
+SELECT {ANOMALY_COLS} FROM {_zscore("kcm", MARKET_MONTHLY, "country", 2)}"""
+
+MARKET_THRESHOLD_ANOMALIES = f"""{KPI_BASE}, {kpi_cte("kc", "country")}
+SELECT {ANOMALY_COLS} FROM {_threshold("kc", "country", MARKET_RULES, 3)}"""
+
+MEDICINE_THRESHOLD_ANOMALIES = f"""{KPI_BASE}, {kpi_cte("kmed", "medicine")}
+SELECT {ANOMALY_COLS} FROM {_threshold("kmed", "medicine", MEDICINE_RULES, 4)}"""
+
+ANOMALY_REPORT = f"""{ANOMALY_CTES}
+SELECT position, {ANOMALY_COLS} FROM report"""
+
+TOP_ANOMALIES = f"""{ANOMALY_CTES}
+SELECT position, upper(severity) AS severity, metric, dimension, current_value,
+  CASE WHEN length(explanation) > 85 THEN substr(explanation, 1, 82) || '...' ELSE explanation END AS explanation
+FROM report WHERE position <= 12"""
+
+USECASE_CALLOUTS = f"""{KPI_BASE}, {kpi_cte("k", "medicine", "sugg_name")},
+r AS (SELECT *, row_number() OVER (PARTITION BY medicine ORDER BY total_suggestions DESC, sugg_name) AS uc_rank FROM k),
+c AS (
+  SELECT medicine, (uc_rank - 1) // 8 + 1 AS page, uc_rank, 0 AS t, sugg_name, 'acceptance rate' AS metric, * EXCLUDE (medicine, sugg_name, uc_rank)
+    FROM r WHERE acceptance_rate_total < 0.5
+  UNION ALL SELECT medicine, (uc_rank - 1) // 8 + 1, uc_rank, 1, sugg_name, 'dismissal rate', * EXCLUDE (medicine, sugg_name, uc_rank)
+    FROM r WHERE dismissal_rate_total > 0.2
+  UNION ALL SELECT medicine, (uc_rank - 1) // 8 + 1, uc_rank, 2, sugg_name, 'no action rate', * EXCLUDE (medicine, sugg_name, uc_rank)
+    FROM r WHERE no_action_rate > 0.2
+),
+s AS (SELECT *, row_number() OVER (PARTITION BY medicine, page ORDER BY uc_rank, t) AS seq FROM c)
+SELECT medicine, CAST(page AS INTEGER) AS page, CAST(seq AS INTEGER) AS seq, sugg_name AS use_case, metric,
+  CAST(printf('%.3f', acceptance_rate_total) AS DOUBLE) AS acceptance_rate,
+  CAST(printf('%.3f', dismissal_rate_total) AS DOUBLE) AS dismissal_rate,
+  CAST(printf('%.3f', no_action_rate) AS DOUBLE) AS no_action_rate, total_suggestions
+FROM s WHERE seq <= 6"""
+
+MARKET_FLAGGED_USECASES = f"""{KPI_BASE}, {kpi_cte("k", "country", "medicine", "sugg_name")}
+SELECT country, medicine AS brand, sugg_name AS usecase,
+  CASE WHEN acceptance_rate_total < 0.5 THEN 'low acceptance' WHEN dismissal_rate_total > 0.2 THEN 'dismissal'
+       WHEN no_action_rate > 0.2 THEN 'no action' END AS metric,
+  CASE WHEN acceptance_rate_total < 0.5 THEN acceptance_rate_total WHEN dismissal_rate_total > 0.2 THEN dismissal_rate_total
+       WHEN no_action_rate > 0.2 THEN no_action_rate END AS value,
+  total_suggestions AS suggestions, total_suggestions < 50 AS low_volume
+FROM k WHERE acceptance_rate_total < 0.5 OR dismissal_rate_total > 0.2 OR no_action_rate > 0.2"""
+
+MARKET_STRONG_USECASES = f"""{KPI_BASE}, {kpi_cte("k", "country", "medicine", "sugg_name")}
+SELECT country,
+  CAST(row_number() OVER (PARTITION BY country ORDER BY acceptance_rate_total DESC, medicine, sugg_name) AS INTEGER) AS position,
+  medicine AS brand, sugg_name AS usecase, acceptance_rate_total AS acceptance, total_suggestions AS suggestions,
+  CASE WHEN acceptance_rate_total >= 0.8 THEN 'very good' ELSE 'good' END AS tier
+FROM k WHERE total_suggestions >= 50 AND acceptance_rate_total >= 0.7 AND dismissal_rate_total <= 0.2 AND no_action_rate <= 0.2"""
+
+
+def _label(x: str, width: int) -> str:
+    return f"CASE WHEN length({x}) > {width} THEN substr({x}, 1, {width - 3}) || '...' ELSE {x} END"
+
+
+TOP_DISMISSAL_REASONS = f"""WITH p AS ({DISMISSAL_PARETO})
+SELECT rank, reason, count, pct, {_label("reason", 50)} AS label,
+  CASE WHEN rank <= 2 THEN CAST(rank AS VARCHAR) || '. ' || {_label("reason", 60)} END AS numbered
+FROM p WHERE rank <= 5"""
+
+TOP_REASONS_BY_MARKET = f"""WITH {FACTS_CTE},
+r AS (SELECT country, dismissal_reason_clean AS reason, count(*) AS cnt FROM facts
+  WHERE is_dismissed = 1 AND dismissal_reason_clean IS NOT NULL AND country IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT *, cnt / sum(cnt) OVER (PARTITION BY country) AS pct,
+  row_number() OVER (PARTITION BY country ORDER BY cnt DESC, reason) AS rank FROM r)
+SELECT country, CAST(rank AS INTEGER) AS rank, reason, CAST(cnt AS BIGINT) AS count, pct,
+  sum(pct) OVER (PARTITION BY country ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_pct,
+  {_label("reason", 50)} AS label
+FROM p QUALIFY rank <= 5"""
+
+SALESFORCE_COVERAGE_BY_MARKET = f"""WITH {FACTS_CTE},
+t AS (SELECT *, CASE WHEN ends_with(hcp_id, 'HCO') THEN 'HCO' ELSE 'HCP' END AS customer_type FROM facts
+  WHERE salesforce_sk IS NOT NULL AND medicine IS NOT NULL AND country IS NOT NULL),
+g AS (SELECT country, salesforce_sk, customer_type, medicine, count(*) AS suggestions, count(DISTINCT rep_id) AS reps,
+  count(DISTINCT hcp_id) AS customers FROM t GROUP BY 1, 2, 3, 4)
+SELECT country,
+  CAST(row_number() OVER (PARTITION BY country ORDER BY suggestions DESC, salesforce_sk, customer_type, medicine) AS INTEGER) AS rank,
+  salesforce_sk, replace(salesforce_sk, 'NBX_CMRCL_', '') AS salesforce_short, customer_type, medicine,
+  CAST(suggestions AS BIGINT) AS suggestions, CAST(reps AS BIGINT) AS reps, CAST(customers AS BIGINT) AS customers,
+  CAST(CASE WHEN customers > 0 THEN suggestions // customers ELSE 0 END AS BIGINT) AS per_customer,
+  CAST(CASE WHEN reps > 0 THEN suggestions // reps ELSE 0 END AS BIGINT) AS per_rep
+FROM g QUALIFY rank <= 10"""
+
+USECASE_HEATMAP = f"""{KPI_BASE}, {kpi_cte("k", "medicine", "sugg_name")},
+top AS (SELECT sugg_name, row_number() OVER (ORDER BY sum(total_suggestions) DESC, sugg_name) AS column_order
+  FROM k GROUP BY sugg_name QUALIFY column_order <= 10),
+meds AS (SELECT DISTINCT medicine FROM k)
+SELECT meds.medicine, top.sugg_name, CAST(top.column_order AS INTEGER) AS column_order, k.acceptance_rate_total
+FROM meds CROSS JOIN top LEFT JOIN k ON k.medicine = meds.medicine AND k.sugg_name = top.sugg_name"""
+
+USECASE_HEATMAP_BY_MARKET = f"""{KPI_BASE}, {kpi_cte("k", "country", "medicine", "sugg_name")},
+top AS (SELECT country, sugg_name, row_number() OVER (PARTITION BY country ORDER BY sum(total_suggestions) DESC, sugg_name) AS column_order
+  FROM k GROUP BY country, sugg_name QUALIFY column_order <= 10),
+meds AS (SELECT DISTINCT country, medicine FROM k)
+SELECT meds.country, meds.medicine, top.sugg_name, CAST(top.column_order AS INTEGER) AS column_order, k.acceptance_rate_total
+FROM meds JOIN top ON top.country = meds.country
+LEFT JOIN k ON k.country = meds.country AND k.medicine = meds.medicine AND k.sugg_name = top.sugg_name"""
+
+MARKET_SCORECARD = f"""{KPI_BASE}, {kpi_cte("k", "country")}
+SELECT k.country, coalesce(n.name, k.country) || ' (' || k.country || ')' AS label,
+  format('{{:,}}', total_suggestions) AS total_text,
+  coalesce(printf('%.0f', acceptance_rate_total * 100) || '%', 'N/A') AS acc_text,
+  coalesce(printf('%.0f', dismissal_rate_total * 100) || '%', 'N/A') AS dis_text,
+  coalesce(printf('%.0f', no_action_rate * 100) || '%', 'N/A') AS noa_text,
+  {_band("acceptance_rate_total", (0.40, 0.60, 0.80))} AS acc_band,
+  {_band("dismissal_rate_total", (0.10, 0.20, 0.35))} AS dis_band,
+  {_band("no_action_rate", (0.30, 0.50))} AS noa_band
+FROM k LEFT JOIN market_names n ON n.code = k.country"""
+
+REFERENCE_SQL.update(
+    {
+        "monthly_zscore_anomalies": MONTHLY_ZSCORE_ANOMALIES,
+        "market_month_zscore_anomalies": MARKET_MONTH_ZSCORE_ANOMALIES,
+        "market_threshold_anomalies": MARKET_THRESHOLD_ANOMALIES,
+        "medicine_threshold_anomalies": MEDICINE_THRESHOLD_ANOMALIES,
+        "anomaly_report": ANOMALY_REPORT,
+        "top_anomalies": TOP_ANOMALIES,
+        "usecase_callouts": USECASE_CALLOUTS,
+        "market_flagged_usecases": MARKET_FLAGGED_USECASES,
+        "market_strong_usecases": MARKET_STRONG_USECASES,
+        "top_dismissal_reasons": TOP_DISMISSAL_REASONS,
+        "top_reasons_by_market": TOP_REASONS_BY_MARKET,
+        "salesforce_coverage_by_market": SALESFORCE_COVERAGE_BY_MARKET,
+        "usecase_heatmap": USECASE_HEATMAP,
+        "usecase_heatmap_by_market": USECASE_HEATMAP_BY_MARKET,
+        "market_scorecard": MARKET_SCORECARD,
+    }
+)
