@@ -602,3 +602,33 @@ def market_report_run(spark: SparkSession, data_dir: str, code: str = "ALL") ->
         responses.screen(raw), responses.summaries(raw),
     )
     return sinks.write_results(spark, tables, f"{work}/report")
+
+
+# ---------------------------------------------------------------- further adoption views
+
+
+def rep_adoption(spark: SparkSession, data_dir: str, min_volume: int = 50) -> DataFrame:
+    """The fourteen KPIs per market and rep, with ``low_volume`` under ``min_volume`` suggestions.
+
+    A coaching view: which reps in a market act on suggestions and which ignore
+    them. Rows with a null market or rep are left out.
+    """
+    by_rep = kpis.kpi_by(facts(spark, data_dir), ["country", "rep_id"])
+    return by_rep.withColumn("low_volume", F.col("total_suggestions") < min_volume)
+
+
+def dismissal_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of each dismissal reason within each market's dismissed suggestions.
+
+    Shows reasons rising or fading month by month; months are ``yyyy-MM`` of
+    the posting date, and rows with a null market, month or reason are left out.
+    """
+    monthly = fact_plan.with_month(facts(spark, data_dir))
+    keyed = monthly.withColumn("market_month", F.concat_ws("|", "country", "month")).where(
+        F.col("country").isNotNull() & F.col("month").isNotNull()
+    )
+    shares = dismissals.share_within(keyed, "market_month")
+    parts = F.split("market_month", r"\|", 2)
+    return shares.select(
+        F.get(parts, 0).alias("country"), F.get(parts, 1).alias("month"), "reason_clean", "count", "pct"
+    )

@@ -574,3 +574,16 @@ REFERENCE_SQL.update(
         "market_scorecard": MARKET_SCORECARD,
     }
 )
+
+
+REP_ADOPTION = f"""{KPI_BASE}, {kpi_cte("k", "country", "rep_id")}
+SELECT *, total_suggestions < 50 AS low_volume FROM k"""
+
+DISMISSAL_REASON_TREND = f"""WITH {FACTS_CTE},
+r AS (SELECT country, month, dismissal_reason_clean AS reason_clean, count(*) AS cnt FROM facts
+  WHERE is_dismissed = 1 AND dismissal_reason_clean IS NOT NULL AND country IS NOT NULL AND month IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT country, month, reason_clean, CAST(cnt AS BIGINT) AS count, cnt / sum(cnt) OVER (PARTITION BY country, month) AS pct
+FROM r"""
+
+REFERENCE_SQL.update({"rep_adoption": REP_ADOPTION, "dismissal_reason_trend": DISMISSAL_REASON_TREND})
