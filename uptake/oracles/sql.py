@@ -587,3 +587,90 @@ SELECT country, month, reason_clean, CAST(cnt AS BIGINT) AS count, cnt / sum(cnt
 FROM r"""
 
 REFERENCE_SQL.update({"rep_adoption": REP_ADOPTION, "dismissal_reason_trend": DISMISSAL_REASON_TREND})
+
+
+# ---------------------------------------------------------------- audit, routing and responses
+
+OWNERS_CTE = f"""{WS_CTE},
+o AS (
+  SELECT upper({strip("regexp_replace(country_code, '^' || chr(65279), '')")}) AS country_code,
+    {strip("owner_name")} AS owner_name, {strip("owner_email")} AS owner_email,
+    CASE WHEN cc_emails IS NULL OR {strip("cc_emails")} = '<TBD>' THEN []::VARCHAR[]
+      ELSE list_filter(list_transform(string_split_regex(cc_emails, '[;,]'), lambda x: trim(x, ws.c)), lambda x: x <> '' AND x <> '<TBD>')
+    END AS cc,
+    role
+  FROM market_owners, ws
+),
+audited AS (
+  SELECT *, coalesce(regexp_full_match(owner_email, '[^@{WS_RE[1:-1]}]+@[^@{WS_RE[1:-1]}]+\\.[^@{WS_RE[1:-1]}]+'), false) AS resolved,
+    count(*) OVER (PARTITION BY country_code) > 1 AS duplicate
+  FROM o WHERE country_code IS NOT NULL AND country_code <> ''
+)"""
+
+OWNER_TABLE_AUDIT = f"""WITH {OWNERS_CTE}
+SELECT country_code, owner_name, owner_email, cc, role, resolved, duplicate FROM audited"""
+
+UNROUTED_MARKETS = f"""WITH {FACTS_CTE}, {OWNERS_CTE.removeprefix(WS_CTE + ",")},
+m AS (SELECT DISTINCT upper(trim(country, ws.c)) AS country FROM facts, ws WHERE country IS NOT NULL),
+g AS (SELECT country_code, count(*) AS n, bool_and(resolved) AS ok FROM audited GROUP BY 1)
+SELECT m.country, CASE WHEN g.n IS NULL THEN 'no_owner' WHEN g.n > 1 THEN 'duplicate_owner' ELSE 'unresolved_owner' END AS reason
+FROM m LEFT JOIN g ON g.country_code = m.country
+WHERE g.n IS NULL OR g.n > 1 OR NOT g.ok"""
+
+INGEST_AUDIT = f"""WITH {FACTS_CTE},
+raw AS (SELECT 'rows_read' AS measure, count(*) AS value FROM parsed
+  {"".join(f" UNION ALL SELECT 'parsed_{c}', count(p_{c}) FROM parsed" for c in DATE_COLUMNS)}),
+dd AS (SELECT 'after_dedup' AS measure, count(*) AS value FROM typed UNION ALL SELECT 'typed', count(metric_sk) FROM typed),
+kc AS (SELECT 'actionable' AS measure, count(*) AS value FROM facts
+  UNION ALL SELECT 'with_reason', count(dismissal_reason_clean) FROM facts),
+parts AS (SELECT * FROM raw UNION ALL SELECT * FROM dd UNION ALL SELECT * FROM kc)
+SELECT measure, CAST(value AS BIGINT) AS value FROM parts
+UNION ALL SELECT 'duplicates_removed', CAST((SELECT count(*) FROM parsed) - (SELECT count(*) FROM typed) AS BIGINT)
+UNION ALL SELECT 'type_' || coalesce(suggestion_type, 'null'), CAST(count(*) AS BIGINT) FROM typed GROUP BY suggestion_type
+UNION ALL SELECT 'market_' || coalesce(country, 'null'), CAST(count(*) AS BIGINT) FROM facts GROUP BY country"""
+
+REASONS_CTE = f"""{WS_CTE},
+c AS (SELECT key, text, expected, coalesce(regexp_extract(text, '(?s)\\[.*\\]'), '') AS span FROM model_responses
+  WHERE starts_with(key, 'callouts|')),
+x AS (
+  SELECT key,
+    CASE WHEN text IS NULL OR starts_with({strip("text")}, chr(9888)) THEN 'error'
+         WHEN span = '' THEN 'no_array'
+         WHEN NOT json_valid(span) OR json_type(span) <> 'ARRAY' THEN 'bad_json'
+         WHEN json_array_length(span) <> expected THEN 'wrong_length'
+         ELSE 'ok' END AS status,
+    span
+  FROM c, ws
+),
+extracted AS (
+  SELECT key, status,
+    CASE WHEN status = 'ok' THEN list_transform(range(CAST(json_array_length(span) AS BIGINT)),
+      lambda i: trim(json_extract_string(span, '$[' || i || ']'), ws.c)) END AS reasons
+  FROM x, ws
+)"""
+
+CALLOUT_REASON_EXTRACTION = f"""WITH {REASONS_CTE}
+SELECT key, status, reasons FROM extracted"""
+
+RESPONSE_TEXT_CLEANING = f"""WITH {WS_CTE}
+SELECT substr(key, 9) AS market,
+  trim(regexp_replace(regexp_replace(text, '(?s)\\*\\*(.+?)\\*\\*', '\\1', 'g'), '\\\\([!-/:-@\\[-`{{-~])', '\\1', 'g'), ws.c) AS text
+FROM model_responses, ws WHERE starts_with(key, 'summary|')"""
+
+CALLOUT_REASONS_ATTACH = (
+    "WITH callouts AS (" + USECASE_CALLOUTS + "), reasons AS (" + CALLOUT_REASON_EXTRACTION + ")\n"
+    + """SELECT c.medicine, c.page, c.seq, c.use_case, c.metric,
+  CASE WHEN r.status = 'ok' THEN coalesce(r.reasons[c.seq], '') ELSE '' END AS reason
+FROM callouts c LEFT JOIN reasons r ON r.key = 'callouts|' || c.medicine || '|' || CAST(c.page AS VARCHAR)"""
+)
+
+REFERENCE_SQL.update(
+    {
+        "owner_table_audit": OWNER_TABLE_AUDIT,
+        "unrouted_markets": UNROUTED_MARKETS,
+        "ingest_audit": INGEST_AUDIT,
+        "callout_reason_extraction": CALLOUT_REASON_EXTRACTION,
+        "response_text_cleaning": RESPONSE_TEXT_CLEANING,
+        "callout_reasons_attach": CALLOUT_REASONS_ATTACH,
+    }
+)
