@@ -159,9 +159,11 @@ def test_incremental_merge_resumes_and_equals_rebuild(spark, tmp_root):
     incremental.merge_pending(store, source, type_map_table(spark), days_per_batch=2, max_batches=1)
     assert store.last().days == ("2025-01-01", "2025-01-02")
     incremental.merge_pending(store, source, type_map_table(spark), days_per_batch=2)
-    got = sorted(map(tuple, store.table("facts").select(*FACT_COLS).collect()), key=str)
+    got = sorted(map(tuple, incremental.facts(store).select(*FACT_COLS).collect()), key=str)
     assert got == rebuild(spark, lake_root)
     assert {r[0] for r in got} == {"b", "c", None}
+    incremental.compact(store)
+    assert sorted(map(tuple, incremental.facts(store).select(*FACT_COLS).collect()), key=str) == got
     before = store.last().version
     incremental.merge_pending(store, source, type_map_table(spark), days_per_batch=2)
     assert store.last().version == before
@@ -207,3 +209,13 @@ def test_read_extract_files_from_text(spark, tmp_root):
     parsed = {r["guid"]: r for r in extracts.parse_lines(read).collect()}
     assert set(parsed) == {"g1", "g2", "g4", "g5"}
     assert parsed["g1"]["rep_name"] == "Zéfer" and parsed["g1"]["survey_dismissal_answer_1"] == "a | b"
+
+
+def test_lake_stacks_deliveries_with_different_columns(spark, tmp_root):
+    root = os.path.join(tmp_root, "lake")
+    first = version_rows(spark, [{"guid": "a", "rep_name": "Ann", "generated_date": "2025-01-01"}])
+    second = version_rows(spark, [{"guid": "b", "generated_date": "2025-01-02"}]).drop("rep_name")
+    write_lake(first, root)
+    second.repartition(1).write.mode("append").partitionBy("generated_date").parquet(root)
+    got = {r["guid"]: r["rep_name"] for r in lake.read_lake(spark, root).collect()}
+    assert got == {"a": "Ann", "b": None}

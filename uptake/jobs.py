@@ -563,7 +563,7 @@ def clean_facts_incremental_merge(spark: SparkSession, data_dir: str, days_per_b
     lake, tmap = versions(spark, data_dir), type_map(spark, data_dir)
     while incremental.pending_days(lake, store.last().days if store.last() else ()):
         incremental.merge_pending(store, lake, tmap, days_per_batch, max_batches=1, rules=RULES)
-    out = store.table("facts")
+    out = incremental.facts(store, RULES.guid)
     return out.select(*[c for c in fact_plan.FACT_COLUMNS if c in out.columns], "generated_date")
 
 

@@ -1,20 +1,25 @@
 """Incremental upkeep of the fact table as extract days arrive.
 
-The store keeps two tables: ``state``, the latest raw version of every guid
-seen so far (with its recency and delivery order), and ``facts``, the clean
-fact table. A batch of new extract days is merged by
-
-1. reducing the new versions together with the stored state of the guids
-   they touch to the latest version per guid (the same ordering as a full
-   rebuild: recency, then extract day, then delivery order);
-2. replacing those guids' rows in ``state`` and in ``facts`` (a guid whose
-   latest version is no longer actionable simply has no fact row);
-3. committing both tables and the processed days in one commit record.
-
-Because the merge keeps the maximum under a total order, the result after
-all days equals a full rebuild whatever the batch boundaries, and replaying a
-day or a repeated row changes nothing. Processed days are read from the
-commit log, so a stopped job resumes with the first unprocessed day.
+The store keeps two append-only tables:
+
+* ``state``: per batch, the latest raw version of every guid the batch
+  delivered (with recency and delivery order). The latest version of a guid
+  overall is the greatest of its rows across batches, under the rebuild's
+  total order (recency, then extract day, then delivery order).
+* ``facts``: per batch, a fact row for every guid the batch touched, built
+  from that guid's overall latest version, tagged with the batch number and
+  whether it is a fact (a guid whose latest version is not actionable gets a
+  row marking it absent). The current fact table is the row of the latest
+  batch per guid, where present.
+
+A batch therefore writes rows in proportion to what it delivered, never the
+whole table: it reads the stored state of only the guids it touched (a
+semi-join), reduces them with the new versions, and appends. ``compact``
+folds all deltas into one base when they pile up. Because every merge keeps
+the maximum under a total order, the result after all days equals a full
+rebuild whatever the batch boundaries, and a replayed day or repeated row
+changes nothing. Processed days are read from the commit log, so a stopped
+job resumes with the first unprocessed day.
 """
 
 from __future__ import annotations
@@ -24,12 +29,14 @@ from pyspark.sql import functions as F
 
 from uptake.config import IngestRules
 from uptake.operators.cleaning import add_recency, parse_dates
-from uptake.operators.dedup import latest_versions
-from uptake.operators.suggestion_types import dedup_type_map, filter_actionable
-from uptake.operators.suggestion_types import attach_types
+from uptake.operators.dedup import keep_last, latest_versions
+from uptake.operators.suggestion_types import attach_types, dedup_type_map
 from uptake.plans import facts as fact_plan
 from uptake.plans.store import Commit, SnapshotStore
 
+BATCH = "_batch"
+PRESENT = "_present"
+
 
 def pending_days(lake: DataFrame, done: tuple[str, ...]) -> list[str]:
     """Extract days present in the lake and not yet processed, ascending.
@@ -49,10 +56,24 @@ def by_guid(df: DataFrame, keys: DataFrame, guid: str, how: str) -> DataFrame:
     return df.join(k, df[guid].eqNullSafe(k["_k"]), how)
 
 
-def facts_of(latest: DataFrame, type_map: DataFrame, rules: IngestRules) -> DataFrame:
-    """Clean facts of already-deduplicated latest versions (``type_map`` deduplicated)."""
+def fact_rows(latest: DataFrame, type_map: DataFrame, rules: IngestRules, batch: int) -> DataFrame:
+    """A fact row per latest version, marked present when actionable, tagged with ``batch``.
+
+    ``type_map`` is already deduplicated.
+    """
     typed = attach_types(latest, type_map, rules.map_left_key, rules.map_right_key, broadcast_rows=rules.broadcast_rows)
-    return fact_plan.finish(filter_actionable(typed, rules.actionable_types), rules)
+    present = F.coalesce(F.col("suggestion_type").isin(list(rules.actionable_types)), F.lit(False))
+    return fact_plan.finish(typed.withColumn(PRESENT, present), rules).withColumn(BATCH, F.lit(batch))
+
+
+def current_facts(rows: DataFrame, guid: str = "guid") -> DataFrame:
+    """The fact table from stored fact rows: the latest batch's row per guid, where present."""
+    return keep_last(rows, guid, [F.col(BATCH)]).where(F.col(PRESENT)).drop(PRESENT, BATCH)
+
+
+def current_state(rows: DataFrame, guid: str = "guid") -> DataFrame:
+    """The latest raw version per guid from stored state rows."""
+    return latest_versions(rows, guid, "recency", fact_plan.LAKE_TIE_BREAK)
 
 
 def merge_days(
@@ -64,22 +85,19 @@ def merge_days(
 ) -> Commit:
     """Merge the lake rows of ``days`` into the store and commit."""
     last = store.last()
+    version = (last.version if last else 0) + 1
+    guid = rules.guid
     batch = lake.where(F.col("generated_date").cast("string").isin(days))
     parsed = add_recency(parse_dates(batch, rules.date_columns), rules.date_columns)
-    guid = rules.guid
-    old_state = store.table("state", last)
-    old_facts = store.table("facts", last)
-    touched = parsed.select(guid).distinct()
-    if old_state is None:
-        merged = latest_versions(parsed, guid, "recency", fact_plan.LAKE_TIE_BREAK)
-        state = merged
+    state_path, best = store.stage("state", current_state(parsed, guid))
+    prior = store.table("state", last)
+    if prior is None:
+        merged = best
     else:
-        candidates = by_guid(old_state, touched, guid, "left_semi").unionByName(parsed)
-        merged = latest_versions(candidates, guid, "recency", fact_plan.LAKE_TIE_BREAK)
-        state = by_guid(old_state, touched, guid, "left_anti").unionByName(merged)
-    new_facts = facts_of(merged, dedup_type_map(type_map_ordered, rules.map_right_key), rules)
-    facts = new_facts if old_facts is None else by_guid(old_facts, touched, guid, "left_anti").unionByName(new_facts)
-    return store.commit({"state": state, "facts": facts}, tuple(days))
+        touched = best.select(guid)
+        merged = current_state(by_guid(prior, touched, guid, "left_semi").unionByName(best), guid)
+    delta = fact_rows(merged, dedup_type_map(type_map_ordered, rules.map_right_key), rules, version)
+    return store.commit(append={"state": state_path, "facts": delta}, days=tuple(days))
 
 
 def merge_pending(
@@ -99,3 +117,20 @@ def merge_pending(
         todo = todo[days_per_batch:]
         done += 1
     return last
+
+
+def facts(store: SnapshotStore, guid: str = "guid") -> DataFrame | None:
+    """The current fact table of the store."""
+    rows = store.table("facts")
+    return None if rows is None else current_facts(rows, guid)
+
+
+def compact(store: SnapshotStore, guid: str = "guid") -> Commit | None:
+    """Fold every delta into one base per table; the current tables do not change."""
+    last = store.last()
+    if last is None:
+        return None
+    state = current_state(store.table("state", last), guid)
+    rows = store.table("facts", last)
+    kept = keep_last(rows, guid, [F.col(BATCH)]).where(F.col(PRESENT)).withColumn(BATCH, F.lit(last.version))
+    return store.commit(replace={"state": state, "facts": kept})

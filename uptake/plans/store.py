@@ -1,11 +1,16 @@
-"""A small versioned table store on plain Parquet: snapshots plus a commit log.
-
-Each commit writes its tables into new, uniquely named folders and then
-appends one commit record (``commits/v=<version>``) naming those folders,
-the extract days or stream batch it covers. Readers take the highest
-committed version, so a job stopped between writing a snapshot and writing
-its commit record leaves an unreferenced folder and no visible change; the
-rerun simply commits again. Nothing is ever overwritten or removed.
+"""A small versioned table store on plain Parquet: appended deltas plus a commit log.
+
+Each table is a list of Parquet folders: a base and the deltas appended after
+it. A commit writes its new folders first and then one commit record
+(``commits/v=<version>``) naming every table's folder list, the extract days
+and the stream batch it covers. Readers take the highest committed version,
+so a job stopped between writing a folder and writing its commit record
+leaves an unreferenced folder and no visible change; the rerun commits
+again. Nothing is ever overwritten or removed.
+
+Appending keeps the cost of a batch proportional to the batch: only the rows
+of the keys it touched are written. Readers resolve the latest row per key
+across base and deltas; ``replace`` (used by compaction) writes a new base.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("batch", T.LongType()),
         T.StructField("days", T.ArrayType(T.StringType())),
-        T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     ]
 )
 
@@ -32,11 +37,11 @@ class Commit:
     version: int
     batch: int
     days: tuple[str, ...]
-    tables: dict[str, str]
+    tables: dict[str, list[str]]
 
 
 class SnapshotStore:
-    """Versioned tables under ``root``."""
+    """Versioned, append-mostly tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -53,24 +58,48 @@ class SnapshotStore:
         if not rows:
             return None
         r = rows[0]
-        return Commit(int(r["version"]), int(r["batch"]), tuple(r["days"] or ()), dict(r["tables"] or {}))
+        tables = {k: list(v) for k, v in (r["tables"] or {}).items()}
+        return Commit(int(r["version"]), int(r["batch"]), tuple(r["days"] or ()), tables)
 
     def table(self, name: str, commit: Commit | None = None) -> DataFrame | None:
+        """Every stored row of ``name`` (base and deltas), or None when absent."""
         commit = commit if commit is not None else self.last()
-        if commit is None or name not in commit.tables:
+        if commit is None or not commit.tables.get(name):
             return None
-        return self.spark.read.parquet(commit.tables[name])
+        return self.spark.read.parquet(*commit.tables[name])
+
+    def commit(
+        self,
+        append: dict[str, DataFrame | str] | None = None,
+        replace: dict[str, DataFrame] | None = None,
+        days: tuple[str, ...] = (),
+        batch: int = -1,
+    ) -> Commit:
+        """Write ``append`` tables as deltas and ``replace`` tables as new bases, then record them.
 
-    def commit(self, tables: dict[str, DataFrame], days: tuple[str, ...] = (), batch: int = -1) -> Commit:
-        """Write ``tables`` as new snapshots, then record them as the next version."""
+        An ``append`` value may be the path of a folder already written with
+        ``stage``, so a delta can be written once and also read within the batch.
+        """
         prev = self.last()
         version = (prev.version if prev else 0) + 1
-        paths = dict(prev.tables) if prev else {}
-        for name, df in tables.items():
-            path = f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-            df.write.parquet(path)
-            paths[name] = path
+        paths = {k: list(v) for k, v in prev.tables.items()} if prev else {}
+        for name, df in (append or {}).items():
+            path = df if isinstance(df, str) else self._write(name, version, df)
+            paths[name] = paths.get(name, []) + [path]
+        for name, df in (replace or {}).items():
+            paths[name] = [self._write(name, version, df)]
         all_days = tuple(sorted(set(prev.days if prev else ()) | set(days)))
         record = self.spark.createDataFrame([(version, batch, list(all_days), paths)], COMMIT_SCHEMA)
         record.coalesce(1).write.json(f"{self.root}/commits/v={version:08d}")
         return Commit(version, batch, all_days, paths)
+
+    def stage(self, name: str, df: DataFrame) -> tuple[str, DataFrame]:
+        """Write a delta folder for the next version without committing it; returns path and table."""
+        prev = self.last()
+        path = self._write(name, (prev.version if prev else 0) + 1, df)
+        return path, self.spark.read.parquet(path)
+
+    def _write(self, name: str, version: int, df: DataFrame) -> str:
+        path = f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        return path

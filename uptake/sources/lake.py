@@ -31,26 +31,29 @@ def _as_date(value: DateLike) -> Column | None:
     return F.lit(str(value)).cast("date")
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
+def read_lake(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     """All versions in the lake at ``path``, with their delivery order.
 
     ``path`` ending in ``.parquet`` is read as one table; any other path is
     read as a partitioned folder, globbing only ``generated_date=*`` folders
     and only ``*.parquet`` files inside them, or, when it has no such
-    folders, as a flat folder of Parquet files.
+    folders, as a flat folder of Parquet files. With ``merge_schema`` the
+    files' schemas are merged, so deliveries that gained or lost a column
+    stack by name with nulls for the missing column.
     """
+    reader = spark.read.option("mergeSchema", merge_schema)
     if path.rstrip("/").endswith(".parquet"):
-        df = spark.read.parquet(path)
+        df = reader.parquet(path)
     else:
         try:
             df = (
-                spark.read.option("basePath", path)
+                reader.option("basePath", path)
                 .option("pathGlobFilter", "*.parquet")
                 .parquet(f"{path.rstrip('/')}/{PARTITION}=*")
             )
         except AnalysisException:
             # A flat folder of Parquet files carrying generated_date as a column.
-            df = spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
+            df = reader.option("pathGlobFilter", "*.parquet").parquet(path)
     return spread(with_row_order(df))
 
 

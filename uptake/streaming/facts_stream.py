@@ -8,10 +8,12 @@ suggestions replace earlier ones and a replayed row changes nothing. In
 changed; ``foreachBatch`` turns those into fact rows and merges them into a
 ``SnapshotStore``:
 
-* ``facts``: the clean fact table (touched guids replaced);
-* ``counters``: the six KPI counters per (market, month), updated by adding
-  the new rows' counters and subtracting the replaced rows' counters, so a
-  late version moves its count between months or markets.
+* ``facts``: appended fact rows of the changed guids; the current table is
+  the latest micro-batch's row per guid, where present;
+* ``counters``: appended deltas of the six KPI counters per (market, month):
+  the new rows' counters minus the replaced rows' counters, so a late
+  version moves its count between months or markets. Current counters are
+  the sum of all deltas, a table bounded by markets x months.
 
 The state store and the source offsets live in the query's checkpoint; each
 commit records the micro-batch id, and a batch that is replayed after a
@@ -28,7 +30,7 @@ from uptake.config import IngestRules
 from uptake.operators import kpis
 from uptake.operators.cleaning import add_recency, parse_dates
 from uptake.operators.suggestion_types import dedup_type_map
-from uptake.plans.incremental import by_guid, facts_of
+from uptake.plans.incremental import BATCH, PRESENT, by_guid, current_facts, fact_rows
 from uptake.plans.store import SnapshotStore
 from uptake.sources.tables import ORDER_FILE, ORDER_ROW
 
@@ -61,7 +63,12 @@ def _negate(counters: DataFrame) -> DataFrame:
 
 
 class FactStreamSink:
-    """``foreachBatch`` handler merging changed guids into the fact and counter snapshots."""
+    """``foreachBatch`` handler appending changed guids to the fact and counter tables.
+
+    Each micro-batch writes rows in proportion to the guids it changed: their
+    new fact rows, and counter deltas (new rows' counters minus the counters
+    of the rows they replace, found by a semi-join on the changed guids).
+    """
 
     def __init__(self, store: SnapshotStore, type_map_ordered: DataFrame, rules: IngestRules = IngestRules()):
         self.store = store
@@ -72,28 +79,19 @@ class FactStreamSink:
         last = self.store.last()
         if last is not None and last.batch >= batch_id:
             return
-        spark = batch.sparkSession
-        staged_path = f"{self.store.root}/batches/b{batch_id:08d}"
-        batch.select(self.rules.guid, "_v.*").write.mode("overwrite").parquet(staged_path)
-        changed = spark.read.parquet(staged_path)
-        new_facts = facts_of(changed, self.type_map, self.rules)
-        old_facts = self.store.table("facts", last)
-        old_counters = self.store.table("counters", last)
         guid = self.rules.guid
-        touched = changed.select(guid)
-        if old_facts is None:
-            facts, counters = new_facts, _month_counters(new_facts)
-        else:
-            replaced = by_guid(old_facts, touched, guid, "left_semi")
-            facts = by_guid(old_facts, touched, guid, "left_anti").unionByName(new_facts)
-            delta = _month_counters(new_facts).unionByName(_negate(_month_counters(replaced)))
-            counters = (
-                old_counters.unionByName(delta)
-                .groupBy(*MONTH_KEYS)
-                .agg(*kpis.rollup_aggs())
-                .where(F.col(kpis.N) != 0)
-            )
-        self.store.commit({"facts": facts, "counters": counters}, batch=batch_id)
+        version = (last.version if last else 0) + 1
+        staged_path = f"{self.store.root}/batches/b{batch_id:08d}"
+        batch.select(guid, "_v.*").write.mode("overwrite").parquet(staged_path)
+        changed = batch.sparkSession.read.parquet(staged_path)
+        facts_path, delta = self.store.stage("facts", fact_rows(changed, self.type_map, self.rules, version))
+        new_facts = delta.where(F.col(PRESENT)).drop(PRESENT, BATCH)
+        counters = _month_counters(new_facts)
+        old_rows = self.store.table("facts", last)
+        if old_rows is not None:
+            replaced = current_facts(by_guid(old_rows, changed.select(guid), guid, "left_semi"), guid)
+            counters = counters.unionByName(_negate(_month_counters(replaced)))
+        self.store.commit(append={"facts": facts_path, "counters": counters}, batch=batch_id)
 
 
 def start(
@@ -119,12 +117,14 @@ def start(
 
 def facts(spark: SparkSession, store_root: str) -> DataFrame | None:
     """The fact table as of the last committed micro-batch."""
-    return SnapshotStore(spark, store_root).table("facts")
+    rows = SnapshotStore(spark, store_root).table("facts")
+    return None if rows is None else current_facts(rows)
 
 
 def market_month_kpis(spark: SparkSession, store_root: str) -> DataFrame | None:
     """Per-market monthly KPIs as of the last committed micro-batch."""
-    counters = SnapshotStore(spark, store_root).table("counters")
-    if counters is None:
+    deltas = SnapshotStore(spark, store_root).table("counters")
+    if deltas is None:
         return None
+    counters = deltas.groupBy(*MONTH_KEYS).agg(*kpis.rollup_aggs()).where(F.col(kpis.N) != 0)
     return kpis.measures(counters, MONTH_KEYS)
