@@ -570,13 +570,18 @@ def clean_facts_incremental_merge(spark: SparkSession, data_dir: str, days_per_b
 # ---------------------------------------------------------------- whole runs
 
 
+def export_folder(name: str) -> str:
+    """Folder of an exported result: ``kpi_<name>``, and ``anomalies`` for the anomaly list."""
+    return name if name == "anomalies" else f"kpi_{name}"
+
+
 def kpi_result_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the KPI suite and the anomaly list as CSV folders; returns what was written."""
     work = session.work_dir(spark, "kpi_result_export")
     staged = session.stage(facts(spark, data_dir), f"{work}/facts")
-    tables = {f"kpi_{name}": df for name, df in reporting.suite(staged, REPORT).items()}
+    tables = dict(reporting.suite(staged, REPORT))
     tables["anomalies"] = reporting.anomaly_report(reporting.KpiTables(staged, REPORT, materialize=True), ANOMALY)
-    return sinks.export_results(spark, tables, f"{work}/results")
+    return sinks.export_results(spark, tables, f"{work}/results", export_folder)
 
 
 def market_report_run(spark: SparkSession, data_dir: str, code: str = "ALL") -> DataFrame:

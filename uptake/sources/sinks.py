@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +51,23 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 
-def export_results(spark: SparkSession, results: Mapping[str, DataFrame], root: str) -> DataFrame:
+def export_results(
+    spark: SparkSession,
+    results: Mapping[str, DataFrame],
+    root: str,
+    folder_of: Callable[[str], str] = lambda name: name,
+) -> DataFrame:
     """Write each non-empty result as a CSV folder with header; skip empty ones.
 
-    ``results`` maps a folder name to a table. Returns ``name``, ``rows``,
-    ``written`` per table. Results are small aggregates, so counting them
-    first costs little.
+    ``results`` maps a result name to a table, written under
+    ``root/folder_of(name)``. Returns ``name``, ``rows``, ``written`` per
+    table. Results are small aggregates, so counting them first costs little.
     """
     rows = []
     for name, df in results.items():
         n = df.count()
         if n > 0:
-            df.write.mode("overwrite").option("header", True).csv(os.path.join(root, name))
+            df.write.mode("overwrite").option("header", True).csv(os.path.join(root, folder_of(name)))
         rows.append((name, n, n > 0))
     return spark.createDataFrame(rows, EXPORT_SCHEMA)
 
