@@ -72,6 +72,8 @@ def norm(value):
     """Comparable form of a value: floats to 9 significant digits, lists to tuples."""
     if value is None:
         return None
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"

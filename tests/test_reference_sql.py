@@ -33,3 +33,15 @@ def test_job_matches_reference_sql(spark, cons, sf001, odd, name, which):
     assert len(got) == len(want), f"{name}: {len(got)} rows vs {len(want)}"
     mismatches = [(g, w) for g, w in zip(got, want) if g != w]
     assert not mismatches, f"{name}: first differences {mismatches[:3]}"
+
+
+def test_approximate_reach_is_within_tolerance(spark, sf001):
+    exact = {(r["country"], r["customer_type"]): r for r in jobs.reach_by_market(spark, sf001).collect()}
+    approx = {(r["country"], r["customer_type"]): r for r in jobs.reach_by_market_approx(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    for key, e in exact.items():
+        a = approx[key]
+        assert a["suggestions"] == e["suggestions"]
+        for col in ("customers", "reps"):
+            allowed = 1 if e[col] < 20 else 0.05 * e[col]
+            assert abs(a[col] - e[col]) <= allowed, (key, col, a[col], e[col])

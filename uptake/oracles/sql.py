@@ -674,3 +674,58 @@ REFERENCE_SQL.update(
         "callout_reasons_attach": CALLOUT_REASONS_ATTACH,
     }
 )
+
+
+# ---------------------------------------------------------------- cube, scope and market context
+
+_CUTS = (
+    ("overall", ()),
+    ("country", ("country",)),
+    ("medicine", ("medicine",)),
+    ("month", ("month",)),
+    ("country_medicine", ("country", "medicine")),
+    ("country_month", ("country", "month")),
+    ("medicine_usecase", ("medicine", "sugg_name")),
+    ("usecase", ("sugg_name",)),
+)
+
+
+def _cut_select(name: str, keys: tuple[str, ...]) -> str:
+    cols = ", ".join(f"{k} AS {k}" if k in keys else f"NULL AS {k}" for k in ("country", "medicine", "month", "sugg_name"))
+    where = " AND ".join(f"{k} IS NOT NULL" for k in keys) or "TRUE"
+    group = f" GROUP BY {', '.join(keys)}" if keys else ""
+    return f"SELECT '{name}' AS cut, {cols}, {MEASURES} FROM f WHERE {where}{group}"
+
+
+KPI_CUBE = f"""{KPI_BASE}
+{" UNION ALL ".join(_cut_select(name, keys) for name, keys in _CUTS)}"""
+
+MARKET_SCOPE = f"""WITH {FACTS_CTE}
+SELECT guid, country, medicine FROM facts"""
+
+MARKET_CONTEXT = f"""{KPI_BASE}, {kpi_cte("kc", "country")}, {kpi_cte("kcu", "country", "sugg_name")},
+{kpi_cte("k", "country", "medicine", "sugg_name")},
+fl AS (
+  SELECT country, list({{'brand': medicine, 'usecase': sugg_name,
+      'metric': CASE WHEN acceptance_rate_total < 0.5 THEN 'low acceptance' WHEN dismissal_rate_total > 0.2 THEN 'dismissal'
+                     ELSE 'no action' END,
+      'value': CASE WHEN acceptance_rate_total < 0.5 THEN acceptance_rate_total WHEN dismissal_rate_total > 0.2
+                    THEN dismissal_rate_total ELSE no_action_rate END,
+      'suggestions': total_suggestions}} ORDER BY medicine, sugg_name) AS flagged
+  FROM k WHERE acceptance_rate_total < 0.5 OR dismissal_rate_total > 0.2 OR no_action_rate > 0.2 GROUP BY country
+),
+st AS (
+  SELECT country, list({{'brand': medicine, 'usecase': sugg_name, 'acceptance': acceptance_rate_total,
+      'suggestions': total_suggestions,
+      'tier': CASE WHEN acceptance_rate_total >= 0.8 THEN 'very good' ELSE 'good' END}}
+      ORDER BY acceptance_rate_total DESC, medicine, sugg_name) AS strong
+  FROM k WHERE total_suggestions >= 50 AND acceptance_rate_total >= 0.7 AND dismissal_rate_total <= 0.2
+    AND no_action_rate <= 0.2 GROUP BY country
+),
+u AS (SELECT country, count(*) AS total_ucs FROM kcu GROUP BY country)
+SELECT kc.country, kc.total_suggestions, coalesce(acceptance_rate_total, 0.0) AS acceptance_rate,
+  coalesce(dismissal_rate_total, 0.0) AS dismissal_rate, coalesce(no_action_rate, 0.0) AS no_action_rate,
+  CAST(coalesce(u.total_ucs, 0) AS BIGINT) AS total_ucs, coalesce(fl.flagged, []) AS flagged, coalesce(st.strong, []) AS strong
+FROM kc LEFT JOIN u USING (country) LEFT JOIN fl USING (country) LEFT JOIN st USING (country)"""
+
+REFERENCE_SQL.update({"kpi_cube": KPI_CUBE, "market_scope": MARKET_SCOPE, "market_context": MARKET_CONTEXT})
