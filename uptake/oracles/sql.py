@@ -385,11 +385,12 @@ def round4(x: str) -> str:
     return f"CAST(printf('%.4f', {x}) AS DOUBLE)"
 
 
-def _zscore(source: str, metrics: tuple[str, ...], group: str | None, rule: int) -> str:
+def _zscore(source: str, metrics: tuple[str, ...], group: str | None, rule: int, scope: str | None = None) -> str:
     keys = [group] if group else []
-    part = ", ".join([*keys, "metric"])
+    scoped = [f"{scope} AS scope"] if scope else []
+    part = ", ".join([*(["scope"] if scope else []), *keys, "metric"])
     long = " UNION ALL ".join(
-        f"SELECT {', '.join(keys + ['month'])}, {i} AS metric_order, '{m}' AS metric, {m} AS value FROM {source}"
+        f"SELECT {', '.join(scoped + keys + ['month'])}, {i} AS metric_order, '{m}' AS metric, {m} AS value FROM {source}"
         for i, m in enumerate(metrics)
     )
     dim = group if group else "'overall'"
@@ -401,7 +402,7 @@ s AS (SELECT *, count(*) OVER (PARTITION BY {part}) AS n,
 z AS (SELECT *, (value - mean) / sd AS z,
     CASE WHEN mean = 0 THEN 0.0 ELSE (value - mean) / mean * 100 END AS change
   FROM s WHERE rk = 1 AND n >= 3 AND value IS NOT NULL AND sd IS NOT NULL AND sd >= 1e-12)
-SELECT CASE WHEN abs(z) >= 2.0 THEN 'critical' ELSE 'warning' END AS severity, metric, {dim} AS dimension,
+SELECT {"scope, " if scope else ""}CASE WHEN abs(z) >= 2.0 THEN 'critical' ELSE 'warning' END AS severity, metric, {dim} AS dimension,
   {round4("value")} AS current_value, {round4("mean")} AS reference_value,
   CASE WHEN z > 0 THEN 'spike' ELSE 'drop' END AS direction,
   metric || ' for ' || {dim} || ' in ' || month || ': ' || {pct1("value")} || ' ('
@@ -411,12 +412,13 @@ SELECT CASE WHEN abs(z) >= 2.0 THEN 'critical' ELSE 'warning' END AS severity, m
 FROM z WHERE abs(z) >= 1.5)"""
 
 
-def _threshold(source: str, group: str, rules: tuple[tuple[str, float, str, str], ...], rule: int) -> str:
+def _threshold(source: str, group: str, rules: tuple[tuple[str, float, str, str], ...], rule: int,
+               scope: str | None = None) -> str:
     parts = []
     for i, (metric, bound, kind, severity) in enumerate(rules):
         op, direction, words = ("<", "drop", "is below the minimum") if kind == "min" else (">", "spike", "exceeds the maximum")
         parts.append(
-            f"""SELECT '{severity}' AS severity, '{metric}' AS metric, {group} AS dimension, {round4(metric)} AS current_value,
+            f"""SELECT {f"{scope} AS scope, " if scope else ""}'{severity}' AS severity, '{metric}' AS metric, {group} AS dimension, {round4(metric)} AS current_value,
   {bound} AS reference_value, '{direction}' AS direction,
   '{metric} for ' || {group} || ': ' || {pct1(metric)} || ' {words} threshold of ' || {pct1(str(bound))} AS explanation,
   {rule} AS rule, {i} AS metric_order
@@ -729,3 +731,17 @@ SELECT kc.country, kc.total_suggestions, coalesce(acceptance_rate_total, 0.0) AS
 FROM kc LEFT JOIN u USING (country) LEFT JOIN fl USING (country) LEFT JOIN st USING (country)"""
 
 REFERENCE_SQL.update({"kpi_cube": KPI_CUBE, "market_scope": MARKET_SCOPE, "market_context": MARKET_CONTEXT})
+
+
+MARKET_ANOMALY_REPORT = f"""{KPI_BASE},
+{kpi_cte("kcm", "country", "month")}, {kpi_cte("kc", "country")}, {kpi_cte("kcmed", "country", "medicine")},
+parts AS (
+  {_zscore("kcm", MONTHLY, None, 1, "country")} UNION ALL {_zscore("kcm", MARKET_MONTHLY, "country", 2, "country")}
+  UNION ALL {_threshold("kc", "country", MARKET_RULES, 3, "country")}
+  UNION ALL {_threshold("kcmed", "medicine", MEDICINE_RULES, 4, "country")}
+)
+SELECT scope, CAST(row_number() OVER (PARTITION BY scope ORDER BY CASE WHEN severity = 'critical' THEN 0 ELSE 1 END,
+    metric, dimension, rule, metric_order) AS INTEGER) AS position, {ANOMALY_COLS}
+FROM parts"""
+
+REFERENCE_SQL["market_anomaly_report"] = MARKET_ANOMALY_REPORT
