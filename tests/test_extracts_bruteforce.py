@@ -55,3 +55,34 @@ def test_parse_matches_python_csv(spark, data_root, folder):
         assert {k: row.get(k) for k in want} == want, key
     quarantined = {(r["file_name"], r["line_no"]): (r["fields"], r["expected"]) for r in extracts.bad_lines(lines).collect()}
     assert quarantined == bad
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_delimited_ingest_matches_reference_sql_over_python_parse(spark, data_root, folder):
+    import duckdb
+
+    from uptake import jobs
+    from uptake.config import EXTRACT_COLUMNS
+    from uptake.oracles.sql import FACTS_CTE
+
+    path = os.path.join(data_root, folder)
+    kept, _ = python_parse(os.path.join(path, "extract_lines.parquet"))
+    rows = [
+        {**{c: values.get(c) for c in EXTRACT_COLUMNS}, "_source_file": name, "generated_date": None}
+        for (name, line_no), values in sorted(kept.items())
+    ]
+    frame = pd.DataFrame(rows, columns=[*EXTRACT_COLUMNS, "_source_file", "generated_date"]).astype(object)
+    con = duckdb.connect()
+    con.register("parsed_lines", frame)
+    con.execute("CREATE TABLE suggestion_versions AS SELECT * EXCLUDE (generated_date), "
+                "CAST(generated_date AS DATE) AS generated_date FROM parsed_lines")
+    con.execute(f"CREATE VIEW suggestion_type_map AS SELECT * FROM read_parquet('{path}/suggestion_type_map.parquet')")
+    columns = ["guid", "country", "medicine", "sugg_name", "suggestion_type", "sugg_posted_date", "hcp_id", "rep_id",
+               "salesforce_sk", "dismissal_reason_clean", "is_accepted", "is_dismissed", "is_adhered", "is_executed",
+               "is_ignored", "_source_file"]
+    sql = f"WITH {FACTS_CTE.replace('generated_date,', 'generated_date, _source_file,', 1)} SELECT {', '.join(columns)} FROM facts"
+    from tests.conftest import rows_of_duck, rows_of_spark
+
+    want = rows_of_duck(con, sql, columns)
+    got = rows_of_spark(jobs.ingest_delimited_extract(spark, path), columns)
+    assert got == want
