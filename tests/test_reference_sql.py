@@ -45,3 +45,17 @@ def test_approximate_reach_is_within_tolerance(spark, sf001):
         for col in ("customers", "reps"):
             allowed = 1 if e[col] < 20 else 0.05 * e[col]
             assert abs(a[col] - e[col]) <= allowed, (key, col, a[col], e[col])
+
+
+def test_callout_payloads_list_each_page_in_order(spark, sf001):
+    import json
+
+    callouts = jobs.usecase_callouts(spark, sf001).collect()
+    pages: dict = {}
+    for r in sorted(callouts, key=lambda r: (r["medicine"], r["page"], r["seq"])):
+        item = {k: r[k] for k in ("use_case", "metric", "acceptance_rate", "dismissal_rate", "no_action_rate", "total_suggestions")}
+        pages.setdefault((r["medicine"], r["page"]), []).append(item)
+    payloads = {(r["medicine"], r["page"]): (json.loads(r["payload"]), r["n_items"]) for r in jobs.callout_payloads(spark, sf001).collect()}
+    assert set(payloads) == set(pages)
+    for key, items in pages.items():
+        assert payloads[key] == (items, len(items))
