@@ -112,3 +112,12 @@ def test_labels_fall_back_to_the_code(spark):
     names = spark.createDataFrame([("GB", "United Kingdom")], "code string, name string")
     got = {r["country"]: r["label"] for r in markets.labels(facts, names).collect()}
     assert got == {"GB": "United Kingdom (GB)", "gb": "gb (gb)", "XK": "XK (XK)"}
+
+
+def test_single_market_report_run(spark, sf0001):
+    from uptake import jobs
+
+    written = {r["table"]: (r["rows"], r["path"]) for r in jobs.market_report_run(spark, sf0001, "gb").collect()}
+    assert {"kpi_by_country", "anomalies", "market_context", "routed_summaries", "run_summary"} <= set(written)
+    markets_seen = {r["country"] for r in spark.read.parquet(written["kpi_by_country"][1]).collect()}
+    assert markets_seen == {"GB"}
