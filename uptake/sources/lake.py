@@ -57,20 +57,21 @@ def read_lake(spark: SparkSession, path: str, merge_schema: bool = True) -> Data
     return spread(with_row_order(df))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
+def spread(df: DataFrame, max_splits: int = 4) -> DataFrame:
+    """Spread a scan of a handful of splits over the session's cores.
 
-    A lake of many files already scans in parallel and is returned as is. A
-    table held in one or two large row groups scans in one or two tasks, and
+    A table held in one or two large row groups scans in one or two tasks, and
     every row step before the first shuffle would run there; a round-robin
-    repartition to the default parallelism lets those steps use every core.
+    repartition lets those steps use every core. Only scans of at most
+    ``max_splits`` splits are spread, so a real lake, whatever the cluster
+    size, is read in place with no extra shuffle.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(cores) if splits <= max_splits and splits < cores else df
 
 
 def in_range(df: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
