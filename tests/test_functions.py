@@ -187,3 +187,11 @@ def test_report_number_text_matches_python_formatting(spark):
     for r in rows:
         v = r["v"]
         assert (r["p"], r["f0"], r["r4"], r["s"]) == (f"{v:.1%}", f"{v:.0f}", round(v, 4), f"{v:+.1f}"), v
+
+
+def test_period_label(spark):
+    df = spark.createDataFrame([("2025-01-05", "12/31/2025"), ("2025-03-01", "TBD")], "a string, b string")
+    short = [r[0] for r in df.select(dates.period_label("a", "b")).collect()]
+    long = [r[0] for r in df.select(dates.period_label("a", "b", long_months=True)).collect()]
+    assert short == ["Jan 2025 - Dec 2025", "Mar 2025 - TBD"]
+    assert long == ["January 2025 - December 2025", "March 2025 - TBD"]

@@ -219,3 +219,22 @@ def test_lake_stacks_deliveries_with_different_columns(spark, tmp_root):
     second.repartition(1).write.mode("append").partitionBy("generated_date").parquet(root)
     got = {r["guid"]: r["rep_name"] for r in lake.read_lake(spark, root).collect()}
     assert got == {"a": "Ann", "b": None}
+
+
+def test_extract_line_numbers_span_splits(spark, tmp_root):
+    folder = os.path.join(tmp_root, "big")
+    os.makedirs(folder)
+    body = [HEADER] + [line(guid=f"g{i:05d}", rep_name="Zéfer") for i in range(1, 3001)]
+    with open(os.path.join(folder, "NBX_SUGGESTION_EXTRACT_202503_000.txt"), "wb") as fh:
+        fh.write("\n".join(body).encode("latin-1") + b"\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = extracts.read_extract_files(spark, folder)
+        splits = spark.read.text(folder).select("_metadata.file_block_start").distinct().count()
+        assert splits > 3
+        got = {r["line_no"]: r["line"] for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted(got) == list(range(1, 3002))
+    assert got[1] == HEADER and got[2].startswith("g00001|") and got[3001].startswith("g03000|")

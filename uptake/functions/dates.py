@@ -73,3 +73,17 @@ def latest_of(cols: list[Column]) -> Column:
 def month_of(c: Column | str) -> Column:
     """``yyyy-MM`` bucket of a timestamp; null stays null."""
     return F.date_format(col_(c), "yyyy-MM")
+
+
+def period_label(start: Column | str, end: Column | str, long_months: bool = False) -> Column:
+    """Report period label, ``Jan 2025 - Dec 2025`` (or full month names).
+
+    Each bound is date text in an accepted layout; a bound that does not
+    parse is shown as its raw text.
+    """
+    pattern = "MMMM yyyy" if long_months else "MMM yyyy"
+
+    def one(c: Column | str) -> Column:
+        return F.coalesce(F.date_format(parse_timestamp(c), pattern), col_(c))
+
+    return F.concat(one(start), F.lit(" - "), one(end))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from uptake import session
 from uptake.config import FLAG_COLUMNS, AnomalyRules, IngestRules, ReportRules
 from uptake.functions.labels import clean_reason, split_product
+from uptake.functions.dates import period_label
 from uptake.functions.text import ellipsis
 from uptake.operators import anomalies, churn, cleaning, dismissals, kpis, markets, reach, responses, routing, usecases
 from uptake.operators.suggestion_types import dedup_type_map, filter_actionable
@@ -468,10 +469,11 @@ def market_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _period(f: DataFrame) -> DataFrame:
     """Per market: the posting period label, ``Jan 2025 - Dec 2025``."""
-    return f.where(F.col("country").isNotNull()).groupBy("country").agg(
-        F.concat(F.date_format(F.min("sugg_posted_date"), "MMM yyyy"), F.lit(" - "),
-                 F.date_format(F.max("sugg_posted_date"), "MMM yyyy")).alias("period")
+    span = f.where(F.col("country").isNotNull()).groupBy("country").agg(
+        F.date_format(F.min("sugg_posted_date"), "yyyy-MM-dd").alias("_first"),
+        F.date_format(F.max("sugg_posted_date"), "yyyy-MM-dd").alias("_last"),
     )
+    return span.select("country", period_label("_first", "_last").alias("period"))
 
 
 def market_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -637,3 +639,8 @@ def dismissal_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.select(
         F.get(parts, 0).alias("country"), F.get(parts, 1).alias("month"), "reason_clean", "count", "pct"
     )
+
+
+def market_kpi_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON document per market with its headline KPIs, flagged and strong use cases."""
+    return responses.market_payloads(reporting.market_context(_kpis(spark, data_dir, materialize=True), REPORT))

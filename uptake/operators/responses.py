@@ -153,3 +153,11 @@ def attach_reasons(callouts: DataFrame, extracted: DataFrame, prefix: str = "cal
     joined = keyed.join(extracted.withColumnRenamed("key", "_key"), "_key", "left")
     reason = F.when(F.col("status") == "ok", F.coalesce(F.get(F.col("reasons"), F.col("seq") - 1), F.lit(""))).otherwise(F.lit(""))
     return joined.select("medicine", "page", "seq", "use_case", "metric", reason.alias("reason"))
+
+
+def market_payloads(context: DataFrame) -> DataFrame:
+    """One JSON document per market with its headline KPIs and use-case lists, as sent to a model."""
+    body = F.struct(
+        "total_suggestions", "acceptance_rate", "dismissal_rate", "no_action_rate", "total_ucs", "flagged", "strong"
+    )
+    return context.select("country", F.to_json(body, {"ignoreNullFields": "false"}).alias("payload"))
