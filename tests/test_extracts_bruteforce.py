@@ -63,7 +63,7 @@ def test_delimited_ingest_matches_reference_sql_over_python_parse(spark, data_ro
 
     from uptake import jobs
     from uptake.config import EXTRACT_COLUMNS
-    from uptake.oracles.sql import FACTS_CTE
+    from uptake.reference_sql import FACTS_CTE
 
     path = os.path.join(data_root, folder)
     kept, _ = python_parse(os.path.join(path, "extract_lines.parquet"))

@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import duck, rows_of_duck, rows_of_spark
 from uptake import jobs
-from uptake.oracles import reference_sql
+from uptake.reference_sql import reference_sql
 
 NAMES = sorted(reference_sql())
 

@@ -1,8 +1,11 @@
-"""DuckDB reference SQL for the cleaning, KPI, dismissal, reach and report jobs.
-
-The shared pieces (whitespace set, date parsing, flag coercion, reason
-cleaning, the clean-fact chain and the fourteen measures) are SQL fragments
-composed into one complete query per job.
+"""DuckDB reference SQL stating what the jobs in ``uptake.jobs`` return, for tests.
+
+Each constant is a complete query over the input tables registered as views
+under their names, restating the cleaning and reporting rules independently
+of the Spark code. The shared pieces (whitespace set, date parsing, flag
+coercion, reason cleaning, the clean-fact chain and the fourteen measures)
+are SQL fragments composed into one query per job; ``reference_sql()`` maps
+job names to them.
 """
 
 from __future__ import annotations
@@ -745,3 +748,8 @@ SELECT scope, CAST(row_number() OVER (PARTITION BY scope ORDER BY CASE WHEN seve
 FROM parts"""
 
 REFERENCE_SQL["market_anomaly_report"] = MARKET_ANOMALY_REPORT
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> DuckDB SQL returning the same rows."""
+    return dict(REFERENCE_SQL)
