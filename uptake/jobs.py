@@ -250,8 +250,14 @@ def kpi_by_market_usecase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_by_market_medicine_usecase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fourteen KPIs per market, medicine and folded use case."""
-    return kpis.kpi_by(_folded(spark, data_dir), ["country", "medicine", "sugg_name"])
+    """The fourteen KPIs per market, medicine and folded use case.
+
+    The measures the flag and strong-performer rules read come first.
+    """
+    out = kpis.kpi_by(_folded(spark, data_dir), ["country", "medicine", "sugg_name"])
+    lead = ["country", "medicine", "sugg_name", "total_suggestions", "acceptance_rate_total",
+            "dismissal_rate_total", "no_action_rate", "acceptance_rate", "adherence_rate"]
+    return out.select(*lead, *[c for c in out.columns if c not in lead])
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
