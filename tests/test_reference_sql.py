@@ -59,3 +59,29 @@ def test_callout_payloads_list_each_page_in_order(spark, sf001):
     assert set(payloads) == set(pages)
     for key, items in pages.items():
         assert payloads[key] == (items, len(items))
+
+
+def test_kpi_suite_tables_equal_the_single_jobs(spark, sf001):
+    from uptake.plans import reporting
+
+    facts = jobs.facts(spark, sf001)
+    suite = reporting.suite(facts)
+    singles = {
+        "overall": jobs.kpi_overall,
+        "by_country": jobs.kpi_by_market,
+        "by_brand": jobs.kpi_by_medicine,
+        "by_month": jobs.kpi_by_month,
+        "by_country_brand": jobs.kpi_by_market_medicine,
+        "by_country_month": jobs.kpi_by_market_month,
+        "by_brand_usecase": jobs.kpi_by_medicine_usecase,
+        "by_usecase": jobs.kpi_by_usecase,
+        "dismissal_by_country": jobs.dismissal_share_by_market,
+        "funnel": jobs.adoption_funnel,
+    }
+    assert set(suite) == set(singles) | {"dismissal_reasons"}
+    for name, job in singles.items():
+        single = job(spark, sf001)
+        cols = single.columns
+        assert rows_of_spark(suite[name], cols) == rows_of_spark(single, cols), name
+    reasons = facts.where("is_dismissed = 1 AND dismissal_reason_clean IS NOT NULL")
+    assert suite["dismissal_reasons"].count() == min(15, reasons.select("dismissal_reason_clean").distinct().count())
