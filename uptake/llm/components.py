@@ -1,0 +1,40 @@
+"""Connected components of a large graph, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from uptake.llm.rows import staged
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links`` (a, b): the root is its component's smallest node.
+
+    Each turn hangs the larger neighbours of every node on its smallest one,
+    then the smaller ones, until all links point at roots. The number of turns
+    grows with the logarithm of the longest path. Links stay in Spark; each
+    turn's are written, so a lost executor costs one turn.
+    """
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    before = None
+    while True:
+        edges = staged(_small_star(_large_star(edges)), "stars")
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    hung = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return hung.unionByName(least.select("a", F.col("m").alias("b"))).where("a > b").distinct()
