@@ -5,10 +5,10 @@ Inverted lists of those values propose pairs, an estimate on the union's
 sketch thins them, and the full sets decide. Exact copies are folded into one
 set first, so a group of copies costs one sketch.
 
-Large groups of edited copies never become all pairs. Each list first links its
-members to one hub, the text with the fewest shingles of its own. Only pairs
-that are then still in different components, and whose shared shingles could
-reach the threshold at all, are compared afterwards.
+Large groups of edited copies never become all pairs. The members of each list
+are first compared with one hub, the text with the fewest shingles of its own.
+Only pairs that are then still in different components, and that what they share
+with their hub lets reach the threshold at all, go on to the estimate.
 """
 
 from __future__ import annotations
@@ -142,45 +142,49 @@ def _links(index: DataFrame, sets: DataFrame, full: DataFrame, percent: int, siz
         .where("sets = 1").groupBy("no").agg(F.count("*").alias("own"))
     )
     nodes = full.select("no", "n").join(own, "no", "left").na.fill(0, ["own"])
-    lists = staged(index.select("no", F.explode("values").alias("value")).join(nodes, "no"), "lists")
-
-    def possible(a: str, b: str) -> Column:
-        most = F.least(F.col(f"{a}.n") - F.col(f"{a}.own"), F.col(f"{b}.n") - F.col(f"{b}.own"))
-        return _reaches(most, F.col(f"{a}.n"), F.col(f"{b}.n"), percent)
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        """Estimate on the sketches, then compare the full sets."""
-        side = lambda df, column, as_: df.select(F.col("no").alias(as_), F.col(column).alias(f"{column}_{as_}"))
-        union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, size)
-        overlap = F.size(F.array_intersect(F.array_intersect(union, F.col("sketch_a")), F.col("sketch_b")))
-        likely = (
-            pairs.distinct().join(side(sets, "sketch", "a"), "a").join(side(sets, "sketch", "b"), "b")
-            .where((F.size(union) < size) | (overlap >= need)).select("a", "b")
-        )
-        both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-        return (
-            likely.join(side(full, "shingles", "a"), "a").join(side(full, "shingles", "b"), "b")
-            .where(_reaches(both, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b")
-        )
-
-    hubs = lists.groupBy("value").agg(F.min(F.struct("own", "no", "n")).alias("h")).select("value", "h.*")
-    to_hub = (
-        lists.alias("m").join(hubs.alias("h"), "value")
-        .where((F.col("m.no") != F.col("h.no")) & possible("m", "h"))
-        .select(F.least("m.no", "h.no").alias("a"), F.greatest("m.no", "h.no").alias("b"))
+    lists = index.select("no", F.explode("values").alias("value")).join(nodes, "no")
+    hubs = lists.groupBy("value").agg(F.min(F.struct("own", "no", "n")).alias("h"))
+    members = (
+        lists.join(hubs.select("value", F.col("h.no").alias("hub"), F.col("h.n").alias("hub_n")), "value")
+        .where("no != hub").select("no", "n", "own", "hub", "hub_n").distinct()
     )
-    first = staged(similar(to_hub), "hub-links")
-
-    placed = lists.join(connected_components(first), F.col("no") == F.col("node"), "left")
-    placed = staged(placed.select("value", "no", "n", "own", F.coalesce("root", "no").alias("root")), "placed")
-    split = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = placed.join(split, "value", "left_semi")
+    side = lambda df, column, name: df.select(F.col("no").alias(name), F.col(column).alias(f"{column}_{name}"))
+    both = lambda a, b: F.size(F.array_intersect(f"shingles_{a}", f"shingles_{b}"))
+    near = staged(
+        members.join(full.select("no", F.col("shingles").alias("shingles_no")), "no").join(side(full, "shingles", "hub"), "hub")
+        .select("no", "n", "own", "hub", "hub_n", both("no", "hub").alias("common")),
+        "near-hubs",
+    )
+    first = near.where(_reaches(F.col("common"), F.col("n"), F.col("hub_n"), percent)).select(
+        F.least("no", "hub").alias("a"), F.greatest("no", "hub").alias("b")
+    ).distinct()
+
+    placed = near.join(connected_components(first), F.col("no") == F.col("node"), "left")
+    placed = staged(
+        placed.select(
+            "hub", "no", "n", "common", (F.col("n") - F.col("own") - F.col("common")).alias("other"),
+            F.coalesce("root", "no").alias("root"),
+        ),
+        "placed",
+    )
+    # Two texts share at most what both share with their hub, and as much again as neither has alone.
+    most = F.least("x.common", "y.common") + F.greatest(F.lit(0), F.least("x.other", "y.other"))
     rest = (
-        placed.alias("x").join(placed.alias("y"), "value")
-        .where((F.col("x.root") < F.col("y.root")) & possible("x", "y"))
-        .select(F.least("x.no", "y.no").alias("a"), F.greatest("x.no", "y.no").alias("b"))
+        placed.alias("x").join(placed.alias("y"), "hub")
+        .where((F.col("x.root") < F.col("y.root")) & _reaches(most, F.col("x.n"), F.col("y.n"), percent))
+        .select(F.least("x.no", "y.no").alias("a"), F.greatest("x.no", "y.no").alias("b")).distinct()
+    )
+    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, size)
+    overlap = F.size(F.array_intersect(F.array_intersect(union, F.col("sketch_a")), F.col("sketch_b")))
+    likely = (
+        rest.join(side(sets, "sketch", "a"), "a").join(side(sets, "sketch", "b"), "b")
+        .where((F.size(union) < size) | (overlap >= need)).select("a", "b")
+    )
+    sure = (
+        likely.join(side(full, "shingles", "a"), "a").join(side(full, "shingles", "b"), "b")
+        .where(_reaches(both("a", "b"), F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b")
     )
-    return first.unionByName(similar(rest))
+    return first.unionByName(sure)
 
 
 def _per_row(prints: DataFrame, roots: DataFrame) -> DataFrame:
