@@ -40,7 +40,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with their ids and their places in sequences of 2048 tokens."""
-    return pack(cut_documents(docs, tokenizer_file("byte_bpe_50k.json")))
+    return pack(cut_documents(docs, tokenizer_file("byte_bpe_50k")))
 
 
 STAGES = [

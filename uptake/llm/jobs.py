@@ -47,7 +47,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every token piece in training sequences of 2048 tokens."""
-    cut = packing.cut_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    cut = packing.cut_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k"))
     placed = packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 

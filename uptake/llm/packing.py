@@ -8,13 +8,14 @@ within their length and looks up each one's place.
 
 from __future__ import annotations
 
-import re
+import base64
 from collections import defaultdict
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,32 +23,27 @@ from tokenizers import Tokenizer
 from uptake.llm.rows import staged
 
 ID_BYTES = 4
-_KNOWN_WORDS = 400_000
 
 
-class _Encoder:
-    """Token ids of texts as little-endian unsigned 32-bit numbers, remembering words.
+#: How the vocabulary's texts are split before pairs are merged.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    Byte-level BPE never joins a space that starts a word to what stands before
-    it, so texts can be split there and each distinct word encoded once.
-    """
 
-    _word_start = re.compile(r"(?= \S)")
+class _Encoder:
+    """Token ids of a text by the vocabulary ``path``, a file name without its suffix."""
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
+        with open(f"{path}.tiktoken", "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self._path = path
+        self._fast = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
     def __call__(self, text: str) -> bytes:
-        if len(self._known) > _KNOWN_WORDS:
-            self._known.clear()
-        return b"".join([self._known.get(w) or self._encode(w) for w in self._word_start.split(text)])
-
-    def _encode(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) < 50:
-            self._known[word] = ids
-        return ids
+        try:
+            ids = self._fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern gives up on millions of blanks in a row; the same vocabulary's other form doesn't
+            ids = np.array(Tokenizer.from_file(f"{self._path}.json").encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -58,8 +54,8 @@ def _encoder(path: str) -> _Encoder:
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Token pieces of at most ``capacity`` ids: doc_id, piece, start, length, ids.
 
-    ``tokenizer`` is the path of a byte-level BPE file, readable on every
-    executor. Each document ends with ``end_id``, so null and empty texts have
+    ``tokenizer`` is the path, without suffix, of a byte-level BPE vocabulary that
+    every executor can read as ``.tiktoken`` and ``.json``. Each document ends with ``end_id``, so null and empty texts have
     one id. Only longer documents are cut; their first piece takes the odd rest
     and all others are full. ``ids`` holds little-endian unsigned 32-bit ids.
     """
