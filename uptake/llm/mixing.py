@@ -63,7 +63,7 @@ def mix_sources(
     gives only the words still wanted. Null is a source of its own. The draw
     depends on id, text, position in its file and ``seed``, so reruns agree.
     """
-    docs = with_row_key(docs.select("doc_id", "source", "text"))
+    docs = with_row_key(docs)
     weight = symbol_quality(F.col("text")) if quality is None else quality
     drawn = (F.pmod(F.xxhash64("doc_id", "text", ROW[1], F.lit(seed)), F.lit(2**52)) + 0.5) / 2**52
     sized = staged(
@@ -105,6 +105,7 @@ def _runs_out(rows: DataFrame, part: Column, budgets: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with each row as often as the mix takes it, to the nearest whole copy."""
-    takes = mix_sources(docs, **settings).select(*ROW, F.round(F.try_divide("taken", "size")).cast("int").alias("_copies"))
-    copies = with_row_key(docs).join(takes.where("_copies > 0"), list(ROW))
+    keyed = with_row_key(docs)
+    takes = mix_sources(keyed, **settings).select(*ROW, F.round(F.try_divide("taken", "size")).cast("int").alias("_copies"))
+    copies = keyed.join(takes.where("_copies > 0"), list(ROW))
     return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

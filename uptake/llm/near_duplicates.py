@@ -66,7 +66,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, size: in
     ids repeat). Other columns of ``docs`` are ignored.
     """
     need = least_overlap(size, percent / 100)
-    docs = with_row_key(docs.select("doc_id", "text"))
+    docs = with_row_key(docs).select(*ROW, "doc_id", "text")
     prints = staged(docs.select(*ROW, "doc_id", _printer(words, size)("text").alias("p")).select(*ROW, "doc_id", "p.*"), "prints")
 
     sets = staged(
@@ -202,6 +202,6 @@ def _per_row(prints: DataFrame, roots: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one row left of each group of near-duplicates, columns unchanged."""
-    docs_keyed = with_row_key(docs)
-    gone = near_duplicates(docs, percent).where(~F.col("stays")).select(*ROW)
-    return docs_keyed.join(gone, list(ROW), "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    gone = near_duplicates(keyed, percent).where(~F.col("stays")).select(*ROW)
+    return keyed.join(gone, list(ROW), "left_anti").select(*docs.columns)

@@ -70,8 +70,8 @@ def text_statistics(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",), window
     reach = F.transform("starts", lambda at, i: F.least(F.lit(window), F.coalesce(F.get("starts", i + 1) - at, F.lit(window))))
     found = found.withColumn("n_repeat_words", F.coalesce(F.aggregate(reach, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long"))
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
-    return found.select(
-        *keys, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    statistics = F.struct(
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         share("word_chars", "n_words").alias("word_length"),
         share("n_symbols", "word_chars").alias("symbol_share"),
         share("capitals", "word_chars").alias("capital_share"),
@@ -80,6 +80,8 @@ def text_statistics(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",), window
         share("n_dup_lines", "n_lines").alias("dup_line_share"),
         share("distinct", "n_words").alias("distinct_share"),
     )
+    # Filters on the result stay above a generator. Below it, Spark would repeat all of the above for each mention.
+    return found.select(*keys, F.inline_outer(F.array(statistics)))
 
 
 def _repeated(runs: str) -> Column:
@@ -191,5 +193,4 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their own columns only."""
     rules = learn_rules(docs, labels)
     rows = docs.select(F.struct(*docs.columns).alias("_document"), "text")
-    # Not a filter: Spark would push it below the statistics and repeat them for each mention.
-    return text_statistics(rows, ("_document",)).select(F.inline(F.when(keep(rules), F.array("_document"))))
+    return text_statistics(rows, ("_document",)).where(keep(rules)).select("_document.*")

@@ -25,8 +25,11 @@ def with_row_key(df: DataFrame) -> DataFrame:
     """Add the columns ``ROW``: the row's file (hashed) and its position there.
 
     Ids can be null or repeated, so decisions are joined back to rows by this
-    key. A DataFrame that doesn't come from files is written first.
+    key. A DataFrame that doesn't come from files is written first; one that has
+    the columns already keeps them.
     """
+    if set(ROW) <= set(df.columns):
+        return df
     try:
         keyed = df.withColumns(_row_key())
     except AnalysisException:

@@ -179,12 +179,13 @@ def _line_before(text: str, start: int) -> str:
 
 def mask_secrets(docs: DataFrame, dictionary: str, mask: str = "[SECRET]", **settings) -> DataFrame:
     """``docs`` with every secret replaced by ``mask``; all rows and columns stay."""
-    spans = find_secrets(docs, dictionary, **settings).groupBy(*ROW).agg(
+    keyed = with_row_key(docs)
+    spans = find_secrets(keyed, dictionary, **settings).groupBy(*ROW).agg(
         F.reverse(F.sort_array(F.collect_list(F.struct("start", "length")))).alias("_spans")
     )
     masked = F.aggregate(
         "_spans", F.col("text"),
         lambda text, s: F.concat(F.substring(text, F.lit(1), s["start"]), F.lit(mask), F.substring(text, s["start"] + s["length"] + 1, F.length(text))),
     )
-    joined = with_row_key(docs).join(staged(spans, "secrets"), list(ROW), "left")
+    joined = keyed.join(staged(spans, "secrets"), list(ROW), "left")
     return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
