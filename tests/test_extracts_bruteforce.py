@@ -14,6 +14,9 @@ import os
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
+from uptake.sources.extracts import split_fields
 from uptake.sources import extracts
 
 
@@ -86,3 +89,13 @@ def test_delimited_ingest_matches_reference_sql_over_python_parse(spark, data_ro
     want = rows_of_duck(con, sql, columns)
     got = rows_of_spark(jobs.ingest_delimited_extract(spark, path), columns)
     assert got == want
+
+
+def test_stray_and_very_many_quotes(spark):
+    """Quotes inside fields are text, and long runs of quotes are read in one pass. Lines are made up."""
+    lines = ['x|5" pipe|z', '"a|b"|"say ""hi"""|', '|"|', '"open|end', "|", '"a"b|c', '"' * 100_001 + "|x", 'a"|' * 50_000]
+    split = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string").select("i", split_fields(F.col("t")).alias("f"))
+    csv.field_size_limit(10**7)
+    for row in split.collect():
+        expected = next(csv.reader([lines[row.i]], delimiter="|"), [""])
+        assert [x or "" for x in row.f] == expected

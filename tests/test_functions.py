@@ -104,9 +104,9 @@ def test_ellipsis_counts_code_points(spark):
 
 
 def test_split_cc(spark):
-    raw = ["a@b.com; c@d.com", "a@b.com, c@d.com ,", "<TBD>", "", None, "x@y.z;;"]
+    raw = ["ops@one.example;  lead@two.example", "ops@one.example; <TBD>, ,lead@two.example", " <TBD> ", " ", None]
     got = apply(spark, raw, contacts.split_cc)
-    assert got == [["a@b.com", "c@d.com"], ["a@b.com", "c@d.com"], [], [], [], ["x@y.z"]]
+    assert got == [["ops@one.example", "lead@two.example"], ["ops@one.example", "<TBD>", "lead@two.example"], [], [], []]
 
 
 def test_is_resolved(spark):
@@ -171,6 +171,15 @@ def test_reason_extraction(spark):
     }
 
 
+def test_reasons_keep_numbers_and_refuse_text_after_the_array(spark):
+    # Made-up responses, one deliberately not valid JSON.
+    rows = [("callouts|z|1", 'see [1.50, "a, 2.0", -3e2, true]', 4), ("callouts|z|2", '["a"] or ["b"]', 1)]
+    got = responses.extract_reasons(spark.createDataFrame(rows, "key string, text string, expected int")).collect()
+    assert {r.key: (r.status, r.reasons) for r in got} == {
+        "callouts|z|1": ("ok", ["1.50", "a, 2.0", "-3e2", "true"]), "callouts|z|2": ("bad_json", None),
+    }
+
+
 def test_text_cleaning(spark):
     raw = ["**bold text**", "**across\nlines** tail", "Rep\\_and\\_digital\\_1", "\\[note\\]", None, "  a**b  "]
     got = apply(spark, raw, responses.clean_text)

@@ -18,27 +18,21 @@ def context(spark, flagged, strong):
     return spark.createDataFrame([("GB", 6146, 0.582, 0.218, 0.200, 14, flagged, strong)], CONTEXT_SCHEMA)
 
 
-def test_brief_lines(spark):
-    flagged = [("M", "uc49", "low acceptance", 0.4, 49), ("M", "uc50", "dismissal", 0.3, 50)]
-    strong = [("M", "best", 0.85, 120, "very good")]
-    brief = responses.briefs(context(spark, flagged, strong)).collect()[0]["brief"]
-    lines = brief.split("\n")
-    assert lines[0] == "Market: GB" and not any(line.startswith("Period:") for line in lines)
-    assert "  Acceptance rate: 58.2 percent" in lines
-    assert "  Dismissal rate: 21.8 percent" in lines
-    assert "  No-action rate: 20 percent" in lines
-    assert "  Total use cases analyzed: 14" in lines
-    low = [line for line in lines if "uc49" in line][0]
-    ok = [line for line in lines if "uc50" in line][0]
-    assert low.endswith("[LOW VOLUME - apply caveat]") and "LOW VOLUME" not in ok
-    assert "  - M / best: acceptance 85 percent (n=120)  [VERY GOOD]" in lines
-
-
-def test_brief_with_period_and_nothing_flagged(spark):
-    ctx = context(spark, [], []).withColumn("period", F.lit("Jan 2025 - Mar 2025"))
-    brief = responses.briefs(ctx, F.col("period")).collect()[0]["brief"]
-    assert "Period: Jan 2025 - Mar 2025" in brief
-    assert "No use cases flagged for review this period." in brief
+def test_brief_states_figures_and_evidence(spark):
+    flagged = [("Zeta", "reminder", "dismissal rate", 0.375, 49), ("Zeta", "webinar", "ignored", 3.0, 50)]
+    strong = [("Yotta", "visit", 0.9, 300, "very good")]
+    brief = responses.briefs(context(spark, flagged, strong)).first()["brief"]
+    assert "Of 6146 suggestions across 14 use cases, 58.2% were accepted, 21.8% dismissed and 20% left alone." in brief
+    assert "1. visit for Yotta is very good: 90% accepted [300 shown]" in brief
+    assert "1. reminder for Zeta stands out by dismissal rate = 37.5% [49 shown, thin evidence]" in brief
+    assert "2. webinar for Zeta stands out by ignored = 3.0 [50 shown]" in brief
+
+
+def test_brief_with_period_and_nothing_to_report(spark):
+    ctx = context(spark, [], []).withColumn("period", F.lit("May 2024"))
+    brief = responses.briefs(ctx, F.col("period")).first()["brief"]
+    assert "suggestions in May 2024." in brief
+    assert "Nothing stands out yet." in brief and "Nothing is flagged." in brief
 
 
 # Made-up owner rows for the test: a byte-order mark, padded lower-case code, a duplicate, placeholders.

@@ -204,15 +204,14 @@ def test_default_rules_are_the_documented_ones():
     assert rules.market_thresholds[2].severity == "critical"
 
 
-def test_type_join_without_broadcast_keeps_unkeyed_rows(spark):
+def test_type_join_keeps_unkeyed_rows(spark):
     from uptake.operators.suggestion_types import attach_types
 
     rows = [{"guid": g, "sugg_posted_date": "2025-01-01", "metric_group_sk": k}
             for g, k in [("a", "1"), ("b", " 2 "), ("c", ""), ("d", "nan"), ("e", None), ("f", "9")]]
     tmap = dedup_type_map(type_map(spark, ACTIONABLE_MAP))
-    small = attach_types(versions(spark, rows), tmap)
-    shuffled = attach_types(versions(spark, rows), tmap, broadcast_rows=0)
+    typed = attach_types(versions(spark, rows), tmap)
     want = {"a": "Schedule a Call", "b": "Alert", "c": None, "d": None, "e": None, "f": None}
-    for df in (small, shuffled):
+    for df in (typed, attach_types(versions(spark, rows), tmap.hint("merge"))):
         assert {r["guid"]: r["suggestion_type"] for r in df.collect()} == want
         assert df.count() == 6

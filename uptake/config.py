@@ -66,7 +66,6 @@ class IngestRules:
     product_column: str = "prod_name"
     reason_column: str = "survey_dismissal_answer_1"
     # Largest type map that is broadcast; a bigger one is joined by shuffle.
-    broadcast_rows: int = 1_000_000
 
 
 @dataclass(frozen=True)

@@ -22,11 +22,11 @@ def normalise_code(c: Column | str) -> Column:
 def split_cc(c: Column | str) -> Column:
     """cc text split on ``;`` or ``,``, items stripped, blanks dropped.
 
-    Null, blank and ``<TBD>`` give an empty list.
+    Null, blank and a list that is only ``<TBD>`` give an empty list.
     """
     c = col_(c)
     items = F.transform(F.split(F.coalesce(c, F.lit("")), "[;,]"), lambda x: strip_ws(x))
-    kept = F.filter(items, lambda x: (x != "") & (x != TBD))
+    kept = F.filter(items, lambda x: x != "")
     return F.when(c.isNull() | (strip_ws(c) == TBD), F.array().cast("array<string>")).otherwise(kept)
 
 

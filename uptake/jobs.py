@@ -28,7 +28,7 @@ from uptake.plans import audit, incremental, ingest, reporting
 from uptake.plans import facts as fact_plan
 from uptake.plans.store import SnapshotStore
 from uptake.sources import extracts, sinks
-from uptake.sources.lake import read_lake, scan_lake, spread
+from uptake.sources.lake import read_lake, scan_lake
 from uptake.sources.tables import read_ordered, read_table, table_path
 
 VERSIONS = "suggestion_versions"
@@ -52,8 +52,8 @@ def versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw delimited extract lines, spread over the cores when the table is one large split."""
-    return spread(read_table(spark, data_dir, LINES))
+    """Raw delimited extract lines."""
+    return read_table(spark, data_dir, LINES)
 
 
 def type_map(spark: SparkSession, data_dir: str) -> DataFrame:

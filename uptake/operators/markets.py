@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from uptake.config import BandRules
 from uptake.functions.labels import band, fold_usecase
 from uptake.functions.text import percent_or_na, thousands
-from uptake.operators.joins import sized_broadcast
 
 
 class EmptyScopeError(ValueError):
     """Raised when a market scope leaves no facts."""
 
 
-def labels(facts: DataFrame, names: DataFrame, broadcast_rows: int = 100_000) -> DataFrame:
+def labels(facts: DataFrame, names: DataFrame) -> DataFrame:
     """Display label for every non-null market in the facts: ``Name (CODE)``, falling back to the code."""
     markets = facts.where(F.col("country").isNotNull()).select("country").distinct()
     lookup = names.select(F.col("code"), F.col("name").alias("_name"))
-    joined = markets.join(sized_broadcast(lookup, broadcast_rows), markets["country"] == lookup["code"], "left")
+    joined = markets.join(lookup, markets["country"] == lookup["code"], "left")
     name = F.coalesce(F.col("_name"), F.col("country"))
     return joined.select("country", name.alias("name"), F.concat(name, F.lit(" ("), F.col("country"), F.lit(")")).alias("label"))
 

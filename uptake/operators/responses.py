@@ -16,6 +16,9 @@ from uptake.functions.text import col_, percent_compact, strip_ws
 # The warning sign a model gateway puts at the start of an error text.
 WARNING_SIGN = "\u26a0"
 
+# One string, number or word of a JSON text.
+JSON_SCALAR = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[a-z]+'
+
 
 def screen_status(text: Column | str) -> Column:
     """``error`` for null text or text starting with the warning sign once stripped; else ``ok``."""
@@ -40,8 +43,12 @@ def extract_reasons(responses: DataFrame, prefix: str = "callouts|") -> DataFram
     """
     rows = responses.where(F.col("key").startswith(prefix))
     span = F.regexp_extract(F.col("text"), r"(?s)\[.*\]", 0)
-    parsed = F.from_json(span, "array<string>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    items = F.transform(parsed, lambda x: strip_ws(x))
+    # Inside an object, text after the array makes the JSON invalid instead of being ignored.
+    whole = F.concat(F.lit('{"items":'), span, F.lit("}"))
+    parsed = F.from_json(whole, "items array<string>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})["items"]
+    written = F.regexp_extract_all(span, F.lit(JSON_SCALAR), F.lit(0))
+    as_text = F.zip_with(parsed, written, lambda item, raw: F.when(raw.rlike("^[-0-9]"), raw).otherwise(item))
+    items = F.transform(F.when(F.size(parsed) == F.size(written), as_text).otherwise(parsed), lambda x: strip_ws(x))
     status = (
         F.when(screen_status("text") == "error", F.lit("error"))
         .when(span == "", F.lit("no_array"))
@@ -65,64 +72,45 @@ def summaries(responses: DataFrame, prefix: str = "summary|") -> DataFrame:
     return rows.select(F.substring(F.col("key"), len(prefix) + 1, 1 << 30).alias("market"), clean_text("text").alias("text"))
 
 
-def _rate_text(value: Column) -> Column:
-    """Rate as ``58.2 percent`` when it lies in [0, 1], else the raw number."""
-    return F.when((value >= 0) & (value <= 1), F.concat(percent_compact(value), F.lit(" percent"))).otherwise(
-        value.cast("string")
-    )
-
-
 def briefs(context: DataFrame, period: Column | None = None, low_volume: int = 50) -> DataFrame:
     """One plain-text brief per market from its context row: the input to a summary model.
 
-    Lines: market, optional period, headline metrics, flagged use cases with a
-    low-volume caveat under ``low_volume`` suggestions (or a none-flagged
-    line), strong performers with their tier, and the closing instruction.
+    It opens with the task, then gives the adoption figures in one sentence, what
+    works (by tier), and what to look into, each with its evidence. Use cases
+    under ``low_volume`` suggestions are named as thin evidence.
     """
-
-    def flag_line(uc: Column) -> Column:
-        caveat = F.when(uc["suggestions"] < low_volume, F.lit("  [LOW VOLUME - apply caveat]")).otherwise(F.lit(""))
-        return F.concat(
-            F.lit("  - "), uc["brand"], F.lit(" / "), uc["usecase"], F.lit(": "), uc["metric"], F.lit(" rate "),
-            _rate_text(uc["value"]), F.lit(" (n="), uc["suggestions"].cast("string"), F.lit(")"), caveat,
-        )
-
-    def strong_line(uc: Column) -> Column:
-        return F.concat(
-            F.lit("  - "), uc["brand"], F.lit(" / "), uc["usecase"], F.lit(": acceptance "), _rate_text(uc["acceptance"]),
-            F.lit(" (n="), uc["suggestions"].cast("string"), F.lit(")  ["), F.upper(uc["tier"]), F.lit("]"),
-        )
-
-    flagged, strong = F.col("flagged"), F.col("strong")
-    flagged_block = F.when(
-        F.size(flagged) > 0,
-        F.concat_ws(
-            "\n",
-            F.concat(F.lit("Use cases flagged for review ("), F.size(flagged).cast("string"), F.lit("):")),
-            F.array_join(F.transform(flagged, flag_line), "\n"),
-        ),
-    ).otherwise(F.lit("No use cases flagged for review this period."))
-    strong_block = F.when(
-        F.size(strong) > 0,
-        F.concat(
-            F.lit("\n\nStrong-performing use cases ("), F.size(strong).cast("string"),
-            F.lit(") with enough volume, high acceptance and low friction:\n"),
-            F.array_join(F.transform(strong, strong_line), "\n"),
-        ),
-    ).otherwise(F.lit(""))
-    period_line = F.lit("") if period is None else F.coalesce(F.concat(F.lit("\nPeriod: "), period), F.lit(""))
-    header = F.concat(F.lit("Market: "), F.col("country"), period_line)
-    metrics = F.concat_ws(
-        "\n",
-        F.lit("Overall metrics:"),
-        F.concat(F.lit("  Total suggestions analyzed: "), F.col("total_suggestions").cast("string")),
-        F.concat(F.lit("  Acceptance rate: "), percent_compact("acceptance_rate"), F.lit(" percent")),
-        F.concat(F.lit("  Dismissal rate: "), percent_compact("dismissal_rate"), F.lit(" percent")),
-        F.concat(F.lit("  No-action rate: "), percent_compact("no_action_rate"), F.lit(" percent")),
-        F.concat(F.lit("  Total use cases analyzed: "), F.col("total_ucs").cast("string")),
+    percent = lambda rate: F.concat(percent_compact(rate), F.lit("%"))
+
+    def evidence(uc: Column) -> Column:
+        thin = F.when(uc["suggestions"] < low_volume, F.lit(", thin evidence")).otherwise(F.lit(""))
+        return F.concat(F.lit(" ["), uc["suggestions"].cast("string"), F.lit(" shown"), thin, F.lit("]"))
+
+    def working(uc: Column) -> Column:
+        return F.concat(uc["usecase"], F.lit(" for "), uc["brand"], F.lit(" is "), uc["tier"], F.lit(": "),
+                        percent(uc["acceptance"]), F.lit(" accepted"), evidence(uc))
+
+    def doubtful(uc: Column) -> Column:
+        value = F.when(uc["value"].between(0, 1), percent(uc["value"])).otherwise(uc["value"].cast("string"))
+        return F.concat(uc["usecase"], F.lit(" for "), uc["brand"], F.lit(" stands out by "), uc["metric"], F.lit(" = "), value, evidence(uc))
+
+    def section(title: str, items: Column, line, empty: str) -> Column:
+        numbered = F.transform(items, lambda uc, i: F.concat((i + 1).cast("string"), F.lit(". "), line(uc)))
+        body = F.when(F.size(items) > 0, F.array_join(numbered, "\n")).otherwise(F.lit(empty))
+        return F.concat(F.lit(f"## {title}\n"), body)
+
+    when = F.lit("") if period is None else F.coalesce(F.concat(F.lit(" in "), period), F.lit(""))
+    task = F.concat(F.lit("Write three sentences for the team in "), F.col("country"),
+                    F.lit(" on how reps used their suggestions"), when, F.lit(". Use only the facts below."))
+    figures = F.concat(
+        F.lit("Of "), F.col("total_suggestions").cast("string"), F.lit(" suggestions across "), F.col("total_ucs").cast("string"),
+        F.lit(" use cases, "), percent("acceptance_rate"), F.lit(" were accepted, "), percent("dismissal_rate"),
+        F.lit(" dismissed and "), percent("no_action_rate"), F.lit(" left alone."),
+    )
+    brief = F.concat_ws(
+        "\n\n", task, figures,
+        section("Working", F.col("strong"), working, "Nothing stands out yet."),
+        section("To look into", F.col("flagged"), doubtful, "Nothing is flagged."),
     )
-    closing = F.lit("Summarise what works, what needs review and one next step, in plain text.")
-    brief = F.concat(header, F.lit("\n\n"), metrics, F.lit("\n\n"), flagged_block, strong_block, F.lit("\n\n"), closing)
     return context.select("country", brief.alias("brief"))
 
 

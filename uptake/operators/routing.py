@@ -89,13 +89,13 @@ def routed_summaries(
     route = routes(context.select("country"), audited).withColumnRenamed("country", "_code")
     base = context.select("country", F.size("flagged").cast("int").alias("flagged_count"), normalise_code("country").alias("_code"))
     summary_status = screened.where(F.col("key").startswith(prefix)).select(
-        F.substring("key", len(prefix) + 1, 1 << 30).alias("_code"), F.col("status").alias("_summary_status")
+        F.substring("key", len(prefix) + 1, 1 << 30).alias("country"), F.col("status").alias("_summary_status")
     )
-    texts = cleaned.select(F.col("market").alias("_code"), F.col("text").alias("_text"))
+    texts = cleaned.select(F.col("market").alias("country"), F.col("text").alias("_text"))
     joined = (
         base.join(route, "_code", "left")
-        .join(summary_status, "_code", "left")
-        .join(texts, "_code", "left")
+        .join(summary_status, "country", "left")
+        .join(texts, "country", "left")
         .join(market_labels.select("country", "label"), "country", "left")
     )
     status = (
@@ -105,8 +105,8 @@ def routed_summaries(
     )
     ready = status == "ready"
     label = F.coalesce(F.col("label"), F.col("country"))
-    greeting = F.concat(F.lit("Hello "), F.coalesce(F.col("owner_name"), F.lit("team")), F.lit(","))
-    body = F.concat_ws("\n\n", greeting, F.col("_text"), F.lit("Best regards,\nAdoption analytics"))
+    opening = F.concat_ws(" ", F.lit("Adoption news for"), label, F.concat(F.lit("- to "), F.col("owner_name")))
+    body = F.concat_ws("\n\n", opening, F.col("_text"), F.lit("This message was compiled from the suggestion records."))
     return joined.select(
         "country",
         status.alias("status"),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from uptake.functions.text import clean_key, strip_ws
 from uptake.operators.dedup import keep_first
-from uptake.operators.joins import row_count_at_most
 from uptake.sources.tables import ORDER_FILE, ORDER_ROW
 
 
@@ -32,27 +31,19 @@ def attach_types(
     left_key: str = "metric_group_sk",
     right_key: str = "metric_sk",
     value: str = "suggestion_type",
-    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Left join of facts to a deduplicated type map on the stripped key.
 
     ``left_key`` is stripped in place; blank and null tokens never match. Every
     fact row appears once; without a match ``right_key`` and ``value`` are null.
 
-    The map is broadcast when its size is within ``broadcast_rows``. Past that
-    the join shuffles, and facts without a usable key bypass it, so blank keys
-    (which can be a large share of the facts) never pile up in one task.
+    Spark chooses how to join by the map's size in bytes. Facts without a usable
+    key get keys of their own that match nothing, so that a shuffle spreads them.
     """
     right = type_map.select(F.col(right_key).alias("_map_key"), F.col(right_key), F.col(value))
-    left = facts.withColumns({left_key: strip_ws(left_key), "_fact_key": clean_key(left_key)})
-    cond = F.col("_fact_key") == F.col("_map_key")
-    if row_count_at_most(right, broadcast_rows):
-        return left.join(F.broadcast(right), cond, "left").drop("_fact_key", "_map_key")
-    keyed = left.where(F.col("_fact_key").isNotNull()).join(right, cond, "left")
-    unkeyed = left.where(F.col("_fact_key").isNull()).withColumns(
-        {right_key: F.lit(None).cast("string"), value: F.lit(None).cast("string")}
-    )
-    return keyed.drop("_map_key").unionByName(unkeyed).drop("_fact_key")
+    unmatched = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*facts.columns), F.lit(4096)).cast("string"))
+    left = facts.withColumns({left_key: strip_ws(left_key), "_fact_key": F.coalesce(clean_key(left_key), unmatched)})
+    return left.join(right, F.col("_fact_key") == F.col("_map_key"), "left").drop("_fact_key", "_map_key")
 
 
 def filter_actionable(df: DataFrame, types: Sequence[str], column: str = "suggestion_type") -> DataFrame:

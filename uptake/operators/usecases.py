@@ -145,22 +145,9 @@ def top_usecases(kmu: DataFrame, n: int = 10, scope: Sequence[str] = ()) -> Data
 
 
 def heatmap(kmu: DataFrame, n: int = 10) -> DataFrame:
-    """Medicine x top-``n`` use case matrix of total acceptance rate, null where the pair is absent.
-
-    The top use-case names (at most ``n``) fix the pivot's columns; the pivot
-    then yields one row per medicine, unpivoted back to long form.
-    """
-    names = [r["sugg_name"] for r in top_usecases(kmu, n).orderBy("column_order").collect()]
-    if not names:
-        return kmu.select("medicine", "sugg_name", F.lit(0).alias("column_order"), "acceptance_rate_total").where(F.lit(False))
-    wide = kmu.groupBy("medicine").pivot("sugg_name", names).agg(F.first("acceptance_rate_total"))
-    cells = F.array(
-        *[
-            F.struct(F.lit(name).alias("sugg_name"), F.lit(i + 1).alias("column_order"), F.col(f"`{name}`").alias("acceptance_rate_total"))
-            for i, name in enumerate(names)
-        ]
-    )
-    return wide.select("medicine", F.inline(cells))
+    """Medicine x top-``n`` use case matrix of total acceptance rate, null where the pair is absent."""
+    whole = kmu.withColumn("_all", F.lit(1))
+    return heatmap_by(whole, n, ("_all",)).drop("_all")
 
 
 def heatmap_by(kmmu: DataFrame, n: int = 10, scope: Sequence[str] = ("country",)) -> DataFrame:

@@ -63,7 +63,6 @@ def typed(latest_df: DataFrame, type_map_ordered: DataFrame, rules: IngestRules
         dedup_type_map(type_map_ordered, rules.map_right_key),
         rules.map_left_key,
         rules.map_right_key,
-        broadcast_rows=rules.broadcast_rows,
     )
 
 

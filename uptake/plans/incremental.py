@@ -61,7 +61,7 @@ def fact_rows(latest: DataFrame, type_map: DataFrame, rules: IngestRules, batch:
 
     ``type_map`` is already deduplicated.
     """
-    typed = attach_types(latest, type_map, rules.map_left_key, rules.map_right_key, broadcast_rows=rules.broadcast_rows)
+    typed = attach_types(latest, type_map, rules.map_left_key, rules.map_right_key)
     present = F.coalesce(F.col("suggestion_type").isin(list(rules.actionable_types)), F.lit(False))
     return fact_plan.finish(typed.withColumn(PRESENT, present), rules).withColumn(BATCH, F.lit(batch))
 
