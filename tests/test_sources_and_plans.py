@@ -238,3 +238,34 @@ def test_extract_line_numbers_span_splits(spark, tmp_root):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted(got) == list(range(1, 3002))
     assert got[1] == HEADER and got[2].startswith("g00001|") and got[3001].startswith("g03000|")
+
+
+def test_range_scan_never_opens_files_outside_the_range(spark, tmp_root):
+    rows = [{"guid": g, "generated_date": f"2025-01-0{i}"} for i, g in enumerate("abc", 1)]
+    root = write_lake(version_rows(spark, rows), os.path.join(tmp_root, "lake"))
+    assert lake.scan_lake(spark, root, end="2024-12-31").count() == 0
+    os.makedirs(f"{root}/generated_date=2025-02-01")
+    with open(f"{root}/generated_date=2025-02-01/broken.parquet", "w") as fh:
+        fh.write("deliberately damaged for this test")
+    assert {r["guid"] for r in lake.scan_lake(spark, root, "2025-01-02", "2025-01-31").collect()} == {"b", "c"}
+
+
+def test_store_commits_again_after_a_stop_inside_the_commit_record(spark, tmp_root):
+    store = SnapshotStore(spark, os.path.join(tmp_root, "store"))
+    assert store.last() is None
+    os.makedirs(os.path.join(store.root, "commits", "v=00000001-stopped", "_temporary"))
+    assert store.last() is None
+    store.commit(append={"t": spark.range(3)}, days=("2025-01-01",))
+    os.makedirs(os.path.join(store.root, "commits", "v=00000002-stopped", "_temporary"))
+    store.commit(append={"t": spark.range(2)}, days=("2025-01-02",))
+    assert store.last().version == 2 and store.last().days == ("2025-01-01", "2025-01-02")
+    assert store.table("t").count() == 5
+
+
+def test_same_file_name_in_two_folders_keeps_two_headers(spark, tmp_root):
+    for folder, guid in (("north", "n1"), ("south", "s1")):
+        os.makedirs(os.path.join(tmp_root, "in", folder))
+        with open(os.path.join(tmp_root, "in", folder, "NBX_SUGGESTION_EXTRACT_202501_000.txt"), "w") as fh:
+            fh.write(f"{HEADER}\n{line(guid=guid)}\n")
+    read = extracts.read_extract_files(spark, os.path.join(tmp_root, "in"), recursive=True)
+    assert {r["guid"] for r in extracts.parse_lines(read).collect()} == {"n1", "s1"}

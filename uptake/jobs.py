@@ -22,9 +22,9 @@ from uptake.config import FLAG_COLUMNS, AnomalyRules, IngestRules, ReportRules
 from uptake.functions.labels import clean_reason, split_product
 from uptake.functions.dates import period_label
 from uptake.functions.text import ellipsis
-from uptake.operators import anomalies, churn, cleaning, dismissals, kpis, markets, reach, responses, routing, usecases
+from uptake.operators import anomalies, churn, cleaning, dismissals, kpis, markets, reach, responses, routing, timeliness, usecases
 from uptake.operators.suggestion_types import dedup_type_map, filter_actionable
-from uptake.plans import audit, incremental, ingest, reporting
+from uptake.plans import audit, day_quality, incremental, ingest, reporting
 from uptake.plans import facts as fact_plan
 from uptake.plans.store import SnapshotStore
 from uptake.sources import extracts, sinks
@@ -46,9 +46,9 @@ ANOMALY = AnomalyRules()
 # ---------------------------------------------------------------- inputs
 
 
-def versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw suggestion versions with their delivery order."""
-    return read_lake(spark, table_path(data_dir, VERSIONS))
+def versions(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Raw suggestion versions, optionally of a range of extract days, with their delivery order."""
+    return read_lake(spark, table_path(data_dir, VERSIONS), start, end)
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,11 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_plan.clean_facts(versions(spark, data_dir), type_map(spark, data_dir), RULES)
 
 
+def written_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean facts written once, for jobs that read them several times."""
+    return session.stage(facts(spark, data_dir), session.work_dir(spark, "facts"))
+
+
 # ---------------------------------------------------------------- cleaning steps
 
 
@@ -150,7 +155,7 @@ def lake_range_scan(spark: SparkSession, data_dir: str, start: str = "2025-01-01
 def ingest_clean_facts(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Clean the extract lake (optionally an extract-day range) and write the fact table."""
     out = session.work_dir(spark, "ingest_clean_facts")
-    return ingest.ingest_lake(versions(spark, data_dir), type_map(spark, data_dir), out, start, end, RULES)
+    return ingest.ingest_lake(versions(spark, data_dir, start, end), type_map(spark, data_dir), out, start, end, RULES)
 
 
 def delimited_extract_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,12 +410,13 @@ def medicine_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usecase_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medicine x top-ten use case acceptance matrix."""
-    return usecases.heatmap(_kpis(spark, data_dir).by_medicine_usecase, REPORT.heatmap_columns)
+    return usecases.heatmap(_kpis(spark, data_dir, materialize=True).by_medicine_usecase, REPORT.heatmap_columns)
 
 
 def usecase_heatmap_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acceptance matrix inside every market."""
-    return usecases.heatmap_by(_kpis(spark, data_dir).by_country_medicine_usecase, REPORT.heatmap_columns, ["country"])
+    t = _kpis(spark, data_dir, materialize=True)
+    return usecases.heatmap_by(t.by_country_medicine_usecase, REPORT.heatmap_columns, ["country"])
 
 
 # ---------------------------------------------------------------- reach and coverage
@@ -453,14 +459,14 @@ def market_label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market: label, headline rates as text, bands."""
-    f = facts(spark, data_dir)
+    f = written_facts(spark, data_dir)
     labels = markets.labels(f, read_table(spark, data_dir, MARKET_NAMES))
     return markets.scorecard(kpis.kpi_by(f, ["country"]), labels, REPORT.bands)
 
 
 def market_scope(spark: SparkSession, data_dir: str, code: str = "ALL") -> DataFrame:
     """Clean facts of one market code, or all for ALL; fails when empty."""
-    return markets.scope(facts(spark, data_dir), code).select("guid", "country", "medicine")
+    return markets.scope(written_facts(spark, data_dir), code).select("guid", "country", "medicine")
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,7 +490,7 @@ def _period(f: DataFrame) -> DataFrame:
 
 def market_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One plain-text brief per market, the input to a summary model."""
-    f = facts(spark, data_dir)
+    f = written_facts(spark, data_dir)
     ctx = reporting.market_context(reporting.KpiTables(f, REPORT, materialize=True), REPORT)
     labels = markets.labels(f, read_table(spark, data_dir, MARKET_NAMES))
     withp = ctx.join(_period(f), "country", "left")
@@ -549,7 +555,7 @@ def unrouted_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market, the summary message for its owner or why it cannot be sent."""
-    f = facts(spark, data_dir)
+    f = written_facts(spark, data_dir)
     ctx = reporting.market_context(reporting.KpiTables(f, REPORT, materialize=True), REPORT)
     labels = markets.labels(f, read_table(spark, data_dir, MARKET_NAMES))
     raw = read_table(spark, data_dir, RESPONSES)
@@ -560,14 +566,17 @@ def routed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental upkeep
 
 
-def clean_facts_incremental_merge(spark: SparkSession, data_dir: str, days_per_batch: int = 240) -> DataFrame:
+def clean_facts_incremental_merge(
+    spark: SparkSession, data_dir: str, days_per_batch: int = 240, store_dir: str | None = None
+) -> DataFrame:
     """Merge extract days into a fact store batch by batch; returns the final stored facts.
 
     Each call to ``incremental.merge_pending`` is one run: it resumes after
     the last committed day. The loop below runs one batch per run until the
-    lake is fully merged, as a scheduler would.
+    lake is fully merged, as a scheduler would. Name a ``store_dir`` to go on
+    with the facts of earlier calls; without one, a new store is built.
     """
-    store = SnapshotStore(spark, session.work_dir(spark, "incremental_facts"))
+    store = SnapshotStore(spark, store_dir or session.work_dir(spark, "incremental_facts"))
     lake, tmap = versions(spark, data_dir), type_map(spark, data_dir)
     while incremental.pending_days(lake, store.last().days if store.last() else ()):
         incremental.merge_pending(store, lake, tmap, days_per_batch, max_batches=1, rules=RULES)
@@ -592,16 +601,25 @@ def kpi_result_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.export_results(spark, tables, f"{work}/results", export_folder)
 
 
-def market_report_run(spark: SparkSession, data_dir: str, code: str = "ALL") -> DataFrame:
-    """Whole reporting run for one market code or ALL.
+def market_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    code: str = "ALL",
+    start: str | None = None,
+    end: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Whole reporting run for one market code or ALL, over a range of extract days if given.
 
     Ingests the lake (writing the fact table), scopes it, then writes the KPI
     suite, the anomaly report, the ranked report tables, the per-market
-    context and the routed summaries as Parquet under one run folder.
+    context and the routed summaries as Parquet under one run folder, a new one
+    inside ``out_dir`` if that is given.
     Returns one row per table written: ``table``, ``rows``, ``path``.
     """
-    work = session.work_dir(spark, "market_report_run")
-    written = ingest.ingest_lake(versions(spark, data_dir), type_map(spark, data_dir), f"{work}/ingest", rules=RULES)
+    work = session.run_dir(out_dir, "market_report_run") if out_dir else session.work_dir(spark, "market_report_run")
+    raw_versions = versions(spark, data_dir, start, end)
+    written = ingest.ingest_lake(raw_versions, type_map(spark, data_dir), f"{work}/ingest", start, end, RULES)
     scoped = session.stage(markets.scope(written, code), f"{work}/scoped")
     t = reporting.KpiTables(scoped, REPORT, materialize=True)
     names = read_table(spark, data_dir, MARKET_NAMES)
@@ -636,17 +654,36 @@ def dismissal_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows reasons rising or fading month by month; months are ``yyyy-MM`` of
     the posting date, and rows with a null market, month or reason are left out.
     """
-    monthly = fact_plan.with_month(facts(spark, data_dir))
-    keyed = monthly.withColumn("market_month", F.concat_ws("|", "country", "month")).where(
-        F.col("country").isNotNull() & F.col("month").isNotNull()
-    )
-    shares = dismissals.share_within(keyed, "market_month")
-    parts = F.split("market_month", r"\|", 2)
-    return shares.select(
-        F.get(parts, 0).alias("country"), F.get(parts, 1).alias("month"), "reason_clean", "count", "pct"
-    )
+    return dismissals.share_within(fact_plan.with_month(facts(spark, data_dir)), "country", "month")
 
 
 def market_kpi_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document per market with its headline KPIs, flagged and strong use cases."""
     return responses.market_payloads(reporting.market_context(_kpis(spark, data_dir, materialize=True), REPORT))
+
+
+def market_month_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adoption funnel per market and posting month, to see where adoption drops over time."""
+    return kpis.funnel(fact_plan.with_month(facts(spark, data_dir)), ["country", "month"])
+
+
+def version_supersession_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract day, days from posting to delivery of the kept versions, to size late-data windows."""
+    raw = versions(spark, data_dir)
+    return timeliness.supersession_lag(raw, fact_plan.latest(raw, RULES), RULES.guid)
+
+
+def response_time_by_usecase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long reps take to act per market and use case, and how often only after expiry."""
+    return timeliness.response_times(_folded(spark, data_dir))
+
+
+def customer_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers with many recent suggestions accept fewer, per market."""
+    return timeliness.customer_pressure(facts(spark, data_dir))
+
+
+def extract_day_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing extract days, and damaged values per extract day."""
+    names = read_table(spark, data_dir, MARKET_NAMES)
+    return day_quality.extract_day_quality(read_table(spark, data_dir, VERSIONS), type_map(spark, data_dir), names, RULES)

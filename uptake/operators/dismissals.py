@@ -56,12 +56,12 @@ def pareto(
     return out.select(*scope, "rank", "reason", F.col("count").cast("long").alias("count"), "pct", "cumulative_pct")
 
 
-def share_within(facts: DataFrame, by: str, reason: str = "dismissal_reason_clean") -> DataFrame:
-    """Share of each reason within each value of ``by`` (no cut, no running share)."""
-    rows = drop_null_keys(dismissed_with_reason(facts, reason), [by])
-    counts = rows.groupBy(by, F.col(reason).alias("reason_clean")).agg(F.count(F.lit(1)).alias("count"))
-    return counts.withColumn("pct", F.col("count") / F.sum("count").over(Window.partitionBy(by))).select(
-        by, "reason_clean", F.col("count").cast("long").alias("count"), "pct"
+def share_within(facts: DataFrame, *by: str, reason: str = "dismissal_reason_clean") -> DataFrame:
+    """Share of each reason within each combination of ``by`` (no cut, no running share)."""
+    rows = drop_null_keys(dismissed_with_reason(facts, reason), by)
+    counts = rows.groupBy(*by, F.col(reason).alias("reason_clean")).agg(F.count(F.lit(1)).alias("count"))
+    return counts.withColumn("pct", F.col("count") / F.sum("count").over(Window.partitionBy(*by))).select(
+        *by, "reason_clean", F.col("count").cast("long").alias("count"), "pct"
     )
 
 

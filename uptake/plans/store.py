@@ -2,11 +2,12 @@
 
 Each table is a list of Parquet folders: a base and the deltas appended after
 it. A commit writes its new folders first and then one commit record
-(``commits/v=<version>``) naming every table's folder list, the extract days
+(``commits/v=<version>-<attempt>``) naming every table's folder list, the extract days
 and the stream batch it covers. Readers take the highest committed version,
-so a job stopped between writing a folder and writing its commit record
-leaves an unreferenced folder and no visible change; the rerun commits
-again. Nothing is ever overwritten or removed.
+so a job stopped before its commit record is complete leaves unreferenced
+folders and no visible change; the rerun commits again, under a record name
+of its own. Nothing is ever overwritten or removed. A store has one writer at
+a time.
 
 Appending keeps the cost of a batch proportional to the batch: only the rows
 of the keys it touched are written. Readers resolve the latest row per key
@@ -18,10 +19,11 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from uptake.sources.folders import matching
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -49,10 +51,10 @@ class SnapshotStore:
 
     def last(self) -> Commit | None:
         """The highest committed version, or None for an empty store."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits/v=*")
-        except AnalysisException:
+        records = f"{self.root}/commits/v=*"
+        if not matching(self.spark, records):
             return None
+        log = self.spark.read.schema(COMMIT_SCHEMA).json(records)
         # One small record per committed batch; ordered on the cluster, one row returned.
         rows = log.orderBy(log["version"].desc()).limit(1).collect()
         if not rows:
@@ -90,7 +92,7 @@ class SnapshotStore:
             paths[name] = [self._write(name, version, df)]
         all_days = tuple(sorted(set(prev.days if prev else ()) | set(days)))
         record = self.spark.createDataFrame([(version, batch, list(all_days), paths)], COMMIT_SCHEMA)
-        record.coalesce(1).write.json(f"{self.root}/commits/v={version:08d}")
+        record.coalesce(1).write.json(f"{self.root}/commits/v={version:08d}-{uuid.uuid4().hex[:8]}")
         return Commit(version, batch, all_days, paths)
 
     def stage(self, name: str, df: DataFrame) -> tuple[str, DataFrame]:

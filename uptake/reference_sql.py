@@ -750,6 +750,66 @@ FROM parts"""
 REFERENCE_SQL["market_anomaly_report"] = MARKET_ANOMALY_REPORT
 
 
+MARKET_MONTH_FUNNEL = f"""WITH {FACTS_CTE},
+c AS (SELECT country, month, count(*) AS n, sum(is_adhered) AS h, sum(is_accepted) AS a, sum(is_executed) AS e
+  FROM facts WHERE country IS NOT NULL AND month IS NOT NULL GROUP BY country, month),
+s AS (SELECT country, month, unnest([
+  {{'stage_order': 1, 'stage': 'Total Suggestions', 'cnt': n, 'prev': n}}, {{'stage_order': 2, 'stage': 'Adhered', 'cnt': h, 'prev': n}},
+  {{'stage_order': 3, 'stage': 'Accepted', 'cnt': a, 'prev': h}}, {{'stage_order': 4, 'stage': 'Executed', 'cnt': e, 'prev': a}}
+  ], recursive := true), n FROM c)
+SELECT country, month, stage_order, stage, CAST(cnt AS BIGINT) AS count, cnt / n AS pct_of_total,
+  coalesce((prev - cnt) / nullif(prev, 0), 0.0) AS drop_off_pct FROM s"""
+
+VERSION_SUPERSESSION_LAG = f"""WITH {PARSED_CTE},
+k AS (SELECT l.generated_date, CAST(l.generated_date AS DATE) - CAST(p_sugg_posted_date AS DATE) AS lag,
+  EXISTS (SELECT 1 FROM suggestion_versions o WHERE o.guid = l.guid AND o.generated_date < l.generated_date) AS later
+  FROM latest l)
+SELECT generated_date, count(*) AS kept, count(*) FILTER (later) AS replacing, count(*) FILTER (lag IS NULL) AS undated,
+  quantile_disc(lag, 0.5) AS median_days, quantile_disc(lag, 0.95) AS p95_days, quantile_disc(lag, 0.99) AS p99_days,
+  max(lag) AS max_days FROM k GROUP BY generated_date"""
+
+RESPONSE_TIME_BY_USECASE = f"""WITH {FACTS_CTE},
+a AS (SELECT country, CASE WHEN starts_with(sugg_name, 'CEI') THEN 'CEI' ELSE sugg_name END AS sugg_name,
+  CAST(p_sugg_posted_date AS DATE) AS posted, CAST(p_sugg_expiry_date AS DATE) AS expiry,
+  CAST(least(p_dismissal_date, p_response_date, p_sugg_completion_date) AS DATE) AS action
+  FROM flagged WHERE act = 1 OR comp = 1 OR dis = 1)
+SELECT country, sugg_name, count(*) AS adhered, count(action - posted) AS timed,
+  quantile_disc(action - posted, 0.5) AS median_days, quantile_disc(action - posted, 0.9) AS p90_days,
+  count(*) FILTER (posted IS NOT NULL AND action > expiry) AS after_expiry
+FROM a WHERE country IS NOT NULL AND sugg_name IS NOT NULL GROUP BY ALL"""
+
+CUSTOMER_PRESSURE = f"""WITH {FACTS_CTE},
+f AS (SELECT *, CAST(sugg_posted_date AS DATE) AS day FROM facts
+  WHERE hcp_id IS NOT NULL AND country IS NOT NULL AND sugg_posted_date IS NOT NULL),
+r AS (SELECT *, CAST(least(10, count(*) OVER (PARTITION BY hcp_id ORDER BY day
+  RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)) AS INTEGER) AS recent_band FROM f)
+SELECT country, recent_band, count(*) AS total_suggestions, avg(is_accepted) AS acceptance_rate_total,
+  avg(is_dismissed) AS dismissal_rate_total, avg(is_ignored) AS no_action_rate FROM r GROUP BY country, recent_band"""
+
+_BAD_DATE = " OR ".join(f"({null_token_key(c)} IS NOT NULL AND p_{c} IS NULL)" for c in DATE_COLUMNS)
+_BAD_FLAG = " OR ".join(
+    f"coalesce({strip(c)} <> '' AND TRY_CAST(regexp_extract({strip(c)}, '^[-+.0-9]+$') AS DOUBLE) IS NULL, false)"
+    for c in ("actioned_vod__c", "dismissed_vod__c", "marked_as_complete_vod__c", "adopted_vod__c")
+)
+EXTRACT_DAY_QUALITY = f"""WITH {PARSED_CTE},
+q AS (SELECT parsed.generated_date, guid IS NULL AS no_guid, {_BAD_DATE} AS bad_date, {_BAD_FLAG} AS bad_flag,
+  t.suggestion_type IS NULL AS untyped, n.code IS NULL AS unknown
+  FROM parsed CROSS JOIN ws LEFT JOIN tmap t ON {null_token_key("parsed.metric_group_sk")} = t.metric_sk
+  LEFT JOIN market_names n ON n.code = split_part(prod_name, '_', 1)),
+d AS (SELECT CAST(unnest(generate_series(min(generated_date), max(generated_date), INTERVAL 1 DAY)) AS DATE) AS generated_date FROM q)
+SELECT d.generated_date, count(no_guid) AS rows, count(*) FILTER (no_guid) AS null_guids, count(*) FILTER (bad_date) AS bad_dates,
+  count(*) FILTER (bad_flag) AS bad_flags, count(*) FILTER (untyped AND no_guid IS NOT NULL) AS untyped,
+  count(*) FILTER (unknown AND no_guid IS NOT NULL) AS unknown_market FROM d LEFT JOIN q USING (generated_date) GROUP BY 1"""
+
+REFERENCE_SQL.update({
+    "market_month_funnel": MARKET_MONTH_FUNNEL,
+    "version_supersession_lag": VERSION_SUPERSESSION_LAG,
+    "response_time_by_usecase": RESPONSE_TIME_BY_USECASE,
+    "customer_pressure": CUSTOMER_PRESSURE,
+    "extract_day_quality": EXTRACT_DAY_QUALITY,
+})
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL returning the same rows."""
     return dict(REFERENCE_SQL)

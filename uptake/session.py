@@ -44,7 +44,12 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder path for one run of job ``name``."""
-    return os.path.join(shared_root(spark), "uptake", f"{name}-{uuid.uuid4().hex[:12]}")
+    return run_dir(os.path.join(shared_root(spark), "uptake"), name)
+
+
+def run_dir(root: str, name: str) -> str:
+    """A new folder path for one run of job ``name`` under ``root``."""
+    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:

@@ -2,22 +2,20 @@
 
 A lake is either a folder of ``generated_date=YYYY-MM-DD/`` partitions (the
 layout the extract system writes) or a single Parquet table carrying a
-``generated_date`` column. Either way the range filter is declared on
-``generated_date`` and Catalyst turns it into partition pruning for the
-folder layout (``PartitionFilters`` in the plan) or into a pushed row-group
-filter for a single table (``PushedFilters``). Nothing outside the range is
-read, and folders that are not partitions (a ``backup/`` copy) are never
-listed because only ``generated_date=*`` folders are globbed.
+``generated_date`` column. In a folder, the days in range are chosen by
+their names before any file is opened; a single table gets a pushed row-group
+filter (``PushedFilters``). Nothing outside the range is read, and folders
+that are not partitions (a ``backup/`` copy) are never listed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake.sources.folders import matching
 from uptake.sources.tables import with_row_order
 
 PARTITION = "generated_date"
@@ -31,30 +29,33 @@ def _as_date(value: DateLike) -> Column | None:
     return F.lit(str(value)).cast("date")
 
 
-def read_lake(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
-    """All versions in the lake at ``path``, with their delivery order.
+def _inside(folder: str, start: DateLike, end: DateLike) -> bool:
+    """Whether a day folder lies in the range; ISO dates sort as text."""
+    day = folder.rpartition("=")[2]
+    return (start is None or day >= str(start)[:10]) and (end is None or day <= str(end)[:10])
 
-    ``path`` ending in ``.parquet`` is read as one table; any other path is
-    read as a partitioned folder, globbing only ``generated_date=*`` folders
-    and only ``*.parquet`` files inside them, or, when it has no such
-    folders, as a flat folder of Parquet files. With ``merge_schema`` the
-    files' schemas are merged, so deliveries that gained or lost a column
-    stack by name with nulls for the missing column.
+
+def read_lake(
+    spark: SparkSession, path: str, start: DateLike = None, end: DateLike = None, merge_schema: bool = True
+) -> DataFrame:
+    """Versions with extract day in ``[start, end]`` (ISO dates), with their delivery order.
+
+    ``path`` ending in ``.parquet`` is read as one table; any other path as a
+    folder of ``generated_date=*`` folders or, when it has none, as a flat
+    folder of Parquet files. With ``merge_schema`` the schemas of the files in
+    range are merged, so deliveries that gained or lost a column stack by name
+    with nulls for the missing column.
     """
-    reader = spark.read.option("mergeSchema", merge_schema)
-    if path.rstrip("/").endswith(".parquet"):
+    reader, root = spark.read.option("mergeSchema", merge_schema), path.rstrip("/")
+    if root.endswith(".parquet"):
         df = reader.parquet(path)
     else:
-        try:
-            df = (
-                reader.option("basePath", path)
-                .option("pathGlobFilter", "*.parquet")
-                .parquet(f"{path.rstrip('/')}/{PARTITION}=*")
-            )
-        except AnalysisException:
-            # A flat folder of Parquet files carrying generated_date as a column.
-            df = reader.option("pathGlobFilter", "*.parquet").parquet(path)
-    return with_row_order(df)
+        reader = reader.option("pathGlobFilter", "*.parquet")
+        days = matching(spark, f"{root}/{PARTITION}=*")
+        wanted = [d for d in days if _inside(d, start, end)]
+        # A range without deliveries still needs a schema: that of the last day.
+        df = reader.option("basePath", root).parquet(*(wanted or days[-1:])) if days else reader.parquet(path)
+    return in_range(with_row_order(df), start, end)
 
 
 def in_range(df: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
@@ -69,4 +70,4 @@ def in_range(df: DataFrame, start: DateLike = None, end: DateLike = None) -> Dat
 
 def scan_lake(spark: SparkSession, path: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Raw versions with extract day in ``[start, end]``, unchanged, repeats kept."""
-    return in_range(read_lake(spark, path), start, end)
+    return read_lake(spark, path, start, end)
