@@ -534,10 +534,10 @@ def callout_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.callout_payloads(reporting.callouts(_kpis(spark, data_dir), REPORT))
 
 
-def callout_reasons_attach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call-outs with the model's reason at their position."""
+def callout_reasons_attach(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
+    """Call-outs with the model's reason at their position; on request, fails where one is missing."""
     extracted = responses.extract_reasons(read_table(spark, data_dir, RESPONSES))
-    return responses.attach_reasons(reporting.callouts(_kpis(spark, data_dir), REPORT), extracted)
+    return responses.attach_reasons(reporting.callouts(_kpis(spark, data_dir), REPORT), extracted, fail_on_error=fail_on_error)
 
 
 # ---------------------------------------------------------------- routing

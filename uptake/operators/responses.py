@@ -135,11 +135,16 @@ def callout_payloads(callouts: DataFrame) -> DataFrame:
     return grouped.select("medicine", "page", F.to_json(payload, {"ignoreNullFields": "false"}).alias("payload"), F.size("_items").cast("int").alias("n_items"))
 
 
-def attach_reasons(callouts: DataFrame, extracted: DataFrame, prefix: str = "callouts|") -> DataFrame:
-    """Each call-out with the reason at its position in its page's response; empty when unavailable."""
+def attach_reasons(callouts: DataFrame, extracted: DataFrame, prefix: str = "callouts|", fail_on_error: bool = False) -> DataFrame:
+    """Each call-out with the reason at its position in its page's response.
+
+    Without one the reason is empty or, with ``fail_on_error``, the job fails and names the page.
+    """
     keyed = callouts.withColumn("_key", F.concat(F.lit(prefix), F.col("medicine"), F.lit("|"), F.col("page").cast("string")))
     joined = keyed.join(extracted.withColumnRenamed("key", "_key"), "_key", "left")
-    reason = F.when(F.col("status") == "ok", F.coalesce(F.get(F.col("reasons"), F.col("seq") - 1), F.lit(""))).otherwise(F.lit(""))
+    given = F.when(F.col("status") == "ok", F.get(F.col("reasons"), F.col("seq") - 1))
+    missing = F.raise_error(F.concat(F.lit("no reason for a call-out of "), F.col("_key"))) if fail_on_error else F.lit("")
+    reason = F.when(given.isNotNull(), given).otherwise(missing)
     return joined.select("medicine", "page", "seq", "use_case", "metric", reason.alias("reason"))
 
 
