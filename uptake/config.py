@@ -65,7 +65,6 @@ class IngestRules:
     actionable_types: tuple[str, ...] = ("Schedule a Call", "Send a VAE")
     product_column: str = "prod_name"
     reason_column: str = "survey_dismissal_answer_1"
-    # Largest type map that is broadcast; a bigger one is joined by shuffle.
 
 
 @dataclass(frozen=True)
@@ -93,7 +92,6 @@ class AnomalyRules:
     z_warning: float = 1.5
     z_critical: float = 2.0
     min_history: int = 2
-    min_months: int = 3
     zero_deviation: float = 1e-12
     monthly_metrics: tuple[str, ...] = (
         "adherence_rate",

@@ -21,10 +21,10 @@ from uptake import session
 from uptake.config import FLAG_COLUMNS, AnomalyRules, IngestRules, ReportRules
 from uptake.functions.labels import clean_reason, split_product
 from uptake.functions.dates import period_label
-from uptake.functions.text import ellipsis
+from uptake.functions.text import ellipsis, strip_ws
 from uptake.operators import anomalies, churn, cleaning, dismissals, kpis, markets, reach, responses, routing, timeliness, usecases
 from uptake.operators.suggestion_types import dedup_type_map, filter_actionable
-from uptake.plans import audit, day_quality, incremental, ingest, reporting
+from uptake.plans import audit, day_quality, incremental, ingest, market_reports, reporting, restatement
 from uptake.plans import facts as fact_plan
 from uptake.plans.store import SnapshotStore
 from uptake.sources import extracts, sinks
@@ -110,7 +110,8 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggestion_type_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each latest version with its suggestion type, unmatched versions kept."""
-    return _typed(spark, data_dir).select("guid", RULES.map_left_key, RULES.map_right_key, "suggestion_type")
+    key = strip_ws(RULES.map_left_key).alias(RULES.map_left_key)
+    return _typed(spark, data_dir).select("guid", key, RULES.map_right_key, "suggestion_type")
 
 
 def actionable_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +177,14 @@ def extract_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_delimited_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delimited extract files and write the fact table and quarantine list."""
     out = session.work_dir(spark, "ingest_delimited_extract")
-    written, _ = ingest.ingest_delimited(lines(spark, data_dir), type_map(spark, data_dir), out)
-    return written
+    return ingest.ingest_delimited(lines(spark, data_dir), type_map(spark, data_dir), out).facts
+
+
+def ingest_mixed_folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Clean a landing ``folder`` of text and Parquet extracts, and write the fact table and quarantine list."""
+    out = session.work_dir(spark, "ingest_mixed_folder")
+    written = ingest.ingest_folder(spark, folder, type_map(spark, data_dir), out).facts
+    return written.select(*fact_plan.FACT_COLUMNS, "generated_date", "_source_file")
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -635,9 +642,41 @@ def market_report_run(
     return sinks.write_results(spark, tables, f"{work}/report")
 
 
+def market_period_reports(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2025-01-01",
+    end: str = "2025-03-31",
+    code: str = "ALL",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """A report folder for every market over a range of extract days; returns the index of the reports.
+
+    A later run into the same ``out_dir`` replaces the reports of its own markets.
+    """
+    if start > end:
+        raise ValueError(f"the range starts on {start}, after its end on {end}")
+    clean = fact_plan.clean_facts(versions(spark, data_dir, start, end), type_map(spark, data_dir), RULES)
+    scoped = markets.scope(session.stage(clean, session.work_dir(spark, "facts")), code)
+    out = out_dir or session.work_dir(spark, "market_period_reports")
+    return market_reports.write_reports(scoped, read_table(spark, data_dir, MARKET_NAMES), out, REPORT, ANOMALY)
+
+
 # ---------------------------------------------------------------- further adoption views
 
 
+def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly market KPIs as they stood at every month's end, to reproduce past reports."""
+    return restatement.kpi_restatement(versions(spark, data_dir), type_map(spark, data_dir), RULES)
+
+
+def usecase_report_pages(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
+    """Every use-case page of the report with its rates, call-outs and the model's reasons."""
+    pages = usecases.ranking_pages(_kpis(spark, data_dir, materialize=True).by_medicine_usecase, REPORT.usecases)
+    extracted = responses.extract_reasons(read_table(spark, data_dir, RESPONSES))
+    return responses.report_pages(pages, usecases.callouts(pages, REPORT.usecases), extracted, fail_on_error=fail_on_error)
+
+
 def rep_adoption(spark: SparkSession, data_dir: str, min_volume: int = 50) -> DataFrame:
     """The fourteen KPIs per market and rep, with ``low_volume`` under ``min_volume`` suggestions.
 

@@ -38,7 +38,7 @@ def keep_first(df: DataFrame, key: str | Sequence[str], order: Sequence[Column])
 
 def latest_versions(
     df: DataFrame,
-    guid: str = "guid",
+    guid: str | Sequence[str] = "guid",
     recency: str = "recency",
     tie_break: Sequence[str] = ("generated_date", "_order_file", "_order_row"),
 ) -> DataFrame:

@@ -148,6 +148,35 @@ def attach_reasons(callouts: DataFrame, extracted: DataFrame, prefix: str = "cal
     return joined.select("medicine", "page", "seq", "use_case", "metric", reason.alias("reason"))
 
 
+def report_pages(
+    pages: DataFrame, callouts: DataFrame, extracted: DataFrame, prefix: str = "callouts|", fail_on_error: bool = False
+) -> DataFrame:
+    """One record per (medicine, page): its use cases with rates, its call-outs with reasons, and how the reasons fared.
+
+    ``reason_status`` is ``not_needed`` without call-outs, ``no_response`` if the
+    model gave none, else the response's own status. With ``fail_on_error`` the job
+    fails, naming the page, where reasons are missing or don't match the call-outs.
+    """
+    page = ["medicine", "page"]
+    rates = ["acceptance_rate_total", "dismissal_rate_total", "no_action_rate", "total_suggestions"]
+    without_rank = lambda uc: F.struct(*[uc[c].alias(c) for c in ("sugg_name", *rates)])
+    records = pages.groupBy(*page).agg(
+        F.min("brand_rank").alias("brand_rank"),
+        F.transform(F.array_sort(F.collect_list(F.struct("uc_rank", "sugg_name", *rates))), without_rank).alias("use_cases"),
+    )
+    items = F.array_sort(F.collect_list(F.struct("seq", "use_case", "metric", "reason")))
+    listed = attach_reasons(callouts, extracted, prefix).groupBy(*page).agg(items.alias("callouts"))
+    key = F.concat(F.lit(prefix), F.col("medicine"), F.lit("|"), F.col("page").cast("string"))
+    joined = records.join(listed, page, "left").withColumn("key", key).join(extracted, "key", "left")
+    status = F.when(F.col("callouts").isNull(), "not_needed").otherwise(F.coalesce("status", F.lit("no_response")))
+    if fail_on_error:
+        complete = (status == "not_needed") | ((status == "ok") & (F.size("reasons") == F.size("callouts")))
+        failure = F.raise_error(F.concat(F.lit("reasons are missing or don't match: "), F.col("key"))).cast("string")
+        status = F.when(complete, status).otherwise(failure)
+    none = F.array().cast("array<struct<seq:int,use_case:string,metric:string,reason:string>>")
+    return joined.select(*page, "brand_rank", "use_cases", F.coalesce("callouts", none).alias("callouts"), status.alias("reason_status"))
+
+
 def market_payloads(context: DataFrame) -> DataFrame:
     """One JSON document per market with its headline KPIs and use-case lists, as sent to a model."""
     body = F.struct(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.functions.text import clean_key, strip_ws
+from uptake.functions.text import clean_key
 from uptake.operators.dedup import keep_first
 from uptake.sources.tables import ORDER_FILE, ORDER_ROW
 
@@ -34,7 +34,7 @@ def attach_types(
 ) -> DataFrame:
     """Left join of facts to a deduplicated type map on the stripped key.
 
-    ``left_key`` is stripped in place; blank and null tokens never match. Every
+    ``left_key`` itself stays as it is; blank and null tokens never match. Every
     fact row appears once; without a match ``right_key`` and ``value`` are null.
 
     Spark chooses how to join by the map's size in bytes. Facts without a usable
@@ -42,7 +42,7 @@ def attach_types(
     """
     right = type_map.select(F.col(right_key).alias("_map_key"), F.col(right_key), F.col(value))
     unmatched = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*facts.columns), F.lit(4096)).cast("string"))
-    left = facts.withColumns({left_key: strip_ws(left_key), "_fact_key": F.coalesce(clean_key(left_key), unmatched)})
+    left = facts.withColumn("_fact_key", F.coalesce(clean_key(left_key), unmatched))
     return left.join(right, F.col("_fact_key") == F.col("_map_key"), "left").drop("_fact_key", "_map_key")
 
 

@@ -1,22 +1,30 @@
 """Ingest jobs: raw extracts in, the clean fact table written out.
 
-Two inputs feed the same cleaning plan (``plans.facts``): the dated Parquet
+Two kinds of input feed the same cleaning plan (``plans.facts``): the dated Parquet
 lake, scanned over an extract-day range, and delimited text extracts, parsed
-line by line against each file's header. Both write the fact table as Parquet
+line by line against each file's header. A landing folder may hold both. All write the fact table as Parquet
 plus a CSV copy and return the written table, so later jobs of a run read the
 materialised facts instead of recomputing the plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.config import ExtractFormat, IngestRules
 from uptake.plans.facts import FILE_TIE_BREAK, LAKE_TIE_BREAK, clean_facts
+from uptake.session import stage
 from uptake.sources import extracts
-from uptake.sources.lake import DateLike, in_range
+from uptake.sources.folders import matching
+from uptake.sources.lake import PARTITION, DateLike, in_range, read_lake
 from uptake.sources.sinks import write_facts
+from uptake.sources.tables import ORDER_FILE, ORDER_ROW
+
+BAD_LINES = "file_name string, line_no long, fields int, expected int, action string"
 
 
 class NoInputError(ValueError):
@@ -43,11 +51,23 @@ def ingest_lake(
     return write_facts(clean_facts(scoped, type_map_ordered, rules, LAKE_TIE_BREAK), out_dir)
 
 
-def delimited_versions(lines: DataFrame, fmt: ExtractFormat = ExtractFormat()) -> DataFrame:
-    """Parsed extract lines as raw versions, stacked across files by header name."""
-    if extracts.matching_files(lines, fmt).isEmpty():
-        raise NoInputError(f"no extract file matches {fmt.pattern}")
-    return extracts.parse_lines(lines, fmt)
+class DelimitedRun(NamedTuple):
+    """The written facts, the quarantined lines, and how many lines were skipped as malformed."""
+
+    facts: DataFrame
+    bad_lines: DataFrame
+    skipped: int
+
+
+def _split_once(lines: DataFrame, out_dir: str, fmt: ExtractFormat) -> tuple[DataFrame, DataFrame, int]:
+    """Raw versions from the lines, the quarantined lines as written, and the count of skipped ones.
+
+    Lines are split into fields once; both results read what was written then.
+    """
+    split = stage(extracts.tokenized(lines, fmt), f"{out_dir}/split_lines")
+    bad = stage(extracts.misfits(split), f"{out_dir}/bad_lines")
+    parsed = extracts.by_header(split, extracts.header_columns(lines, fmt))
+    return parsed, bad, bad.where("action = 'dropped'").count()
 
 
 def ingest_delimited(
@@ -56,19 +76,48 @@ def ingest_delimited(
     out_dir: str,
     fmt: ExtractFormat = ExtractFormat(),
     rules: IngestRules = IngestRules(),
-) -> tuple[DataFrame, DataFrame]:
+) -> DelimitedRun:
     """Clean delimited extracts and write the fact table and the quarantined lines.
 
-    Returns ``(facts, bad_lines)`` as written. Ties between versions of one
-    guid go to the later file name, then the later line.
+    Ties between versions of one guid go to the later file name, then the later line.
+    """
+    if extracts.matching_files(lines, fmt).isEmpty():
+        raise NoInputError(f"no extract file matches {fmt.pattern}")
+    parsed, bad, skipped = _split_once(lines, out_dir, fmt)
+    facts = clean_facts(parsed, type_map_ordered, rules, FILE_TIE_BREAK).drop("line_no")
+    return DelimitedRun(write_facts(facts, out_dir), bad, skipped)
+
+
+def ingest_folder(
+    spark: SparkSession,
+    folder: str,
+    type_map_ordered: DataFrame,
+    out_dir: str,
+    fmt: ExtractFormat = ExtractFormat(),
+    rules: IngestRules = IngestRules(),
+) -> DelimitedRun:
+    """Clean a landing folder that holds delimited text extracts, Parquet extracts, or both.
+
+    Rows are stacked by column name before the latest version of each guid is
+    chosen, so a guid delivered in both forms gives one fact. Text rows have no
+    extract day and lose ties to rows that have one; then the later file name and
+    the later row win. ``_source_file`` names the file of the kept version. Files of
+    other kinds are ignored; a folder without any extract fails.
     """
-    parsed = delimited_versions(lines, fmt)
-    quarantine = extracts.bad_lines(lines, fmt)
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/bad_lines")
-    facts = write_facts(
-        clean_facts(parsed, type_map_ordered, rules, FILE_TIE_BREAK).drop("line_no"), out_dir
-    )
-    return facts, facts.sparkSession.read.parquet(f"{out_dir}/bad_lines")
+    parts, bad, skipped = [], spark.createDataFrame([], BAD_LINES), 0
+    if matching(spark, f"{folder}/{fmt.pattern}"):
+        parsed, bad, skipped = _split_once(extracts.read_extract_files(spark, folder, fmt), out_dir, fmt)
+        order = {ORDER_FILE: F.col("_source_file"), ORDER_ROW: F.col("line_no")}
+        parts.append(parsed.withColumns(order).drop("_source_file", "line_no", PARTITION))
+    if matching(spark, f"{folder}/*.parquet") or matching(spark, f"{folder}/{PARTITION}=*"):
+        parts.append(read_lake(spark, folder))
+    if not parts:
+        raise NoInputError(f"no extract file in {folder}")
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    if PARTITION not in stacked.columns:
+        stacked = stacked.withColumn(PARTITION, F.lit(None).cast("date"))
+    named = stacked.withColumn("_source_file", F.substring_index(ORDER_FILE, "/", -1))
+    return DelimitedRun(write_facts(clean_facts(named, type_map_ordered, rules, LAKE_TIE_BREAK), out_dir), bad, skipped)
 
 
 def fact_columns(df: DataFrame, lead: tuple[str, ...]) -> DataFrame:
