@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from uptake import jobs
 from uptake.operators import responses
 
 
@@ -19,3 +20,14 @@ def test_missing_reasons_are_empty_or_fail_the_job(spark):
     assert responses.attach_reasons(answered, extracted, fail_on_error=True).first()["reason"] == "too late"
     with pytest.raises(Exception, match="no reason for a call-out of"):
         responses.attach_reasons(callouts, extracted, fail_on_error=True).collect()
+
+
+def test_summaries_come_from_the_callers_model(spark, sf0001):
+    """The model is a stand-in that repeats the first words of each brief, and fails for one market."""
+
+    def model(briefs):
+        return briefs.map(lambda b: "\u26a0 timeout" if "in FR " in b else f"**{b[:11]}**")
+
+    rows = {r["country"]: r for r in jobs.market_summary_generation(spark, sf0001, model).collect()}
+    assert rows["FR"]["status"] == "error" and rows["FR"]["summary"] is None
+    assert {r["summary"] for c, r in rows.items() if c != "FR"} == {"Write three"}

@@ -14,6 +14,9 @@ directly with their own ``uptake.config`` values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -505,10 +508,20 @@ def market_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.join(labels.select("country", "label"), "country", "left").select("country", "label", "brief")
 
 
-def market_summary_generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market's brief with its model summary, screened and cleaned."""
+def market_summary_generation(
+    spark: SparkSession, data_dir: str, model: Callable[[pd.Series], pd.Series] | None = None
+) -> DataFrame:
+    """Each market's brief with its model summary, screened and cleaned.
+
+    ``model`` answers a batch of briefs, once per market. Without one, the
+    recorded ``model_responses`` are used.
+    """
     briefs = market_briefs(spark, data_dir)
-    raw = read_table(spark, data_dir, RESPONSES)
+    if model is None:
+        raw = read_table(spark, data_dir, RESPONSES)
+    else:
+        briefs = session.stage(briefs, session.work_dir(spark, "briefs"))
+        raw = session.stage(responses.generate(briefs, model), session.work_dir(spark, "summaries"))
     screened = responses.screen(raw).where(F.col("key").startswith("summary|")).select(
         F.substring("key", 9, 1 << 30).alias("country"), "status")
     cleaned = responses.summaries(raw).withColumnRenamed("market", "country")

@@ -1,13 +1,16 @@
 """Model responses as data: screening, reason arrays, text cleaning, briefs and payloads.
 
-This library calls no model. Responses arrive as a table (``key``, ``text``,
-``expected``) and are checked and joined back to the report rows they belong
-to; the briefs and payloads a model would be sent are built here as columns.
+Responses arrive as a table (``key``, ``text``, ``expected``), or from a function
+of the caller that answers batches of briefs. They are checked and joined back to
+the report rows they belong to; the briefs and payloads are built here as columns.
 Row problems never raise: they become a ``status`` value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,6 +117,16 @@ def briefs(context: DataFrame, period: Column | None = None, low_volume: int = 5
     return context.select("country", brief.alias("brief"))
 
 
+def generate(briefs: DataFrame, model: Callable[[pd.Series], pd.Series], prefix: str = "summary|") -> DataFrame:
+    """One response (``key``, ``text``) per market from ``model``, which answers a batch of briefs in order."""
+
+    @F.pandas_udf("string")
+    def answer(batch: pd.Series) -> pd.Series:
+        return model(batch)
+
+    return briefs.select(F.concat(F.lit(prefix), F.col("country")).alias("key"), answer("brief").alias("text"))
+
+
 def callout_payloads(callouts: DataFrame) -> DataFrame:
     """One JSON array per (medicine, page) of its call-outs in ``seq`` order, with ``n_items``."""
     items = F.array_sort(
