@@ -19,8 +19,8 @@ URL_RULES = [
     url_rules.UrlRule("allow", "com", "/fr/"),
     url_rules.UrlRule("block", "com", "/de/"),
 ]
-#: Host words that label a page as gambling, adult or spam for the rule miner.
-BLOCK_WORDS = ("adult", "bets", "casino", "porn", "spam")
+#: Host words that label a page as gambling, adult, spam, pill shop or advertising for the rule miner.
+BLOCK_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam")
 
 
 def tokenizer_file(name: str) -> str:
