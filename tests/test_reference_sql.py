@@ -65,7 +65,7 @@ def test_kpi_suite_tables_equal_the_single_jobs(spark, sf001):
     from uptake.plans import reporting
 
     facts = jobs.facts(spark, sf001)
-    suite = reporting.suite(facts)
+    suite = reporting.suite(reporting.KpiTables(facts, materialize=True))
     singles = {
         "overall": jobs.kpi_overall,
         "by_country": jobs.kpi_by_market,

@@ -173,8 +173,8 @@ def extract_file_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined extract lines whose field count differs from their header's."""
-    return extracts.bad_lines(lines(spark, data_dir))
+    """Extract lines whose field count differs from their header's, written beside the parsed rows."""
+    return ingest.parse_and_quarantine(lines(spark, data_dir), session.work_dir(spark, "extract_bad_lines"))
 
 
 def ingest_delimited_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +284,7 @@ def kpi_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven KPI result tables of one run, stacked as (table, JSON row)."""
     work = session.work_dir(spark, "kpi_suite")
     staged = session.stage(facts(spark, data_dir), f"{work}/facts")
-    return reporting.suite_long(reporting.suite(staged, REPORT))
+    return reporting.suite_long(reporting.suite(reporting.KpiTables(staged, REPORT, materialize=True)))
 
 
 def adoption_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -616,8 +616,8 @@ def kpi_result_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the KPI suite and the anomaly list as CSV folders; returns what was written."""
     work = session.work_dir(spark, "kpi_result_export")
     staged = session.stage(facts(spark, data_dir), f"{work}/facts")
-    tables = dict(reporting.suite(staged, REPORT))
-    tables["anomalies"] = reporting.anomaly_report(reporting.KpiTables(staged, REPORT, materialize=True), ANOMALY)
+    t = reporting.KpiTables(staged, REPORT, materialize=True)
+    tables = reporting.suite(t) | {"anomalies": reporting.anomaly_report(t, ANOMALY)}
     return sinks.export_results(spark, tables, f"{work}/results", export_folder)
 
 
@@ -645,8 +645,8 @@ def market_report_run(
     names = read_table(spark, data_dir, MARKET_NAMES)
     raw = read_table(spark, data_dir, RESPONSES)
     ctx = reporting.market_context(t, REPORT)
-    tables = {f"kpi_{name}": df for name, df in reporting.suite(scoped, REPORT).items()}
-    tables.update(reporting.report_tables(scoped, names, REPORT))
+    tables = {f"kpi_{name}": df for name, df in reporting.suite(t).items()}
+    tables.update(reporting.report_tables(t, names))
     tables["market_context"] = ctx
     tables["routed_summaries"] = routing.routed_summaries(
         ctx, markets.labels(scoped, names), routing.audit_owners(read_table(spark, data_dir, OWNERS)),

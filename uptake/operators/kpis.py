@@ -129,9 +129,12 @@ def kpi_cube(facts_with_keys: DataFrame, cuts: dict[str, Sequence[str]] = CUTS)
 
     Counters are summed once at the finest grain and rolled up with grouping
     sets; ``grouping_id`` tells a rolled-up key from a real null, and each
-    cut drops its own null keys exactly like the single-cut tables.
+    cut drops its own null keys exactly like the single-cut tables. Without any
+    facts there is one row, that of the cut without keys.
     """
     base = counters(facts_with_keys, CUBE_KEYS)
+    zeros = [F.lit(None).cast(base.schema[k].dataType).alias(k) for k in CUBE_KEYS] + [F.lit(0).cast("long").alias(c) for c in COUNTERS]
+    base = base.unionByName(base.sparkSession.range(1).select(*zeros))
     sets = [[F.col(k) for k in keys] for keys in cuts.values()]
     rolled = base.groupingSets(sets, *[F.col(k) for k in CUBE_KEYS]).agg(
         *rollup_aggs(), F.grouping_id(*CUBE_KEYS).alias("_gid")

@@ -48,7 +48,7 @@ def extract_reasons(responses: DataFrame, prefix: str = "callouts|") -> DataFram
     span = F.regexp_extract(F.col("text"), r"(?s)\[.*\]", 0)
     # Inside an object, text after the array makes the JSON invalid instead of being ignored.
     whole = F.concat(F.lit('{"items":'), span, F.lit("}"))
-    parsed = F.from_json(whole, "items array<string>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})["items"]
+    parsed = F.from_json(whole, "items array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"})["items"]
     written = F.regexp_extract_all(span, F.lit(JSON_SCALAR), F.lit(0))
     as_text = F.zip_with(parsed, written, lambda item, raw: F.when(raw.rlike("^[-0-9]"), raw).otherwise(item))
     items = F.transform(F.when(F.size(parsed) == F.size(written), as_text).otherwise(parsed), lambda x: strip_ws(x))

@@ -31,6 +31,7 @@ def attach_types(
     left_key: str = "metric_group_sk",
     right_key: str = "metric_sk",
     value: str = "suggestion_type",
+    spread: Sequence[str] = ("guid",),
 ) -> DataFrame:
     """Left join of facts to a deduplicated type map on the stripped key.
 
@@ -38,10 +39,11 @@ def attach_types(
     fact row appears once; without a match ``right_key`` and ``value`` are null.
 
     Spark chooses how to join by the map's size in bytes. Facts without a usable
-    key get keys of their own that match nothing, so that a shuffle spreads them.
+    key get keys that match nothing, made from the ``spread`` columns, so that a
+    shuffle spreads them. No other column is read for the join.
     """
     right = type_map.select(F.col(right_key).alias("_map_key"), F.col(right_key), F.col(value))
-    unmatched = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*facts.columns), F.lit(4096)).cast("string"))
+    unmatched = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*spread), F.lit(4096)).cast("string"))
     left = facts.withColumn("_fact_key", F.coalesce(clean_key(left_key), unmatched))
     return left.join(right, F.col("_fact_key") == F.col("_map_key"), "left").drop("_fact_key", "_map_key")
 

@@ -38,7 +38,8 @@ def extract_day_quality(versions: DataFrame, type_map_ordered: DataFrame, names:
         F.count(F.when(bad_date, 1)).alias("bad_dates"),
         F.count(F.when(bad_flag, 1)).alias("bad_flags"),
     )
-    typed = attach_types(groups, dedup_type_map(type_map_ordered, rules.map_right_key), key, rules.map_right_key)
+    types = dedup_type_map(type_map_ordered, rules.map_right_key)
+    typed = attach_types(groups, types, key, rules.map_right_key, spread=(day, product))
     known = names.select(F.col("code").alias("_code"))
     placed = typed.withColumn("_country", split_product(product)[0]).join(known, F.col("_country") == F.col("_code"), "left")
     counted = placed.withColumns({

@@ -9,6 +9,7 @@ materialised facts instead of recomputing the plan.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ from uptake.sources.lake import PARTITION, DateLike, in_range, read_lake
 from uptake.sources.sinks import write_facts
 from uptake.sources.tables import ORDER_FILE, ORDER_ROW
 
+log = logging.getLogger(__name__)
+
 BAD_LINES = "file_name string, line_no long, fields int, expected int, action string"
 
 
@@ -63,11 +66,25 @@ def _split_once(lines: DataFrame, out_dir: str, fmt: ExtractFormat) -> tuple[Dat
     """Raw versions from the lines, the quarantined lines as written, and the count of skipped ones.
 
     Lines are split into fields once; both results read what was written then.
+    The log names the count and where the lines are.
     """
     split = stage(extracts.tokenized(lines, fmt), f"{out_dir}/split_lines")
     bad = stage(extracts.misfits(split), f"{out_dir}/bad_lines")
     parsed = extracts.by_header(split, extracts.header_columns(lines, fmt))
-    return parsed, bad, bad.where("action = 'dropped'").count()
+    skipped = bad.where("action = 'dropped'").count()
+    if skipped:
+        log.warning("skipped %d malformed extract lines, listed in %s/bad_lines", skipped, out_dir)
+    return parsed, bad, skipped
+
+
+def parse_and_quarantine(lines: DataFrame, out_dir: str, fmt: ExtractFormat = ExtractFormat()) -> DataFrame:
+    """Write the parsed lines to ``parsed/`` and the misfits to ``bad_lines/``; returns the misfits.
+
+    Misfits that have too few fields are in both.
+    """
+    parsed, bad, _ = _split_once(lines, out_dir, fmt)
+    parsed.write.parquet(f"{out_dir}/parsed")
+    return bad
 
 
 def ingest_delimited(

@@ -103,9 +103,8 @@ class KpiTables:
         return self.cut(("country", "medicine", "sugg_name"))
 
 
-def suite(facts: DataFrame, rules: ReportRules = ReportRules()) -> dict[str, DataFrame]:
+def suite(t: KpiTables) -> dict[str, DataFrame]:
     """The eleven KPI result tables of one run, by name."""
-    t = KpiTables(facts, rules, materialize=True)
     return {
         "overall": t.overall,
         "by_country": t.by_country,
@@ -115,9 +114,9 @@ def suite(facts: DataFrame, rules: ReportRules = ReportRules()) -> dict[str, Dat
         "by_country_month": t.by_country_month,
         "by_brand_usecase": t.by_medicine_usecase,
         "by_usecase": t.by_usecase,
-        "dismissal_reasons": dismissals.pareto(facts, rules.suite_top_reasons),
-        "dismissal_by_country": dismissals.share_within(facts, "country"),
-        "funnel": kpis.funnel(facts),
+        "dismissal_reasons": dismissals.pareto(t.facts, t.rules.suite_top_reasons),
+        "dismissal_by_country": dismissals.share_within(t.facts, "country"),
+        "funnel": kpis.funnel(t.facts),
     }
 
 
@@ -160,9 +159,9 @@ def callouts(t: KpiTables, rules: ReportRules = ReportRules()) -> DataFrame:
     return usecases.callouts(usecases.ranking_pages(t.by_medicine_usecase, rules.usecases), rules.usecases)
 
 
-def report_tables(facts: DataFrame, names: DataFrame, rules: ReportRules = ReportRules()) -> dict[str, DataFrame]:
+def report_tables(t: KpiTables, names: DataFrame) -> dict[str, DataFrame]:
     """The ranked, report-ready tables of one run, by name."""
-    t = KpiTables(facts, rules, materialize=True)
+    facts, rules = t.facts, t.rules
     kmu = t.by_medicine_usecase
     pareto = dismissals.pareto(facts, rules.top_reasons)
     labels = markets.labels(facts, names)

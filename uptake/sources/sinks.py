@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from uptake.session import stage, work_dir
+
 
 def write_facts(facts: DataFrame, out_dir: str) -> DataFrame:
     """Write the fact table as Parquet (``facts/``) and a CSV copy with header (``facts_csv/``).
@@ -61,10 +63,11 @@ def export_results(
 
     ``results`` maps a result name to a table, written under
     ``root/folder_of(name)``. Returns ``name``, ``rows``, ``written`` per
-    table. Results are small aggregates, so counting them first costs little.
+    table. Each result is computed once: it is staged, then counted and exported.
     """
     rows = []
-    for name, df in results.items():
+    for name, result in results.items():
+        df = stage(result, work_dir(spark, name))
         n = df.count()
         if n > 0:
             df.write.mode("overwrite").option("header", True).csv(os.path.join(root, folder_of(name)))
