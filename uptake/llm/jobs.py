@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake.llm import fill_in_middle
 from uptake.llm import license_spans as licenses
-from uptake.llm import mixing, near_duplicates, packing, quality_model, quality_rules, secret_scan, url_rules, vector_search
+from uptake.llm import mixing, near_duplicates, neighbour_graph, packing, quality_model, quality_rules, secret_scan, url_rules, vector_search
 from uptake.llm import piece_counts as pieces
 from uptake.sources.tables import read_table
 
@@ -81,6 +82,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_k(vectors).withColumn("score", F.col("score").cast("long"))
 
 
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the ten nearest embeddings to every hundredth one, from a neighbour graph."""
+    return neighbour_graph.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for filling in its middle, with digests of the result and of the text restored from it."""
+    out = fill_in_middle.rearranged(read_table(spark, data_dir, "documents"))
+    digest = lambda text: F.sha2(F.col(text).cast("binary"), 256).alias(f"{text}_sha256")
+    out = out.withColumn("restored", fill_in_middle.restored("output", "form"))
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("output"), digest("restored"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of each document and whether the quality rules keep it."""
     return quality_rules.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
