@@ -25,9 +25,10 @@ from uptake.config import FLAG_COLUMNS, AnomalyRules, IngestRules, ReportRules
 from uptake.functions.labels import clean_reason, split_product
 from uptake.functions.dates import period_label
 from uptake.functions.text import ellipsis, strip_ws
-from uptake.operators import anomalies, churn, cleaning, dismissals, kpis, markets, reach, responses, routing, timeliness, usecases
+from uptake.operators import anomalies, causes, churn, cleaning, dismissals, kpis, markets, reach, reason_variants as variants, responses, routing
+from uptake.operators import shifts, timeliness, transitions, usecases
 from uptake.operators.suggestion_types import dedup_type_map, filter_actionable
-from uptake.plans import audit, day_quality, incremental, ingest, market_reports, reporting, restatement
+from uptake.plans import audit, day_quality, incremental, ingest, market_reports, period_summaries, reporting, restatement
 from uptake.plans import facts as fact_plan
 from uptake.plans.store import SnapshotStore
 from uptake.sources import extracts, sinks
@@ -739,3 +740,59 @@ def extract_day_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing extract days, and damaged values per extract day."""
     names = read_table(spark, data_dir, MARKET_NAMES)
     return day_quality.extract_day_quality(read_table(spark, data_dir, VERSIONS), type_map(spark, data_dir), names, RULES)
+
+
+# ---------------------------------------------------------------- changes over time
+
+
+def _summaries(spark: SparkSession, data_dir: str, name: str, stored: str | None) -> DataFrame:
+    """The daily summaries ``stored`` by an earlier call or, without any, new ones from the facts."""
+    if stored:
+        return spark.read.parquet(stored)
+    return session.stage(getattr(period_summaries, name)(facts(spark, data_dir)), session.work_dir(spark, name))
+
+
+def reach_change(spark: SparkSession, data_dir: str, periods: DataFrame | None = None, stored: str | None = None) -> DataFrame:
+    """Customers that each market reached, lost and regained per quarter, or in any ``periods``.
+
+    ``stored`` names a folder of ``period_summaries.daily_reach``; the facts are then not read.
+    """
+    return period_summaries.reach_change(_summaries(spark, data_dir, "daily_reach", stored), periods)
+
+
+def action_delay_by_period(spark: SparkSession, data_dir: str, periods: DataFrame | None = None, stored: str | None = None) -> DataFrame:
+    """How long reps take to act, per market and month, quarter and year, or in any ``periods``.
+
+    ``stored`` names a folder of ``period_summaries.daily_delays``; the facts are then not read.
+    """
+    return period_summaries.action_delays(_summaries(spark, data_dir, "daily_delays", stored), periods)
+
+
+def action_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of suggestions still open after each number of days, per market and use case."""
+    last = read_table(spark, data_dir, VERSIONS).agg(F.max("generated_date")).first()[0]
+    return timeliness.open_shares(_folded(spark, data_dir), last)
+
+
+def adoption_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from which a market's acceptance rate lastingly rose or fell."""
+    return shifts.adoption_shifts(facts(spark, data_dir))
+
+
+def rate_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which medicines and use cases moved a market's rates in its latest month, by their mix or their own rates."""
+    return causes.rate_change_causes(_kpis(spark, data_dir).counters)
+
+
+def version_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often suggestions move between open, accepted and dismissed, per market, and how long it takes."""
+    raw = versions(spark, data_dir)
+    dated = cleaning.add_recency_from_texts(raw, RULES.date_columns)
+    states = cleaning.derive_funnel_flags(cleaning.coerce_flags(dated, FLAG_COLUMNS))
+    kept = fact_plan.clean_facts(raw, type_map(spark, data_dir), RULES)
+    return transitions.version_transitions(states, kept, ("recency", *fact_plan.LAKE_TIE_BREAK), RULES.guid)
+
+
+def reason_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One label for all spelling variants of each dismissal reason."""
+    return variants.reason_variants(facts(spark, data_dir).where("is_dismissed = 1"))

@@ -7,6 +7,7 @@ market or day with most of the rows is reduced before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ def _covering(value: str, percent: int) -> Column:
     return F.min(F.when(100 * F.col("_upto") >= percent * F.col("_of"), F.col(value))).cast("int")
 
 
+def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int, count: str, name: str) -> DataFrame:
+    """Per ``keys``: the ``count`` of rows, and as ``name`` the smallest value that ``percent`` percent of values don't exceed."""
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
+    shares = _with_running_share(counts, keys, value, "n")
+    return shares.groupBy(*keys).agg(F.sum("n").alias(count), _covering(value, percent).alias(name))
+
+
 def supersession_lag(
     versions: DataFrame, latest: DataFrame, guid: str = "guid", day: str = "generated_date", posted: str = "sugg_posted_date"
 ) -> DataFrame:
@@ -54,6 +62,11 @@ def supersession_lag(
     )
 
 
+def action_day() -> Column:
+    """Day of a rep's first action on a fact: the earliest of dismissal, response and completion."""
+    return F.least("dismissal_date", "response_date", "sugg_completion_date").cast("date")
+
+
 def response_times(facts: DataFrame, keys: Sequence[str] = ("country", "sugg_name")) -> DataFrame:
     """Days from posting to a rep's first action, per combination of non-null ``keys``.
 
@@ -62,8 +75,7 @@ def response_times(facts: DataFrame, keys: Sequence[str] = ("country", "sugg_nam
     than the suggestion's expiry.
     """
     acted = drop_null_keys(facts.where("is_adhered = 1"), keys)
-    action = F.least("dismissal_date", "response_date", "sugg_completion_date").cast("date")
-    delays = acted.withColumns({"_action": action, "delay": F.datediff(action, F.col("sugg_posted_date").cast("date"))})
+    delays = acted.withColumns({"_action": action_day(), "delay": F.datediff(action_day(), F.col("sugg_posted_date").cast("date"))})
     late = F.col("delay").isNotNull() & (F.col("_action") > F.col("sugg_expiry_date").cast("date"))
     counts = delays.groupBy(*keys, "delay").agg(F.count("*").alias("n"), F.count(F.when(late, 1)).alias("late"))
     return _with_running_share(counts, keys, "delay", "n").groupBy(*keys).agg(
@@ -91,3 +103,24 @@ def customer_pressure(facts: DataFrame, days: int = 30, most: int = 10) -> DataF
     return kpis.measures(bands, ["country", "recent_band"]).select(
         "country", "recent_band", "total_suggestions", "acceptance_rate_total", "dismissal_rate_total", "no_action_rate"
     )
+
+
+def open_shares(facts: DataFrame, last_day: date, keys: Sequence[str] = ("country", "sugg_name")) -> DataFrame:
+    """Share of suggestions still open after so many days, per combination of non-null ``keys``.
+
+    A Kaplan-Meier curve: suggestions that nobody has acted on by ``last_day`` count
+    as open for as long as they were watched, not as never acted on. One row per
+    number of ``days`` after which a suggestion was acted on. ``at_risk`` were open
+    until then. Facts acted on without a date of it, and those posted after ``last_day``, are left out.
+    """
+    posted = F.col("sugg_posted_date").cast("date")
+    acted = F.col("is_adhered") == 1
+    days = F.when(acted, F.greatest(F.datediff(action_day(), posted), F.lit(0))).otherwise(F.datediff(F.lit(last_day), posted))
+    # greatest() skips nulls, so an unknown day of action would count as 0 days.
+    known = F.when(~acted | action_day().isNotNull(), days)
+    timed = drop_null_keys(facts.withColumn("days", known), [*keys, "sugg_posted_date", "days"]).where("days >= 0")
+    counts = timed.groupBy(*keys, "days").agg(F.count("*").alias("n"), F.count(F.when(acted, 1)).alias("acted"))
+    group = Window.partitionBy(*keys)
+    steps = counts.withColumn("at_risk", F.sum("n").over(group.orderBy(F.desc("days")))).where("acted > 0")
+    share = F.product(1 - F.col("acted") / F.col("at_risk")).over(group.orderBy("days"))
+    return steps.select(*keys, F.col("days").cast("int").alias("days"), "at_risk", "acted", share.alias("open_share"))
