@@ -49,8 +49,8 @@ def calendar_periods(daily: DataFrame, *units: str) -> DataFrame:
     return found.select("period_start", F.date_sub(F.add_months("period_start", F.col("months")), 1).alias("period_end"))
 
 
-def _stretches(daily: DataFrame, spans: DataFrame, *merged: Column) -> tuple[DataFrame, DataFrame]:
-    """``daily`` merged between cuts, and ``spans`` with one row for each stretch from their day ``since`` to ``period_end``.
+def stretches(daily: DataFrame, spans: DataFrame, keys: Sequence[str], *merged: Column) -> tuple[DataFrame, DataFrame]:
+    """``daily`` merged per ``keys`` between cuts, and ``spans`` with one row for each stretch from their day ``since`` to ``period_end``.
 
     ``stretch`` is its first day; null stands for all days before the first cut.
     """
@@ -59,7 +59,7 @@ def _stretches(daily: DataFrame, spans: DataFrame, *merged: Column) -> tuple[Dat
     # ``cuts`` is a single row.
     placed = daily.join(F.broadcast(cuts)).withColumn("stretch", F.array_max(F.filter("cuts", lambda c: c <= F.col("day"))))
     covered = F.filter("cuts", lambda c: (c >= F.col("since")) & (c <= F.col("period_end")))
-    return placed.groupBy("country", "stretch").agg(*merged), spans.join(F.broadcast(cuts)).withColumn("stretch", F.explode(covered)).drop("cuts")
+    return placed.groupBy(*keys, "stretch").agg(*merged), spans.join(F.broadcast(cuts)).withColumn("stretch", F.explode(covered)).drop("cuts")
 
 
 def reach_change(daily: DataFrame, periods: DataFrame | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def reach_change(daily: DataFrame, periods: DataFrame | None = None) -> DataFram
     length = F.datediff("period_end", "period_start") + 1
     spans = periods.select("period_start", "period_end", F.date_sub("period_start", length).alias("since")).distinct()
     united = lambda sketch: F.theta_union_agg(sketch, LG_CUSTOMERS)
-    merged, parts = _stretches(daily, spans, F.sum("suggestions").alias("suggestions"), united("customers").alias("customers"))
+    merged, parts = stretches(daily, spans, ["country"], F.sum("suggestions").alias("suggestions"), united("customers").alias("customers"))
     earlier = Window.partitionBy("country").orderBy(F.asc_nulls_first("stretch")).rowsBetween(Window.unboundedPreceding, -1)
     merged = merged.withColumn("earlier", united("customers").over(earlier))
     inside = F.col("stretch") >= F.col("period_start")
@@ -101,7 +101,7 @@ def action_delays(daily: DataFrame, periods: DataFrame | None = None) -> DataFra
     periods = periods if periods is not None else calendar_periods(daily, "month", "quarter", "year")
     spans = periods.select("period_start", "period_end", F.col("period_start").alias("since")).distinct()
     join = F.kll_merge_agg_bigint("delays", DELAY_LEVELS).alias("delays")
-    merged, parts = _stretches(daily, spans, F.sum("timed").alias("timed"), join)
+    merged, parts = stretches(daily, spans, ["country"], F.sum("timed").alias("timed"), join)
     whole = merged.join(parts, "stretch").groupBy("country", "period_start", "period_end").agg(F.sum("timed").alias("timed"), join)
     at = lambda rank: F.kll_sketch_get_quantile_bigint("delays", F.lit(rank)).cast("int")
     return whole.select("country", "period_start", "period_end", "timed", at(0.5).alias("median_days"), at(0.95).alias("p95_days"))
