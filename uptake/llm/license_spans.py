@@ -3,13 +3,15 @@
 All runs of ``k`` words of all texts are joined to the runs of short templates.
 Hits on one diagonal (place in the text minus place in the template) belong
 together; neighbouring diagonals are merged, so a notice with a word more or
-less still counts as one span. A span's share of template runs decides.
+less still counts as one span. Each span is then verified: the share of template runs
+that follow each other in order decides.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def license_spans(
 
     Words are compared with A-Z in lower case; ``first`` and ``last`` are word
     places from 0. ``least`` is the share of a template's runs that a span of an
-    inexact template holds; exact ones hold all in one piece. Diagonals up to
+    inexact template holds in their order, each counted once; exact ones hold all in one piece. Diagonals up to
     ``drift`` words apart are merged. Documents without spans, and null or empty
     texts, have an empty list. The templates are a short list that the caller
     writes, so their runs are sent to every executor. Columns other than
@@ -88,7 +90,7 @@ def license_spans(
         .where("run IS NULL OR template IS NOT NULL")
     )
     diagonals = hits.groupBy("row", "doc_id", "template", "label", "exact", "runs", (F.col("at") - F.col("template_at")).alias("diagonal")).agg(
-        F.count("template").alias("votes"), F.max("at").alias("at"), F.min("at").alias("first_at")
+        F.count("template").alias("votes"), F.collect_list(F.struct("at", "template_at")).alias("hits")
     )
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order)
@@ -96,8 +98,11 @@ def license_spans(
     spans = (
         diagonals.withColumn("span", F.sum(begins.cast("int")).over(in_order))
         .groupBy("row", "doc_id", "template", "label", "exact", "runs", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("first_at").alias("first"), F.max("at").alias("last"))
-        .withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
+        .agg(F.max("votes").alias("votes"), F.flatten(F.collect_list("hits")).alias("hits"))
+        .withColumn("share", F.when(F.col("exact"), F.col("votes")).otherwise(F.size(F.array_distinct("hits.template_at"))) / F.col("runs"))
+        .where("template IS NULL OR share >= IF(exact, 1.0, %s)" % least)
+        .withColumn("held", _verified(drift)("hits.at", "hits.template_at"))
+        .select("*", "held.first", "held.last", (F.col("held.runs") / F.col("runs")).alias("score"))
         .where("template IS NULL OR score >= IF(exact, 1.0, %s)" % least)
     )
     found = F.struct("label", "exact", F.col("first").cast("long").alias("first"), (F.col("last") + k - 1).cast("long").alias("last"), "score")
@@ -107,6 +112,33 @@ def license_spans(
     ).drop("row")
 
 
+def longest_chain(places: list[int], template_places: list[int], drift: int) -> tuple[int, int, int]:
+    """Most template runs that follow each other in the text, and the first and last of their places.
+
+    From one run to the next, the text may have up to ``drift`` words more or fewer than the template.
+    """
+    ends: dict[int, tuple[int, int, int]] = {}
+    best = (0, 0, 0)
+    for at, place in sorted(zip(places, template_places)):
+        chain = (1, at, at)
+        for before, (runs, first, last) in ends.items():
+            if before < place and last < at and abs((at - place) - (last - before)) <= drift and runs >= chain[0]:
+                chain = (runs + 1, first, at)
+        ends[place] = chain
+        best = max(best, chain, key=lambda c: c[0])
+    return best
+
+
+def _verified(drift: int):
+    @F.pandas_udf("runs int, first int, last int")
+    def verified(places: pd.Series, template_places: pd.Series) -> pd.DataFrame:
+        # The row that stands for the document itself has a null template place, its length in front.
+        found = [(0, int(p[0]), int(p[0])) if pd.isna(t[0]) else longest_chain(p.tolist(), t.tolist(), drift) for p, t in zip(places, template_places)]
+        return pd.DataFrame(found, columns=["runs", "first", "last"])
+
+    return verified
+
+
 def license_summary(spans: DataFrame) -> DataFrame:
     """Per document: counts and places of the exact phrases, all labels, and the best score."""
     exact = F.filter("spans", lambda s: s["exact"])

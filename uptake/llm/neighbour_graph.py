@@ -105,11 +105,16 @@ def search(graph: DataFrame, queries: DataFrame, width: int = 300) -> DataFrame:
         views = _closest(views.withColumn("near", looked_up).drop("ahead"), found.select("no", "other", "d"), width)
 
 
-def _nodes(rows: DataFrame, ids: int) -> DataFrame:
-    """One row per different vector, with its smallest ``ids`` ids and its code."""
+def different_vectors(rows: DataFrame, ids: int) -> DataFrame:
+    """One row per different ``vector``, with the smallest ``ids`` of its ids; a large group of copies costs no more."""
     place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
     first = rows.select("vector", "vec_id", place.alias("place")).where(F.col("place") <= ids)
-    groups = first.groupBy("vector").agg(F.collect_set("vec_id").alias("ids"))
+    return first.groupBy("vector").agg(F.collect_set("vec_id").alias("ids"))
+
+
+def _nodes(rows: DataFrame, ids: int) -> DataFrame:
+    """Different vectors with their ids, a number and a code each."""
+    groups = different_vectors(rows, ids)
     scale = F.array_max(F.transform("vector", F.abs)).cast("double") / 127
     return groups.select(F.monotonically_increasing_id().alias("no"), "vector", "ids", scale.alias("scale"), _coded("vector").alias("code"))
 

@@ -8,6 +8,7 @@ piece is ever built.
 
 from __future__ import annotations
 
+import re
 from collections import deque
 from collections.abc import Iterable
 from functools import lru_cache
@@ -24,11 +25,15 @@ _KNOWN_WORDS = 500_000
 class PieceCounter:
     """Number of pieces that greedy longest match cuts a word into.
 
-    Pieces that begin with ``START`` begin words; all others continue them. A
-    word that the vocabulary can't spell counts as one unknown piece.
+    Pieces that begin with ``START`` begin words; all others continue them. Each
+    character that no piece holds counts as one piece, or as its bytes with ``as_bytes``, and the
+    rest of the word goes on after it. A part that the vocabulary can't spell counts as one unknown piece.
     """
 
-    def __init__(self, pieces: Iterable[str]):
+    def __init__(self, pieces: Iterable[str], as_bytes: bool = False):
+        pieces = list(pieces)
+        self._as_bytes = as_bytes
+        self._spelled = re.compile(f"([{re.escape(''.join(sorted(set().union(*pieces) - {START})))}]+)")
         self._next: list[dict[str, int]] = [{}, {}]  # node 0 begins words, node 1 continues them
         ends = {}
         for piece in pieces:
@@ -74,8 +79,21 @@ class PieceCounter:
         return count
 
     def _count(self, word: str) -> int:
-        node, count = 0, 0
-        for letter in word:
+        # Parts at even places hold unknown characters only, those at odd places known ones.
+        parts = self._spelled.split(word)
+        if len(parts) == 3 and not parts[0] and not parts[2]:
+            return self._count_part(word, 0)
+        count = self._popped[0] if parts[0] else 0
+        for i, part in enumerate(parts):
+            if i % 2:
+                count += self._count_part(part, int(i > 1 or bool(parts[0])))
+            else:
+                count += len(part.encode()) if self._as_bytes else len(part)
+        return count
+
+    def _count_part(self, part: str, node: int) -> int:
+        count = 0
+        for letter in part:
             while letter not in self._next[node]:
                 if self._fail[node] is None:
                     return 1
@@ -94,7 +112,8 @@ class PieceCounter:
 def _counter(path: str) -> PieceCounter:
     model = SentencePieceProcessor(model_file=path)
     special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)
-    return PieceCounter(model.id_to_piece(i) for i in range(model.get_piece_size()) if not special(i))
+    ids = range(model.get_piece_size())
+    return PieceCounter((model.id_to_piece(i) for i in ids if not special(i)), as_bytes=any(map(model.is_byte, ids)))
 
 
 def count_pieces(docs: DataFrame, vocabulary: str) -> DataFrame:

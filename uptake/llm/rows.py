@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable, Iterator
+from typing import Any
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from uptake.session import stage, work_dir
 
@@ -25,22 +30,47 @@ def with_row_key(df: DataFrame) -> DataFrame:
     """Add the columns ``ROW``: the row's file (hashed) and its position there.
 
     Ids can be null or repeated, so decisions are joined back to rows by this
-    key. A DataFrame that doesn't come from files is written first; one that has
-    the columns already keeps them.
+    key. Only rows straight from files have a place of their own there, so any other
+    DataFrame is written first; one that has the columns already keeps them.
     """
     if set(ROW) <= set(df.columns):
         return df
+    return (df if _is_scan(df) else staged(df, "rows")).withColumns(_row_key())
+
+
+def _is_scan(df: DataFrame) -> bool:
+    """Whether ``df`` only selects columns and filters rows of files."""
     try:
-        keyed = df.withColumns(_row_key())
+        df.select("_metadata.row_index")
     except AnalysisException:
-        keyed = staged(df, "rows").withColumns(_row_key())
-    return keyed
+        return False
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    return plan.children().isEmpty()
 
 
 def _row_key() -> dict[str, Column]:
     return {ROW[0]: F.xxhash64("_metadata.file_path"), ROW[1]: F.col("_metadata.row_index")}
 
 
+def per_text(df: DataFrame, function: Callable[[str | None], Any], name: str, kind: T.DataType, text: str = "text", rows: int = 200) -> DataFrame:
+    """``df`` with ``name``, the value of ``function``, in place of its column ``text``.
+
+    A task holds one text as a Python object at a time, and the values of ``rows`` texts.
+    """
+    kept = [f for f in df.schema.fields if f.name != text]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                values = pa.array([function(t.as_py()) for t in part.column(text)], to_arrow_type(kind))
+                yield pa.RecordBatch.from_arrays([*[part.column(f.name) for f in kept], values], [*[f.name for f in kept], name])
+
+    return df.mapInArrow(apply, T.StructType([*kept, T.StructField(name, kind)]))
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z, and no other letters, in lower case."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
