@@ -16,17 +16,17 @@ from __future__ import annotations
 from math import comb
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from uptake.llm.components import connected_components
-from uptake.llm.rows import ROW, staged, with_row_key
+from uptake.llm.rows import ROW, per_text, staged, with_row_key
+from uptake.operators.components import connected_components
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
+_PRINT = T.StructType().add("n", T.LongType()).add("print", T.BinaryType()).add("sketch", T.ArrayType(T.LongType()))
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -67,7 +67,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, size: in
     """
     need = least_overlap(size, percent / 100)
     docs = with_row_key(docs).select(*ROW, "doc_id", "text")
-    prints = staged(docs.select(*ROW, "doc_id", _printer(words, size)("text").alias("p")).select(*ROW, "doc_id", "p.*"), "prints")
+    prints = staged(per_text(docs, _printer(words, size), "p", _PRINT).select(*ROW, "doc_id", "p.*"), "prints")
 
     sets = staged(
         prints.where("n > 0")
@@ -77,37 +77,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, size: in
         "shingle-sets",
     )
     index = staged(_inverted(sets, need, percent), "index")
-    full = staged(
-        docs.join(sets.join(index, "no", "left_semi").select("no", "n", "row.*"), list(ROW))
-        .select("no", "n", _shingler(words)("text").alias("shingles")),
-        "full-sets",
-    )
+    compared = docs.join(sets.join(index, "no", "left_semi").select("no", "n", "row.*"), list(ROW)).select("no", "n", "text")
+    full = staged(per_text(compared, lambda text: shingle_set(text, words), "shingles", T.ArrayType(T.LongType())), "full-sets")
     links = staged(_links(index, sets, full, percent, size, need), "links")
     roots = sets.join(connected_components(links), F.col("no") == F.col("node"), "left")
     return _per_row(prints, roots.select("print", F.coalesce("root", "no").alias("root")))
 
 
 def _printer(words: int, size: int):
-    kind = T.StructType().add("n", "long").add("print", "binary").add("sketch", T.ArrayType(T.LongType()))
-
-    @F.pandas_udf(kind)
-    def prints(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(t, words) for t in texts]
-        return pd.DataFrame({
-            "n": [len(s) for s in sets],
-            "print": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-            "sketch": [s[:size] for s in sets],
-        })
-
-    return prints
-
-
-def _shingler(words: int):
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, words) for t in texts])
+    def describe(text: str | None) -> dict:
+        shingles = shingle_set(text, words)
+        # A list of its own: a slice would keep all shingles in memory.
+        return {"n": len(shingles), "print": xxhash.xxh3_128_digest(shingles.tobytes()), "sketch": shingles[:size].tolist()}
 
-    return shingles
+    return describe
 
 
 def _inverted(sets: DataFrame, need: int, percent: int) -> DataFrame:

@@ -18,9 +18,10 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from uptake.llm.rows import staged
+from uptake.llm.rows import per_text, staged
 
 ID_BYTES = 4
 
@@ -61,10 +62,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     """
     end = end_id.to_bytes(ID_BYTES, "little")
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(tokenizer)
-        return pd.Series([encoder(t or "") + end for t in texts])
+    def encode(text: str | None) -> bytes:
+        return _encoder(tokenizer)(text or "") + end
 
     def piece(i: Column) -> Column:
         start = F.when(i == 0, 0).otherwise(F.col("first") + (i - 1) * capacity)
@@ -76,7 +75,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
 
     total = (F.octet_length("ids") / ID_BYTES).cast("int")
     return (
-        docs.select("doc_id", encode("text").alias("ids"))
+        per_text(docs.select("doc_id", "text"), encode, "ids", T.BinaryType())
         .select("doc_id", "ids", total.alias("total"))
         .withColumn("first", (F.col("total") - 1) % capacity + 1)
         .select("doc_id", F.transform(F.sequence(F.lit(0), F.expr(f"(total - first) div {capacity}").cast("int")), piece).alias("pieces"))

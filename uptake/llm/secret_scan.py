@@ -16,11 +16,13 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from uptake.llm.rows import ROW, staged, with_row_key
 
@@ -50,6 +52,7 @@ _STANDS_FOR = re.compile(
 _CREDENTIAL = re.compile(r"api|auth|bearer|credential|key|passw|pwd|secret|token", re.I)
 _DIGEST = re.compile(r"build|checksum|commit|digest|etag|hash|md5|order|ref|revision|sha\d*|trace|uuid|version", re.I)
 _HARMLESS_PATH = re.compile(r"(^|[/_.\-])(docs?|examples?|fixtures?|lock|samples?|sum|tests?)([/_.\-]|$)", re.I)
+_CANDIDATES = T.ArrayType(T.StructType().add("start", T.IntegerType()).add("length", T.IntegerType()).add("inputs", T.ArrayType(T.DoubleType())))
 _KINDS = str.maketrans(
     string.ascii_lowercase + string.ascii_uppercase + string.digits, "a" * 26 + "A" * 26 + "0" * 10
 )
@@ -248,16 +251,18 @@ def find_secrets(
     model = train_forest(docs.sparkSession, findings or starter_findings(), dictionary)
     where = F.col(path).cast("string") if path else F.lit(None).cast("string")
 
-    @F.pandas_udf("array<struct<start:int,length:int,inputs:array<double>>>")
-    def candidates(texts: pd.Series, paths: pd.Series) -> pd.Series:
+    @F.arrow_udf(_CANDIDATES)
+    def candidates(texts: pa.Array, paths: pa.Array) -> pa.Array:
         words = load_dictionary(dictionary)
-        return pd.Series([
-            [
+
+        def found(text: str, p: str | None) -> list[dict]:
+            return [
                 {"start": start, "length": end - start, "inputs": describe(text[start:end], _line_before(text, start), p, words)}
-                for start, end in propose(text or "")
+                for start, end in propose(text)
             ]
-            for text, p in zip(texts, paths)
-        ])
+
+        # One text as a Python object at a time.
+        return pa.array([found(text.as_py() or "", p.as_py()) for text, p in zip(texts, paths)], to_arrow_type(_CANDIDATES))
 
     found = with_row_key(docs).select(*ROW, "doc_id", F.inline(candidates("text", where)))
     judged = model.transform(found.withColumn("features", array_to_vector("inputs")))
@@ -285,12 +290,20 @@ def _line_before(text: str, start: int) -> str:
 def mask_secrets(docs: DataFrame, dictionary: str, mask: str = "[SECRET]", **settings) -> DataFrame:
     """``docs`` with every secret replaced by ``mask``; all rows and columns stay."""
     keyed = with_row_key(docs)
-    spans = find_secrets(keyed, dictionary, **settings).groupBy(*ROW).agg(
-        F.reverse(F.sort_array(F.collect_list(F.struct("start", "length")))).alias("_spans")
+    spans = staged(
+        find_secrets(keyed, dictionary, **settings).groupBy(*ROW).agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_spans")),
+        "secrets",
     )
-    masked = F.aggregate(
-        "_spans", F.col("text"),
-        lambda text, s: F.concat(F.substring(text, F.lit(1), s["start"]), F.lit(mask), F.substring(text, s["start"] + s["length"] + 1, F.length(text))),
-    )
-    joined = keyed.join(staged(spans, "secrets"), list(ROW), "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+
+    @F.arrow_udf(T.StringType())
+    def masked(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
+        return pa.array([without(t.as_py(), s.as_py(), n.as_py(), mask) for t, s, n in zip(texts, starts, lengths)], pa.string())
+
+    found = keyed.join(spans, list(ROW)).withColumn("text", masked("text", "_spans.start", "_spans.length"))
+    return keyed.join(spans, list(ROW), "left_anti").select(*docs.columns).unionByName(found.select(*docs.columns))
+
+
+def without(text: str, starts: list[int], lengths: list[int], mask: str) -> str:
+    """``text`` with ``mask`` in place of each span; spans are in order and don't overlap."""
+    ends = [0, *[start + length for start, length in zip(starts, lengths)]]
+    return mask.join(text[end:start] for end, start in zip(ends, [*starts, len(text)]))
