@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +22,7 @@ from uptake.llm.rows import staged
 #: Letters of Latin-1 text, A-Z being in lower case already.
 LETTERS = re.compile("[a-zÀ-ÿ]+")
 #: Characters from which on a text's words are not listed at once, and distinct words held by a task.
-LONG_TEXT, HELD = 1 << 20, 200_000
+LONG_TEXT, HELD = 1 << 18, 100_000
 
 
 def count_words(docs: DataFrame, least_length: int = 5, least_count: int = 3) -> DataFrame:
@@ -32,22 +33,22 @@ def count_words(docs: DataFrame, least_length: int = 5, least_count: int = 3) ->
     rows count each time.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                lower = text.encode().lower().decode()  # on bytes, this acts on ASCII only
+            for text in batch.column("text"):
+                lower = text.as_py().encode().lower().decode()  # on bytes, this acts on ASCII only
                 found.update(LETTERS.findall(lower) if len(lower) < LONG_TEXT else (m[0] for m in LETTERS.finditer(lower)))
                 if len(found) > HELD:
                     yield _table(found)
                     found.clear()
         yield _table(found)
 
-    def _table(found: Counter[str]) -> pd.DataFrame:
-        long_enough = [(word, n) for word, n in found.items() if len(word) >= least_length]
-        return pd.DataFrame(long_enough, columns=["word", "n"]).astype({"n": "int64"})
+    def _table(found: Counter[str]) -> pa.RecordBatch:
+        words = [word for word in found if len(word) >= least_length]
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([found[w] for w in words], pa.int64())], ["word", "n"])
 
-    counts = docs.where("text IS NOT NULL").select("text").mapInPandas(count, "word string, n long")
+    counts = docs.where("text IS NOT NULL").select("text").mapInArrow(count, "word string, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
