@@ -28,7 +28,7 @@ from uptake.functions.text import ellipsis, strip_ws
 from uptake.operators import anomalies, causes, churn, cleaning, dismissals, kpis, markets, reach, reason_variants as variants, responses, routing
 from uptake.operators import shifts, timeliness, transitions, usecases
 from uptake.operators.suggestion_types import dedup_type_map, filter_actionable
-from uptake.plans import audit, day_quality, incremental, ingest, market_reports, period_summaries, reporting, restatement
+from uptake.plans import audit, day_quality, incremental, ingest, market_reports, period_summaries, reporting, restatement, withdrawal
 from uptake.plans import facts as fact_plan
 from uptake.plans.store import SnapshotStore
 from uptake.sources import extracts, sinks
@@ -184,6 +184,19 @@ def ingest_delimited_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_delimited(lines(spark, data_dir), type_map(spark, data_dir), out).facts
 
 
+def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the delimited extract files, write the fact table, and account for every line of every file."""
+    out = session.work_dir(spark, "ingest_reconciliation")
+    return ingest.ingest_reconciled(lines(spark, data_dir), type_map(spark, data_dir), out).files
+
+
+def withdraw_extract_days(spark: SparkSession, data_dir: str, start: str = "2025-03-01", end: str = "2025-03-31") -> DataFrame:
+    """Write the fact table without the extract days from ``start`` to ``end``, and list the suggestions whose fact changes."""
+    days = F.col("generated_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    out = session.work_dir(spark, "withdraw_extract_days")
+    return withdrawal.withdraw(versions(spark, data_dir), type_map(spark, data_dir), days, out, RULES).changes
+
+
 def ingest_mixed_folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Clean a landing ``folder`` of text and Parquet extracts, and write the fact table and quarantine list."""
     out = session.work_dir(spark, "ingest_mixed_folder")
@@ -684,6 +697,11 @@ def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.kpi_restatement(versions(spark, data_dir), type_map(spark, data_dir), RULES)
 
 
+def anomaly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalies as of every past month's end, and since when each has lasted."""
+    return restatement.anomaly_history(versions(spark, data_dir), type_map(spark, data_dir), RULES, ANOMALY)
+
+
 def usecase_report_pages(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
     """Every use-case page of the report with its rates, call-outs and the model's reasons."""
     pages = usecases.ranking_pages(_kpis(spark, data_dir, materialize=True).by_medicine_usecase, REPORT.usecases)

@@ -168,6 +168,27 @@ def report(parts: Sequence[DataFrame], scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
+#: Names of the default rules' groups, in the order of their ``_rule`` numbers from 1.
+RULE_GROUPS = ("month", "market_month", "market", "medicine")
+
+
+def default_rules(
+    by_month: DataFrame,
+    by_market_month: DataFrame,
+    by_market: DataFrame,
+    by_medicine: DataFrame,
+    rules: AnomalyRules = AnomalyRules(),
+    scope: Sequence[str] = (),
+) -> list[DataFrame]:
+    """Anomalies of the twelve default rules, one table for each of ``RULE_GROUPS``."""
+    return [
+        zscore(by_month, rules.monthly_metrics, "month", None, scope, rules, rule_id=1),
+        zscore(by_market_month, rules.market_month_metrics, "month", "country", scope, rules, rule_id=2),
+        thresholds(by_market, "country", rules.market_thresholds, scope, rule_id=3),
+        thresholds(by_medicine, "medicine", rules.medicine_thresholds, scope, rule_id=4),
+    ]
+
+
 def default_report(
     by_month: DataFrame,
     by_market_month: DataFrame,
@@ -177,15 +198,7 @@ def default_report(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """The twelve default rules over the four KPI tables they read, in one ordered list."""
-    return report(
-        [
-            zscore(by_month, rules.monthly_metrics, "month", None, scope, rules, rule_id=1),
-            zscore(by_market_month, rules.market_month_metrics, "month", "country", scope, rules, rule_id=2),
-            thresholds(by_market, "country", rules.market_thresholds, scope, rule_id=3),
-            thresholds(by_medicine, "medicine", rules.medicine_thresholds, scope, rule_id=4),
-        ],
-        scope,
-    )
+    return report(default_rules(by_month, by_market_month, by_market, by_medicine, rules, scope), scope)
 
 
 def top(report_rows: DataFrame, n: int = 12, width: int = 85) -> DataFrame:

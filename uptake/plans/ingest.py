@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.config import ExtractFormat, IngestRules
+from uptake.operators.suggestion_types import filter_actionable
+from uptake.plans import facts as fact_plan
 from uptake.plans.facts import FILE_TIE_BREAK, LAKE_TIE_BREAK, clean_facts
 from uptake.session import stage
 from uptake.sources import extracts
@@ -105,6 +107,49 @@ def ingest_delimited(
     return DelimitedRun(write_facts(facts, out_dir), bad, skipped)
 
 
+class ReconciledRun(NamedTuple):
+    """The written facts, and per file what became of each of its lines."""
+
+    facts: DataFrame
+    files: DataFrame
+
+
+def ingest_reconciled(
+    lines: DataFrame,
+    type_map_ordered: DataFrame,
+    out_dir: str,
+    fmt: ExtractFormat = ExtractFormat(),
+    rules: IngestRules = IngestRules(),
+) -> ReconciledRun:
+    """`ingest_delimited` that accounts for every line of every file.
+
+    After the header, each line is either ``blank``, ``dropped`` (too many fields),
+    ``superseded`` by another version of its suggestion, in whichever file,
+    ``not_actionable``, or one of the ``facts``. ``padded`` lines (too few fields)
+    are among the last three. All counts are taken from the tables that this
+    run wrote, so a repeated task can't distort them. Dropped and padded
+    lines are written as they came to ``misfit_lines/action=dropped`` and ``action=padded``.
+    """
+    if extracts.matching_files(lines, fmt).isEmpty():
+        raise NoInputError(f"no extract file matches {fmt.pattern}")
+    parsed, bad, _ = _split_once(lines, out_dir, fmt)
+    lines.join(bad, ["file_name", "line_no"]).write.partitionBy("action").parquet(f"{out_dir}/misfit_lines")
+    kept = stage(fact_plan.typed(fact_plan.latest(parsed, rules, FILE_TIE_BREAK), type_map_ordered, rules), f"{out_dir}/kept_lines")
+    actionable = filter_actionable(kept, rules.actionable_types)
+    facts = write_facts(fact_plan.finish(actionable, rules).drop("line_no"), out_dir)
+
+    per_file = lambda df, name: df.groupBy(F.col("_source_file").alias("file_name")).agg(F.count("*").alias(name))
+    actions = bad.groupBy("file_name").agg(*[F.count_if(F.col("action") == a).alias(a) for a in ("dropped", "padded")])
+    counts = [extracts.line_counts(lines, fmt), actions, per_file(parsed, "parsed"), per_file(kept, "kept"), per_file(facts, "facts")]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    total = stacked.groupBy("file_name").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in stacked.columns[1:]])
+    superseded, not_actionable = F.col("parsed") - F.col("kept"), F.col("kept") - F.col("facts")
+    return ReconciledRun(facts, total.select(
+        "file_name", "lines", "blank", "dropped", "padded",
+        superseded.alias("superseded"), not_actionable.alias("not_actionable"), "facts",
+    ))
+
+
 def ingest_folder(
     spark: SparkSession,
     folder: str,
