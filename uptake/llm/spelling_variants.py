@@ -2,7 +2,8 @@
 
 Words are compared by pivotal bigrams. One edit spoils at most one of two disjoint
 bigrams, so each word is looked up by its two rarest disjoint ones among the three
-rarest bigrams, the prefix, of the others. What those find is then verified.
+rarest bigrams, the prefix, of the others, at nearly the same place. One edit also leaves one
+half of a word whole, so that must be equal too. What those find is then verified.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def count_words(docs: DataFrame, least_length: int = 5, least_count: int = 3) ->
 
 
 def spelling_variants(words: DataFrame, factor: int = 2) -> DataFrame:
-    """The frequent form of every word, from ``words`` (``word``, ``n``), each word once and of three characters or more.
+    """The frequent form of every word, from ``words`` (``word``, ``n``), each word once and of four characters or more.
 
     Two words are near if one inserted, deleted or replaced character makes them
     equal. ``form`` is the near word with the greatest ``n``, ties to the first in
@@ -95,14 +96,25 @@ def near_words(words: DataFrame) -> DataFrame:
     prefix = F.filter("grams", lambda g: F.struct(g["uses"], g["gram"]) <= F.col("last"))
     ranked = staged(ranked.select("word", "size", "last", prefix.alias("prefix")), "ranked-words")
 
-    index = ranked.select("word", "size", "last", F.inline("prefix")).select("word", "size", "last", "gram", "at")
+    index = _by_half(ranked.select("word", "size", "last", F.inline("prefix"), F.col("size").alias("other")))
     chosen = ranked.withColumn("pivots", _pivots("prefix.at", "prefix.uses"))
     pivots = chosen.select("word", "size", "last", F.inline(F.filter("prefix", lambda g: F.array_contains("pivots", g["at"]))))
-    around = lambda column: F.explode(F.array(*[F.col(column) + i for i in (-1, 0, 1)])).alias(column)
-    probes = pivots.select("word", "last", "gram", "size", around("at")).select("word", "last", "gram", "at", around("size"))
-    found = probes.alias("p").join(index.alias("i"), ["gram", "at", "size"]).where("p.last <= i.last AND p.word != i.word")
-    pairs = found.select(F.least("p.word", "i.word").alias("a"), F.greatest("p.word", "i.word").alias("b")).distinct()
-    return pairs.where(F.levenshtein("a", "b", 1) == 1)
+    probes = _by_half(pivots.withColumn("other", F.explode(F.array(*[F.col("size") + i for i in (-1, 0, 1)]))))
+    found = probes.alias("p").join(index.alias("i"), "half").where("p.last <= i.last AND p.word != i.word AND abs(p.at - i.at) <= 1")
+    pairs = found.select(F.least("p.word", "i.word").alias("a"), F.greatest("p.word", "i.word").alias("b"))
+    return pairs.where(F.levenshtein("a", "b", 1) == 1).distinct()
+
+
+def _by_half(grams: DataFrame) -> DataFrame:
+    """Two rows for each bigram of a word: ``half`` stands for the bigram and either half of a near word of ``other`` characters.
+
+    One edit leaves one half whole, so the word begins or ends with it.
+    """
+    middle = F.floor(F.col("other") / 2).cast("int")
+    begin = F.substring("word", F.lit(1), middle)
+    end = F.substring("word", F.col("size") - F.col("other") + middle + 1, F.col("size"))
+    halves = F.array(*[F.xxhash64("gram", "other", F.lit(side), text) for side, text in (("begin", begin), ("end", end))])
+    return grams.select("word", "last", "at", F.explode(halves).alias("half"))
 
 
 def pivots(places: list[int], uses: list[int]) -> list[int]:
