@@ -20,7 +20,7 @@ from uptake.llm.piece_counts import START, PieceCounter, count_pieces
 from uptake.llm.quality_model import score_quality
 from uptake.llm.quality_rules import cover, judge, keep_good, text_statistics
 from uptake.llm.secret_scan import find_secrets, mask_secrets, without
-from uptake.llm.url_rules import judge_urls, mine_rules
+from uptake.llm.url_rules import holding, judge_urls, mine_rules
 from uptake.llm.vector_search import candidates, top_k
 
 SCHEMA = "doc_id long, text string, source string, size string, component_id string"
@@ -312,6 +312,12 @@ def test_rare_kinds_of_blocked_urls_get_rules(spark):
     assert sorted(r.page_id for r in found.collect()) == list(range(len(common), len(common) + len(rare)))
 
 
+def test_mining_sends_no_table_of_urls_to_every_machine(spark):
+    """URLs written to files look smaller than the tokens that they hold."""
+    index = holding(spark.range(1).select(F.array(F.lit("a")).alias("tokens")), spark.range(1).select(F.array(F.lit("a")).alias("rule")))
+    assert "Broadcast" not in index._jdf.queryExecution().executedPlan().toString() and index.count() == 1
+
+
 def test_late_path_tokens_are_mined(spark):
     start = "/" + "/".join(f"part{i}x" for i in range(14))
     urls = [("site.net", f"{start}/{'bad' if i % 2 else 'good'}/{i}", bool(i % 2), True) for i in range(40)]
