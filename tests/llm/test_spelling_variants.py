@@ -62,3 +62,10 @@ def test_words_are_counted_over_whole_texts(spark, monkeypatch):
     want = Counter(w for t in lower for w in re.findall("[a-zÀ-ÿ]+", t))
     got = {r["word"]: r["n"] for r in sv.count_words(docs).collect()}
     assert got == {w: n for w, n in want.items() if len(w) >= 5 and n >= 3}
+
+
+def test_bigrams_of_words_are_not_sent_to_every_machine(spark):
+    """Words written to files look smaller than the bigrams that they hold."""
+    pairs = sv.near_words(spark.createDataFrame([("letter",), ("leter",)], "word string"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("leter", "letter")]

@@ -26,6 +26,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return stage(df, work_dir(df.sparkSession, name))
 
 
+def sorted_join(rows: DataFrame, others: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join by sorting both sides, for tables that grow with the input.
+
+    Spark goes by the size of the compressed files and doesn't count the rows that ``explode``
+    adds. It would take such tables for small ones, and collect them in the driver.
+    """
+    return rows.join(others.hint("merge"), on, how)
+
+
 def with_row_key(df: DataFrame) -> DataFrame:
     """Add the columns ``ROW``: the row's file (hashed) and its position there.
 

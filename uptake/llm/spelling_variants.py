@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from uptake.llm.rows import staged
+from uptake.llm.rows import sorted_join, staged
 
 #: Letters of Latin-1 text, A-Z being in lower case already.
 LETTERS = re.compile("[a-zÀ-ÿ]+")
@@ -66,19 +66,19 @@ def spelling_variants(words: DataFrame, factor: int = 2) -> DataFrame:
     words = staged(words.where("word IS NOT NULL").select("word", "n"), "words")
     pairs = staged(near_words(words), "near-words")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = both.join(words.select(F.col("word").alias("b"), F.col("n").alias("near_n")), "b").groupBy(F.col("a").alias("word")).agg(
+    near = sorted_join(both, words.select(F.col("word").alias("b"), F.col("n").alias("near_n")), "b").groupBy(F.col("a").alias("word")).agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("minus"), F.col("b").alias("form"))).alias("best")
     )
     taken = -F.col("best.minus") >= factor * F.col("n")
     formed = staged(
-        words.join(near, "word", "left").select(
+        sorted_join(words, near, "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
             F.when(taken, F.col("best.form")).alias("form"), F.when(taken, -F.col("best.minus")).alias("form_n"),
         ),
         "forms",
     )
     roots = _roots(formed.where("form IS NOT NULL").select("word", F.col("form").alias("root")))
-    return formed.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return sorted_join(formed, roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def near_words(words: DataFrame) -> DataFrame:
     )
     frequency = grams.groupBy("gram").agg(F.count("*").alias("uses"))
     by_rarity = F.sort_array(F.collect_list(F.struct("uses", "gram", "at")))
-    ranked = grams.join(frequency, "gram").groupBy("word", "size").agg(by_rarity.alias("grams"))
+    ranked = sorted_join(grams, frequency, "gram").groupBy("word", "size").agg(by_rarity.alias("grams"))
     # The prefix holds every place of its last bigram, or an equal one elsewhere could be missed.
     last = F.element_at("grams", F.least(F.lit(3), F.size("grams")))
     ranked = ranked.withColumn("last", F.struct(last["uses"].alias("uses"), last["gram"].alias("gram")))
@@ -100,7 +100,7 @@ def near_words(words: DataFrame) -> DataFrame:
     chosen = ranked.withColumn("pivots", _pivots("prefix.at", "prefix.uses"))
     pivots = chosen.select("word", "size", "last", F.inline(F.filter("prefix", lambda g: F.array_contains("pivots", g["at"]))))
     probes = _by_half(pivots.withColumn("other", F.explode(F.array(*[F.col("size") + i for i in (-1, 0, 1)]))))
-    found = probes.alias("p").join(index.alias("i"), "half").where("p.last <= i.last AND p.word != i.word AND abs(p.at - i.at) <= 1")
+    found = sorted_join(probes.alias("p"), index.alias("i"), "half").where("p.last <= i.last AND p.word != i.word AND abs(p.at - i.at) <= 1")
     pairs = found.select(F.least("p.word", "i.word").alias("a"), F.greatest("p.word", "i.word").alias("b"))
     return pairs.where(F.levenshtein("a", "b", 1) == 1).distinct()
 
@@ -143,7 +143,7 @@ def _roots(links: DataFrame) -> DataFrame:
     while True:
         links = staged(links, "roots")
         onward = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        further = links.join(onward, "root", "left")
+        further = sorted_join(links, onward, "root", "left")
         if further.where("next IS NOT NULL").isEmpty():
             return links
         links = further.select("word", F.coalesce("next", "root").alias("root"))

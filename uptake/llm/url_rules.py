@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.llm.rows import staged
+from uptake.llm.rows import sorted_join, staged
 
 
 class UrlRule(NamedTuple):
@@ -73,7 +73,7 @@ def mine_rules(labelled: DataFrame, least: int = 2, confidence: float = 0.9) ->
     tokens = staged(tokens.select("token", "n", is_sure.alias("sure")), "blocked-tokens")
 
     blocked = kinds.where("n > 0").select("kind", F.col("n").alias("urls"), F.explode("tokens").alias("token"))
-    best = _by_key(blocked, tokens, "token").groupBy("kind", "urls").agg(
+    best = sorted_join(blocked, tokens, "token").groupBy("kind", "urls").agg(
         F.max_by(F.when(F.col("sure"), F.col("token")), F.struct("sure", "n", "token")).alias("token"), F.collect_list("token").alias("tokens")
     )
     best = staged(best, "url-baskets")
@@ -90,7 +90,7 @@ def _token_sets(kinds: DataFrame, rest: DataFrame, least: int, is_sure: Column)
     sums = [F.sum(F.xxhash64("kind", F.lit(i)).cast("decimal(38,0)")).alias(f"sum{i}") for i in (1, 2)]
     where = held.groupBy("token").agg(F.sum("urls").alias("urls"), *sums).where(F.col("urls") >= least)
     items = where.select("token", F.sort_array(F.collect_list("token").over(Window.partitionBy("urls", "sum1", "sum2"))).alias("item"))
-    baskets = _by_key(held, items, "token").groupBy("kind", "urls").agg(F.collect_set("item").alias("items"))
+    baskets = sorted_join(held, items, "token").groupBy("kind", "urls").agg(F.collect_set("item").alias("items"))
     # More than ``least`` URLs of a kind don't change which sets are frequent.
     copies = F.explode(F.sequence(F.lit(1), F.least("urls", F.lit(least)).cast("int")))
     baskets = staged(baskets.select("kind", "items", copies.alias("copy")), "url-items")
@@ -102,26 +102,17 @@ def _token_sets(kinds: DataFrame, rest: DataFrame, least: int, is_sure: Column)
     sets = staged(sets.select(F.array_sort(F.flatten("items")).alias("rule")), "token-sets")
     matched = holding(kinds, sets)
     sure = matched.groupBy("rule").agg(F.sum("n").alias("n"), F.sum("of").alias("of")).where(is_sure)
-    matched = holding(kinds.join(baskets.select("kind").hint("merge"), "kind", "left_semi").select("kind", "tokens"), sure)
-    choices = _by_key(matched, sure.select("rule", "n"), "rule")
+    matched = holding(sorted_join(kinds, baskets.select("kind"), "kind", "left_semi").select("kind", "tokens"), sure)
+    choices = sorted_join(matched, sure.select("rule", "n"), "rule")
     return choices.groupBy("kind").agg(F.max_by("rule", F.struct("n", -F.size("rule"), "rule")).alias("rule")).select("rule").distinct()
 
 
-def _by_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Join on ``key`` by sorting both sides.
-
-    Spark doesn't count the rows that ``explode`` adds, so it would take large sides for small
-    ones and send them to every machine.
-    """
-    return rows.join(others.hint("merge"), key)
-
-
 def holding(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """``rows`` whose ``tokens`` hold all of a ``rule``, with that rule; rules are looked up by their rarest token among ``rules``."""
     listed = rules.select("rule", F.explode("rule").alias("token"))
     often = listed.groupBy("token").agg(F.count("*").alias("rules"))
-    index = _by_key(listed, often, "token").groupBy("rule").agg(F.min(F.struct("rules", "token"))["token"].alias("token"))
-    found = _by_key(rows.withColumn("token", F.explode("tokens")), index, "token")
+    index = sorted_join(listed, often, "token").groupBy("rule").agg(F.min(F.struct("rules", "token"))["token"].alias("token"))
+    found = sorted_join(rows.withColumn("token", F.explode("tokens")), index, "token")
     return found.where(F.size(F.array_except("rule", "tokens")) == 0).drop("token")
 
 
