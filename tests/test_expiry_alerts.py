@@ -44,3 +44,14 @@ def test_each_suggestion_is_alerted_once_whatever_the_batches(spark, sf0001, tmp
     got = expiry_alerts.alerts(spark, store).collect()
     assert len(got) == len(want) > 100
     assert {r["guid"]: (number(r["alert_date"]), number(r["expiry_date"]), r["country"]) for r in got} == want
+
+
+def test_suggestions_are_followed_without_python(spark):
+    """What batch 0 kept of ``a`` brings no alert, as batch 1 settled it before its day was over."""
+    version = lambda day, ignored, expiry: (day, day, "f", 0, ignored, expiry, "DE", "s", "h", "r")
+    rows = [("a", 0, 1, None, *version(1, True, 9)), ("a", 1, 4, None, *version(4, False, 9)), ("a", 2, 5, None, *version(5, True, 8)), ("b", 0, 1, None, *version(1, True, 7))]
+    schema = ("guid string, batch int, at int, alert_day int, recency long, day int, file string, row long, ignored boolean, expiry int, "
+              "country string, sugg_name string, hcp_id string, rep_id string")
+    found = expiry_alerts._follow(spark.createDataFrame(rows, schema), 2, 6, 3)
+    assert sorted((r.guid, r.at, r.alert_day) for r in found.collect()) == [("a", 5, 5), ("b", 1, 4)]
+    assert "Pandas" not in found._jdf.queryExecution().executedPlan().toString()

@@ -1,22 +1,22 @@
 """Alerts for suggestions that are about to expire and that nobody has acted on.
 
-The stream keeps the latest version of every suggestion and the day on which it is
-due for an alert. It is alerted once that day is over without a version that settles or
+The stream keeps the latest version of every suggestion, from which follows the day on which
+it is due for an alert. It is alerted once that day is over without a version that settles or
 postpones it. A day is over when the stream brings a later one, or when ``close_day`` says so,
-whatever batches its rows came in. Extract days must arrive in order.
+whatever batches its rows came in. Extract days must arrive in order: rows of a day that
+is over are left out.
+
+Each micro-batch appends the suggestions that it changed or alerted to ``suggestions/batch=<number>``,
+and reads only those of earlier batches. So one that is repeated after a stop writes the same again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date, timedelta
-from typing import Any
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from uptake.config import IngestRules
 from uptake.operators.cleaning import add_recency, parse_dates
@@ -25,18 +25,14 @@ from uptake.sources.folders import matching
 from uptake.sources.tables import ORDER_FILE, ORDER_ROW
 from uptake.streaming.facts_stream import version_stream
 
-NOON = 12 * 3_600_000
-DAY = 24 * 3_600_000
-#: Order among versions, then what an alert says; days count from 1970.
-VERSION = "recency long, day int, file string, row long, ignored boolean, expiry int, country string, sugg_name string, hcp_id string, rep_id string"
-ALERT = "guid string, alert_day int, expiry int, country string, sugg_name string, hcp_id string, rep_id string"
-_FIELDS = [f.split()[0] for f in VERSION.split(", ")]
+#: What is kept of a version: its order among versions, then what an alert says; days count from 1970.
+VERSION = ("recency", "day", "file", "row", "ignored", "expiry", "country", "sugg_name", "hcp_id", "rep_id")
 
 
 def _versions(lake: DataFrame, type_map_ordered: DataFrame, rules: IngestRules) -> DataFrame:
     """Every version with its place in the order, and whether it is a fact with an expiry that nobody acted on.
 
-    No number is null: pandas would turn the others into floats, which the state can't hold.
+    Versions without a date come first in the order.
     """
     dated = add_recency(parse_dates(lake, rules.date_columns), rules.date_columns)
     facts = fact_plan.finish(fact_plan.typed(dated, type_map_ordered, rules).withColumns({"_file": F.col(ORDER_FILE), "_row": F.col(ORDER_ROW)}), rules)
@@ -50,51 +46,28 @@ def _versions(lake: DataFrame, type_map_ordered: DataFrame, rules: IngestRules)
     )
 
 
-class Suggestion:
-    """The latest version of one suggestion, and the day on which it is due."""
-
-    def __init__(self, lead_days: int, version: tuple | None = None, due: int | None = None):
-        self.lead_days, self.version, self.due = lead_days, version, due
-
-    def deliver(self, versions: list[tuple]) -> tuple | None:
-        """Take in versions; returns the alert, (day, version), if its day is over before one of them."""
-        for version in sorted(versions, key=lambda v: v[1]):
-            if self.due is not None and self.due < version[1]:
-                return self.due, self.version
-            if self.version is None or version[:4] > self.version[:4]:
-                self.version = version
-            ignored, expiry = self.version[4:6]
-            # A version holds from the day it was delivered; the day at hand is the earliest that can still be alerted.
-            day = max(version[1], expiry - self.lead_days)
-            self.due = day if ignored and day <= expiry else None
-        return None
-
-
-def _follow(lead_days: int):
-    def follow(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored: tuple[Any, ...] = state.get if state.exists else (False, None, *[None] * len(_FIELDS))
-        alerted, due, *version = stored
-        if alerted:
-            return
-        suggestion = Suggestion(lead_days, tuple(version) if version[1] is not None else None, due)
-        if state.hasTimedOut:
-            # A timer that an earlier version set can still go off.
-            over = suggestion.due is not None and state.getCurrentWatermarkMs() >= suggestion.due * DAY + NOON
-            alert = (suggestion.due, suggestion.version) if over else None
-        else:
-            rows = [row for batch in batches for row in batch[_FIELDS].astype(object).itertuples(index=False, name=None)]
-            alert = suggestion.deliver(rows)
-        if alert:
-            state.update((True, None, *[None] * len(_FIELDS)))
-            day, told = alert
-            yield pd.DataFrame([(key[0], day, *told[5:])], columns=[f.split()[0] for f in ALERT.split(", ")])
-            return
-        state.update((False, suggestion.due, *suggestion.version))
-        if suggestion.due is not None:
-            # The watermark stands at noon of the last day that is over.
-            state.setTimeoutTimestamp(suggestion.due * DAY + NOON - 1)
-
-    return follow
+def _follow(rows: DataFrame, batch: int, today: int, lead_days: int) -> DataFrame:
+    """The suggestions that ``batch`` changes or alerts.
+
+    ``rows`` holds what earlier batches kept and the new versions, with the day ``at`` which they were
+    delivered. All days before ``today`` are over.
+    """
+    delivered = Window.partitionBy("guid").orderBy("batch", "at")
+    known = rows.select(
+        "guid", "batch", "at", "alert_day", F.max(F.struct(*VERSION)).over(delivered).alias("latest"),
+        F.lead("at", 1, today).over(delivered).alias("until"), F.lead("batch", 1, batch).over(delivered).alias("next_batch"),
+    )
+    # A version holds from the day it was delivered; that day is the earliest that can still be alerted.
+    expiry = F.col("latest.expiry")
+    due = F.greatest("at", expiry - lead_days)
+    # What a batch kept holds until the next version, not until what a later batch kept.
+    alerted = F.col("latest.ignored") & (due <= expiry) & (due < F.col("until")) & (F.col("next_batch") == batch)
+    told = known.groupBy("guid").agg(
+        F.min(F.when(alerted, F.struct("at", due.alias("alert_day"), "latest"))).alias("alert"),
+        F.max("latest").alias("latest"), F.max("at").alias("at"), F.max("batch").alias("batch"), F.max("alert_day").alias("before"),
+    )
+    changed = told.where(F.col("before").isNull() & ((F.col("batch") == batch) | F.col("alert").isNotNull()))
+    return changed.select("guid", "at", "alert.alert_day", F.coalesce("alert.latest", "latest").alias("latest")).select("guid", "at", "alert_day", "latest.*")
 
 
 def start(
@@ -107,17 +80,20 @@ def start(
         spark.createDataFrame([(None,)], "day int").write.parquet(closed)
     versions = _versions(version_stream(spark, lake_path, max_files_per_trigger), type_map_ordered, rules)
     days = versions.unionByName(spark.readStream.schema("day int").parquet(closed), allowMissingColumns=True)
-    noon = F.timestamp_millis(F.col("day").cast("long") * DAY + NOON)
-    timed = days.withColumn("noon", noon).withWatermark("noon", "1 day").where("guid IS NOT NULL")
-    alerts = timed.groupBy("guid").applyInPandasWithState(
-        _follow(lead_days), ALERT, f"alerted boolean, due int, {VERSION}", "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-    def write(batch: DataFrame, number: int) -> None:
-        # A batch that is repeated after a stop writes its folder again.
-        batch.write.mode("overwrite").parquet(f"{store_root}/alerts/batch={number}")
 
-    writer = alerts.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", f"{store_root}/_checkpoint")
+    def write(arrived: DataFrame, number: int) -> None:
+        session = arrived.sparkSession
+        arrived.write.mode("overwrite").parquet(f"{store_root}/arrived/batch={number}")
+        table = session.read.parquet(f"{store_root}/arrived").where(F.col("batch") <= number)
+        latest_day = lambda rows: rows.agg(F.max("day")).first()[0]
+        today, over = latest_day(table), latest_day(table.where(F.col("batch") < number))
+        rows = table.where((F.col("batch") == number) & F.col("guid").isNotNull() & (F.col("day") >= (over or F.col("day"))))
+        rows = rows.withColumns({"at": F.col("day"), "alert_day": F.lit(None).cast("int")})
+        if number and matching(session, f"{store_root}/suggestions/batch=*"):
+            rows = rows.unionByName(session.read.parquet(f"{store_root}/suggestions").where(F.col("batch") < number))
+        _follow(rows, number, today or 0, lead_days).write.mode("overwrite").parquet(f"{store_root}/suggestions/batch={number}")
+
+    writer = days.writeStream.foreachBatch(write).option("checkpointLocation", f"{store_root}/_checkpoint")
     return writer.trigger(availableNow=True).start()
 
 
@@ -129,6 +105,6 @@ def close_day(spark: SparkSession, store_root: str, day: date) -> None:
 
 def alerts(spark: SparkSession, store_root: str) -> DataFrame:
     """All alerts so far, one per suggestion."""
-    rows = spark.read.parquet(f"{store_root}/alerts")
+    rows = spark.read.parquet(f"{store_root}/suggestions").where("alert_day IS NOT NULL")
     day = lambda column: F.date_from_unix_date(column)
     return rows.select("guid", day("alert_day").alias("alert_date"), day("expiry").alias("expiry_date"), "country", "sugg_name", "hcp_id", "rep_id")
