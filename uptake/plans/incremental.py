@@ -2,19 +2,17 @@
 
 The store keeps two append-only tables:
 
-* ``state``: per batch, the latest raw version of every guid the batch
-  delivered (with recency and delivery order). The latest version of a guid
-  overall is the greatest of its rows across batches, under the rebuild's
-  total order (recency, then extract day, then delivery order).
-* ``facts``: per batch, a fact row for every guid the batch touched, built
-  from that guid's overall latest version, tagged with the batch number and
+* ``state``: per batch, the place of each new latest version in the rebuild's
+  total order (recency, then extract day, then delivery order), by guid.
+* ``facts``: per batch, a fact row for every guid of which the batch delivered
+  the latest version so far, tagged with the batch number and
   whether it is a fact (a guid whose latest version is not actionable gets a
   row marking it absent). The current fact table is the row of the latest
   batch per guid, where present.
 
 A batch therefore writes rows in proportion to what it delivered, never the
-whole table: it reads the stored state of only the guids it touched (a
-semi-join), reduces them with the new versions, and appends. ``compact``
+whole table: it compares its versions with the places stored for their guids,
+and appends those that come later. A version that doesn't changes nothing. ``compact``
 folds all deltas into one base when they pile up. Because every merge keeps
 the maximum under a total order, the result after all days equals a full
 rebuild whatever the batch boundaries, and a replayed day or repeated row
@@ -36,6 +34,7 @@ from uptake.plans.store import Commit, SnapshotStore
 
 BATCH = "_batch"
 PRESENT = "_present"
+PLACE = "_place"
 
 
 def pending_days(lake: DataFrame, done: tuple[str, ...]) -> list[str]:
@@ -68,14 +67,34 @@ def fact_rows(latest: DataFrame, type_map: DataFrame, rules: IngestRules, batch:
 
 def current_facts(rows: DataFrame, guid: str = "guid") -> DataFrame:
     """The fact table from stored fact rows: the latest batch's row per guid, where present."""
-    return keep_last(rows, guid, [F.col(BATCH)]).where(F.col(PRESENT)).drop(PRESENT, BATCH)
+    return keep_last(rows, guid, [F.col(BATCH)]).where(F.col(PRESENT)).drop(PRESENT, BATCH, PLACE)
 
 
 def current_state(rows: DataFrame, guid: str = "guid") -> DataFrame:
-    """The latest raw version per guid from stored state rows."""
+    """The latest version per guid."""
     return latest_versions(rows, guid, "recency", fact_plan.LAKE_TIE_BREAK)
 
 
+def stage_newer(store: SnapshotStore, versions: DataFrame, type_map: DataFrame, rules: IngestRules) -> tuple[dict[str, str | DataFrame], DataFrame]:
+    """Write fact rows of the raw ``versions`` that are the latest of their guids, stored ones included.
+
+    Returns what to append to the store, and the written rows. ``type_map`` is already deduplicated.
+    """
+    last, guid = store.last(), rules.guid
+    rows = add_recency(parse_dates(versions, rules.date_columns), rules.date_columns)
+    place = [c for c in ("recency", *fact_plan.LAKE_TIE_BREAK) if c in rows.columns]
+    stored = store.table("state", last)
+    if stored is not None:
+        known = stored.select(guid, *place, F.lit(True).alias("_known"))
+        rows = rows.withColumn("_known", F.lit(False)).unionByName(known, allowMissingColumns=True)
+        newer = current_state(rows, guid).where("NOT _known").drop("_known")
+    else:
+        newer = current_state(rows, guid)
+    newer = newer.withColumn(PLACE, F.struct(*place))
+    path, delta = store.stage("facts", fact_rows(newer, type_map, rules, (last.version if last else 0) + 1))
+    return {"facts": path, "state": delta.select(guid, f"{PLACE}.*")}, delta.drop(PLACE)
+
+
 def merge_days(
     store: SnapshotStore,
     lake: DataFrame,
@@ -84,20 +103,9 @@ def merge_days(
     rules: IngestRules = IngestRules(),
 ) -> Commit:
     """Merge the lake rows of ``days`` into the store and commit."""
-    last = store.last()
-    version = (last.version if last else 0) + 1
-    guid = rules.guid
     batch = lake.where(F.col("generated_date").cast("string").isin(days))
-    parsed = add_recency(parse_dates(batch, rules.date_columns), rules.date_columns)
-    state_path, best = store.stage("state", current_state(parsed, guid))
-    prior = store.table("state", last)
-    if prior is None:
-        merged = best
-    else:
-        touched = best.select(guid)
-        merged = current_state(by_guid(prior, touched, guid, "left_semi").unionByName(best), guid)
-    delta = fact_rows(merged, dedup_type_map(type_map_ordered, rules.map_right_key), rules, version)
-    return store.commit(append={"state": state_path, "facts": delta}, days=tuple(days))
+    append, _ = stage_newer(store, batch, dedup_type_map(type_map_ordered, rules.map_right_key), rules)
+    return store.commit(append=append, days=tuple(days))
 
 
 def merge_pending(

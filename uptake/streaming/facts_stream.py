@@ -1,12 +1,10 @@
 """Structured Streaming upkeep of the fact table and of per-market monthly KPIs.
 
-The extract lake is read as a file stream. A streaming aggregation keeps,
-per guid, the greatest version under the rebuild's total order (recency,
-extract day, delivery order) in Spark's state store, so late versions for old
-suggestions replace earlier ones and a replayed row changes nothing. In
-``update`` mode each micro-batch emits only the guids whose latest version
-changed; ``foreachBatch`` turns those into fact rows and merges them into a
-``SnapshotStore``:
+The extract lake is read as a file stream. ``foreachBatch`` compares the latest
+versions of each micro-batch with the places that the store keeps, per guid, in
+the rebuild's total order (recency, extract day, delivery order). So late
+versions for old suggestions replace earlier ones and a replayed row changes
+nothing. What changed is appended to a ``SnapshotStore``:
 
 * ``facts``: appended fact rows of the changed guids; the current table is
   the latest micro-batch's row per guid, where present;
@@ -15,7 +13,7 @@ changed; ``foreachBatch`` turns those into fact rows and merges them into a
   version moves its count between months or markets. Current counters are
   the sum of all deltas, a table bounded by markets x months.
 
-The state store and the source offsets live in the query's checkpoint; each
+The source offsets live in the query's checkpoint; each
 commit records the micro-batch id, and a batch that is replayed after a
 restart is recognised and skipped, so nothing is lost or counted twice.
 """
@@ -28,13 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from uptake.config import IngestRules
 from uptake.operators import kpis
-from uptake.operators.cleaning import add_recency, parse_dates
 from uptake.operators.suggestion_types import dedup_type_map
-from uptake.plans.incremental import BATCH, PRESENT, by_guid, current_facts, fact_rows
+from uptake.plans.incremental import BATCH, PRESENT, by_guid, current_facts, stage_newer
 from uptake.plans.store import SnapshotStore
 from uptake.sources.tables import ORDER_FILE, ORDER_ROW
 
-ORDER_KEY = ("recency", "generated_date", ORDER_FILE, ORDER_ROW)
 MONTH_KEYS = ("country", "month")
 
 
@@ -45,14 +41,6 @@ def version_stream(spark: SparkSession, lake_path: str, max_files_per_trigger: i
     return stream.withColumns({ORDER_FILE: F.col("_metadata.file_path"), ORDER_ROW: F.col("_metadata.row_index")})
 
 
-def latest_per_guid(versions: DataFrame, rules: IngestRules = IngestRules()) -> DataFrame:
-    """Streaming aggregate: per guid, the greatest version by ``ORDER_KEY`` (nulls lowest)."""
-    parsed = add_recency(parse_dates(versions, rules.date_columns), rules.date_columns)
-    payload = [c for c in parsed.columns if c not in (rules.guid, *ORDER_KEY)]
-    best = F.max(F.struct(*[F.col(c) for c in ORDER_KEY], *[F.col(c) for c in payload]))
-    return parsed.groupBy(rules.guid).agg(best.alias("_v"))
-
-
 def _month_counters(facts: DataFrame) -> DataFrame:
     keyed = facts.withColumn("month", F.date_format("sugg_posted_date", "yyyy-MM"))
     return kpis.counters(kpis.drop_null_keys(keyed, MONTH_KEYS), MONTH_KEYS)
@@ -80,18 +68,14 @@ class FactStreamSink:
         if last is not None and last.batch >= batch_id:
             return
         guid = self.rules.guid
-        version = (last.version if last else 0) + 1
-        staged_path = f"{self.store.root}/batches/b{batch_id:08d}"
-        batch.select(guid, "_v.*").write.mode("overwrite").parquet(staged_path)
-        changed = batch.sparkSession.read.parquet(staged_path)
-        facts_path, delta = self.store.stage("facts", fact_rows(changed, self.type_map, self.rules, version))
+        append, delta = stage_newer(self.store, batch, self.type_map, self.rules)
         new_facts = delta.where(F.col(PRESENT)).drop(PRESENT, BATCH)
         counters = _month_counters(new_facts)
         old_rows = self.store.table("facts", last)
         if old_rows is not None:
-            replaced = current_facts(by_guid(old_rows, changed.select(guid), guid, "left_semi"), guid)
+            replaced = current_facts(by_guid(old_rows, delta.select(guid), guid, "left_semi"), guid)
             counters = counters.unionByName(_negate(_month_counters(replaced)))
-        self.store.commit(append={"facts": facts_path, "counters": counters}, batch=batch_id)
+        self.store.commit(append=append | {"counters": counters}, batch=batch_id)
 
 
 def start(
@@ -105,10 +89,9 @@ def start(
 ) -> StreamingQuery:
     """Start (or resume from ``store_root/_checkpoint``) the fact stream."""
     store = SnapshotStore(spark, store_root)
-    latest = latest_per_guid(version_stream(spark, lake_path, max_files_per_trigger), rules)
     writer = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(FactStreamSink(store, type_map_ordered, rules))
+        version_stream(spark, lake_path, max_files_per_trigger)
+        .writeStream.foreachBatch(FactStreamSink(store, type_map_ordered, rules))
         .option("checkpointLocation", f"{store_root}/_checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
