@@ -169,6 +169,15 @@ def test_incremental_merge_resumes_and_equals_rebuild(spark, tmp_root):
     assert store.last().version == before
 
 
+def test_versions_that_come_too_late_write_nothing(spark, tmp_root):
+    rows = [{"guid": "a", "sugg_posted_date": "2025-01-09", "generated_date": "2025-01-09"}, {"guid": "a", "sugg_posted_date": "2025-01-02", "generated_date": "2025-01-10"}]
+    source = lake.read_lake(spark, write_lake(version_rows(spark, rows), os.path.join(tmp_root, "lake")))
+    store = SnapshotStore(spark, os.path.join(tmp_root, "store"))
+    incremental.merge_pending(store, source, type_map_table(spark), days_per_batch=1)
+    assert len(store.last().days) == 2 and store.table("facts").count() == store.table("state").count() == 1
+    assert set(store.table("state").columns) == {"guid", "recency", "generated_date", "_order_file", "_order_row"}
+
+
 def test_stream_restart_keeps_counts_exact(spark, tmp_root):
     lake_root = os.path.join(tmp_root, "lake")
     store_root = os.path.join(tmp_root, "store")
