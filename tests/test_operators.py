@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from uptake.config import EXTRACT_COLUMNS, AnomalyRules, ThresholdRule, UsecaseRules
-from uptake.operators import anomalies, churn, kpis, usecases
+from uptake.operators import anomalies, churn, dedup, kpis, usecases
 from uptake.operators.suggestion_types import dedup_type_map
 from uptake.plans import facts as fact_plan
+from uptake.sources.tables import read_ordered, with_row_order
 
 VERSION_SCHEMA = ", ".join(f"{c} string" for c in EXTRACT_COLUMNS) + ", generated_date date"
 
@@ -61,6 +62,22 @@ def test_latest_version_is_idempotent(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
 
 
+def test_rows_are_found_by_their_places_in_several_files(spark, tmp_path):
+    spark.range(80_000).repartitionByRange(2, "id").sortWithinPartitions("id").write.parquet(str(tmp_path / "rows"))
+    rows = with_row_order(spark.read.parquet(str(tmp_path / "rows")))
+    wanted = {0, 7, 8, 4095, 4096, 32767, 32768, 39_999, 40_000, 45_000, 79_999}
+    assert {r["id"] for r in dedup.rows_at(rows, rows.where(F.col("id").isin(list(wanted)))).collect()} == wanted
+    marked = dedup.with_mark(rows, rows.where("id % 3 = 0"), "third")
+    assert marked.where("third != (id % 3 = 0)").isEmpty() and marked.count() == 80_000
+
+
+def test_latest_version_of_files_shuffles_no_whole_rows(spark, sf0001):
+    latest = fact_plan.latest(read_ordered(spark, sf0001, "suggestion_versions"))
+    assert "rep_name" in latest.columns
+    ranked = latest._jdf.queryExecution().optimizedPlan().toString().split("WindowGroupLimit")[1]
+    assert "sugg_posted_date" in ranked and "rep_name" not in ranked.split("Relation")[0]
+
+
 def test_type_map_first_row_wins_after_stripping(spark):
     rows = [("A", "first"), (" A", "second"), (None, "x"), ("nan", "y"), ("B", None), ("B", "later"), ("", "z")]
     got = {r["metric_sk"]: r["suggestion_type"] for r in dedup_type_map(type_map(spark, rows)).collect()}

@@ -50,10 +50,14 @@ LAKE_TIE_BREAK = ("generated_date", ORDER_FILE, ORDER_ROW)
 FILE_TIE_BREAK = ("_source_file", "line_no")
 
 
+def dated(versions: DataFrame, rules: IngestRules = IngestRules()) -> DataFrame:
+    """Versions with parsed dates and the latest of them as ``recency``."""
+    return add_recency(parse_dates(versions, rules.date_columns), rules.date_columns)
+
+
 def latest(versions: DataFrame, rules: IngestRules = IngestRules(), tie_break: Sequence[str] = LAKE_TIE_BREAK) -> DataFrame:
     """Parsed versions reduced to the latest one per guid, with ``recency``."""
-    parsed = add_recency(parse_dates(versions, rules.date_columns), rules.date_columns)
-    return latest_versions(parsed, rules.guid, "recency", tie_break)
+    return latest_versions(versions, rules.guid, "recency", tie_break, lambda rows: dated(rows, rules))
 
 
 def typed(latest_df: DataFrame, type_map_ordered: DataFrame, rules: IngestRules = IngestRules()) -> DataFrame:
