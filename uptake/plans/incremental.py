@@ -26,15 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.config import IngestRules
-from uptake.operators.cleaning import add_recency, parse_dates
-from uptake.operators.dedup import keep_last, latest_versions
+from uptake.operators.dedup import keep_last, latest_versions, rows_at
 from uptake.operators.suggestion_types import attach_types, dedup_type_map
 from uptake.plans import facts as fact_plan
 from uptake.plans.store import Commit, SnapshotStore
+from uptake.sources.tables import ORDER_FILE, ORDER_ROW, drop_order, with_row_order
 
 BATCH = "_batch"
 PRESENT = "_present"
 PLACE = "_place"
+KNOWN = "_known"
 
 
 def pending_days(lake: DataFrame, done: tuple[str, ...]) -> list[str]:
@@ -67,29 +68,28 @@ def fact_rows(latest: DataFrame, type_map: DataFrame, rules: IngestRules, batch:
 
 def current_facts(rows: DataFrame, guid: str = "guid") -> DataFrame:
     """The fact table from stored fact rows: the latest batch's row per guid, where present."""
-    return keep_last(rows, guid, [F.col(BATCH)]).where(F.col(PRESENT)).drop(PRESENT, BATCH, PLACE)
+    latest = latest_versions(rows, guid, BATCH, (ORDER_FILE, ORDER_ROW))
+    return drop_order(latest.where(F.col(PRESENT)).drop(PRESENT, BATCH, PLACE))
 
 
 def current_state(rows: DataFrame, guid: str = "guid") -> DataFrame:
-    """The latest version per guid."""
-    return latest_versions(rows, guid, "recency", fact_plan.LAKE_TIE_BREAK)
+    """The latest place per guid, of the store's if others equal it."""
+    return keep_last(rows, guid, [F.col(c) for c in ("recency", *fact_plan.LAKE_TIE_BREAK, KNOWN) if c in rows.columns])
 
 
 def stage_newer(store: SnapshotStore, versions: DataFrame, type_map: DataFrame, rules: IngestRules) -> tuple[dict[str, str | DataFrame], DataFrame]:
     """Write fact rows of the raw ``versions`` that are the latest of their guids, stored ones included.
 
-    Returns what to append to the store, and the written rows. ``type_map`` is already deduplicated.
+    Returns what to append to the store, and the written rows. ``versions`` has its
+    delivery order, and ``type_map`` is already deduplicated.
     """
     last, guid = store.last(), rules.guid
-    rows = add_recency(parse_dates(versions, rules.date_columns), rules.date_columns)
-    place = [c for c in ("recency", *fact_plan.LAKE_TIE_BREAK) if c in rows.columns]
+    place = ["recency", *fact_plan.LAKE_TIE_BREAK]
+    places = fact_plan.dated(versions, rules).select(guid, *place, F.lit(False).alias(KNOWN))
     stored = store.table("state", last)
     if stored is not None:
-        known = stored.select(guid, *place, F.lit(True).alias("_known"))
-        rows = rows.withColumn("_known", F.lit(False)).unionByName(known, allowMissingColumns=True)
-        newer = current_state(rows, guid).where("NOT _known").drop("_known")
-    else:
-        newer = current_state(rows, guid)
+        places = places.unionByName(stored.select(guid, *place, F.lit(True).alias(KNOWN)))
+    newer = fact_plan.dated(rows_at(versions, current_state(places, guid).where(~F.col(KNOWN))), rules)
     newer = newer.withColumn(PLACE, F.struct(*place))
     path, delta = store.stage("facts", fact_rows(newer, type_map, rules, (last.version if last else 0) + 1))
     return {"facts": path, "state": delta.select(guid, f"{PLACE}.*")}, delta.drop(PLACE)
@@ -130,7 +130,7 @@ def merge_pending(
 def facts(store: SnapshotStore, guid: str = "guid") -> DataFrame | None:
     """The current fact table of the store."""
     rows = store.table("facts")
-    return None if rows is None else current_facts(rows, guid)
+    return None if rows is None else current_facts(with_row_order(rows), guid)
 
 
 def compact(store: SnapshotStore, guid: str = "guid") -> Commit | None:

@@ -29,7 +29,7 @@ from uptake.operators import kpis
 from uptake.operators.suggestion_types import dedup_type_map
 from uptake.plans.incremental import BATCH, PRESENT, by_guid, current_facts, stage_newer
 from uptake.plans.store import SnapshotStore
-from uptake.sources.tables import ORDER_FILE, ORDER_ROW
+from uptake.sources.tables import ORDER_FILE, ORDER_ROW, with_row_order
 
 MONTH_KEYS = ("country", "month")
 
@@ -101,7 +101,7 @@ def start(
 def facts(spark: SparkSession, store_root: str) -> DataFrame | None:
     """The fact table as of the last committed micro-batch."""
     rows = SnapshotStore(spark, store_root).table("facts")
-    return None if rows is None else current_facts(rows)
+    return None if rows is None else current_facts(with_row_order(rows))
 
 
 def market_month_kpis(spark: SparkSession, store_root: str) -> DataFrame | None:
