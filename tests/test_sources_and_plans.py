@@ -249,6 +249,19 @@ def test_extract_line_numbers_span_splits(spark, tmp_root):
     assert got[1] == HEADER and got[2].startswith("g00001|") and got[3001].startswith("g03000|")
 
 
+def test_lines_of_one_extract_are_split_where_they_are(spark):
+    body = [HEADER] + [line(guid=f"g{i}") for i in range(1, 41)]
+    rows = [("NBX_SUGGESTION_EXTRACT_202503_000.txt", n, text) for n, text in enumerate(body, 1)]
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "file_name string, line_no long, line string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = extracts.tokenized(lines).select("line_no", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert sorted(r["line_no"] for r in got) == list(range(2, 42)) and len({r["task"] for r in got}) == 4
+
+
 def test_range_scan_never_opens_files_outside_the_range(spark, tmp_root):
     rows = [{"guid": g, "generated_date": f"2025-01-0{i}"} for i, g in enumerate("abc", 1)]
     root = write_lake(version_rows(spark, rows), os.path.join(tmp_root, "lake"))
